@@ -28,5 +28,5 @@ def ptbr_money(c: Column | str) -> Column:
 
 
 def round_half_away(c: Column | str, scale: int = 2) -> Column:
-    """Round a double or decimal half away from zero."""
-    return F.round(_col(c).cast("decimal(38,10)"), scale)
+    """Round half away from zero; a double is rounded as its shortest decimal text."""
+    return F.round(_col(c), scale)
