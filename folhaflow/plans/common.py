@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -14,6 +15,15 @@ from folhaflow.runtime import latest_receipt, read_table
 
 PAYROLL_ROWS = "payroll_rows"
 
+_SILVER_SQL_FILE = os.path.join(os.path.dirname(__file__), "silver_duckdb.sql")
+
+
+def with_silver(select_sql: str) -> str:
+    """Prefix a DuckDB query with the Silver CTE (``silver``) of payroll_rows."""
+    with open(_SILVER_SQL_FILE, encoding="utf-8") as fh:
+        cte = fh.read()
+    return f"WITH {cte.strip()}\n{select_sql.strip()}"
+
 
 @dataclass(frozen=True)
 class RunContext:
