@@ -13,7 +13,7 @@ from folhaflow.functions.hashing import row_fingerprint
 from folhaflow.functions.labels import split_coded_label
 from folhaflow.functions.text import normalize_text
 from folhaflow.operators import quality, runs, stewardship
-from folhaflow.plans.common import PAYROLL_ROWS, RunContext, payroll_rows, silver_of
+from folhaflow.plans.common import PAYROLL_ROWS, RunContext, payroll_rows, silver_of, with_silver
 from folhaflow.runtime import read_table, scratch_path, table_path
 from folhaflow.schema import QUALITY_REPORT_SCHEMA, SOURCE_COLUMNS
 from folhaflow.sources import reports as report_docs
@@ -165,3 +165,156 @@ def resume_pending_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.resume_pending_loads(read_table(spark, data_dir, "load_runs"), payroll_rows(spark, data_dir))
 
 
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+NORMALIZE_TEXT_SQL = with_silver("""
+SELECT nome_municipio, codigo_unidade_gestora, descricao_unidade_gestora, cpf_cnpj, nome_servidor, tipo_cargo,
+       descricao_cargo, valor_vantagem, data_admissao, matricula, t_ano_mes AS ano_mes
+FROM cleaned""")
+
+PARSE_AMOUNTS_SQL = with_silver("""
+SELECT p.valor_vantagem, s.valor_vantagem_decimal, s.valor_vantagem_cents, s.valor_vantagem_format
+FROM (SELECT valor_vantagem, ROW_NUMBER() OVER () AS i FROM payroll_rows) p
+JOIN (SELECT *, ROW_NUMBER() OVER () AS i FROM silver) s USING (i)""")
+
+PARSE_DATES_SQL = with_silver("""
+SELECT p.data_admissao, s.data_admissao_date
+FROM (SELECT data_admissao, ROW_NUMBER() OVER () AS i FROM payroll_rows) p
+JOIN (SELECT *, ROW_NUMBER() OVER () AS i FROM silver) s USING (i)""")
+
+PARSE_PERIODS_SQL = with_silver("""
+SELECT p.ano_mes, s.ano_mes AS ano_mes_text, s.competencia_date
+FROM (SELECT ano_mes, ROW_NUMBER() OVER () AS i FROM payroll_rows) p
+JOIN (SELECT *, ROW_NUMBER() OVER () AS i FROM silver) s USING (i)""")
+
+SPLIT_CODED_LABELS_SQL = with_silver("""
+SELECT p.descricao_cargo, s.codigo_cargo, s.descricao_cargo_limpa, s.cargo_pattern_valid
+FROM (SELECT descricao_cargo, ROW_NUMBER() OVER () AS i FROM payroll_rows) p
+JOIN (SELECT *, ROW_NUMBER() OVER () AS i FROM silver) s USING (i)""")
+
+ROW_FINGERPRINT_SQL = with_silver("SELECT _source_file AS source_file, _row_hash AS row_hash FROM silver")
+
+CANDIDATE_KEY_PROFILE_SQL = with_silver("""
+, k AS (
+  SELECT 1 AS pos, 'matricula+ano_mes' AS key_name, COUNT(*) AS n FROM silver GROUP BY matricula, ano_mes
+  UNION ALL SELECT 2, 'cpf_cnpj+ano_mes', COUNT(*) FROM silver GROUP BY cpf_cnpj, ano_mes
+  UNION ALL SELECT 3, 'matricula+codigo_unidade_gestora+ano_mes', COUNT(*) FROM silver
+    GROUP BY matricula, codigo_unidade_gestora, ano_mes
+  UNION ALL SELECT 4, 'cpf_cnpj+codigo_unidade_gestora+ano_mes', COUNT(*) FROM silver
+    GROUP BY cpf_cnpj, codigo_unidade_gestora, ano_mes)
+SELECT key_name, COUNT(*) AS "distinct", COUNT(*) FILTER (WHERE n > 1) AS duplicate_keys, MAX(n) AS max_rows_per_key
+FROM k GROUP BY pos, key_name ORDER BY pos""")
+
+DUPLICATE_ROW_GROUPS_SQL = with_silver("""
+SELECT sha256(concat_ws(chr(31), coalesce(nome_municipio, ''), coalesce(codigo_unidade_gestora, ''),
+         coalesce(descricao_unidade_gestora, ''), coalesce(cpf_cnpj, ''), coalesce(nome_servidor, ''),
+         coalesce(tipo_cargo, ''), coalesce(descricao_cargo, ''), coalesce(valor_vantagem, ''),
+         coalesce(data_admissao, ''), coalesce(matricula, ''), coalesce(ano_mes, ''))) AS group_hash,
+       ano_mes, COUNT(*) AS copies, COUNT(DISTINCT _source_file) AS source_files
+FROM silver
+GROUP BY nome_municipio, codigo_unidade_gestora, descricao_unidade_gestora, cpf_cnpj, nome_servidor, tipo_cargo,
+         descricao_cargo, valor_vantagem, data_admissao, matricula, ano_mes
+HAVING COUNT(*) >= 2""")
+
+UNMASKED_TAXID_CHECK_SQL = with_silver(r"""
+SELECT _source_file AS source_file, COUNT(*) AS rows_unmasked, COUNT(DISTINCT cpf_cnpj) AS distinct_values
+FROM silver
+WHERE cpf_cnpj IS NOT NULL
+  AND NOT regexp_full_match(cpf_cnpj, '\*\*\*\.[0-9]{3}\.[0-9]{3}-\*\*|\*\*\.[0-9]{3}\.[0-9]{3}/[0-9]{4}-\*\*')
+GROUP BY _source_file""")
+
+UNIT_CODE_VARIANTS_SQL = with_silver("""
+SELECT codigo_unidade_gestora,
+       COUNT(DISTINCT (descricao_unidade_gestora, nome_municipio)) AS variants,
+       list_sort(list(DISTINCT descricao_unidade_gestora) FILTER (WHERE descricao_unidade_gestora IS NOT NULL))
+         AS descriptions,
+       COUNT(*) AS "rows"
+FROM silver WHERE codigo_unidade_gestora IS NOT NULL
+GROUP BY codigo_unidade_gestora
+HAVING COUNT(DISTINCT (descricao_unidade_gestora, nome_municipio)) >= 2""")
+
+MATRICULA_UNIT_CONFLICTS_SQL = with_silver("""
+SELECT matricula, ano_mes, list_sort(list(DISTINCT codigo_unidade_gestora)) AS units, COUNT(*) AS "rows"
+FROM silver
+WHERE matricula IS NOT NULL AND ano_mes IS NOT NULL AND codigo_unidade_gestora IS NOT NULL
+GROUP BY matricula, ano_mes
+HAVING COUNT(DISTINCT codigo_unidade_gestora) >= 2""")
+
+HIRE_AFTER_PERIOD_SQL = with_silver("""
+SELECT codigo_unidade_gestora, ano_mes, COUNT(*) AS rows_late_hire, COUNT(DISTINCT matricula) AS matriculas,
+       CAST(MAX(date_diff('day', last_day(competencia_date), data_admissao_date)) AS INTEGER) AS max_days_after
+FROM silver
+WHERE data_admissao_date IS NOT NULL AND competencia_date IS NOT NULL
+  AND data_admissao_date > last_day(competencia_date)
+GROUP BY codigo_unidade_gestora, ano_mes""")
+
+LATE_PERIOD_ROWS_SQL = with_silver("""
+, late AS (SELECT ano_mes, _source_file,
+                  date_diff('day', last_day(competencia_date), CAST(received_at AS DATE)) AS d
+           FROM silver WHERE competencia_date IS NOT NULL)
+SELECT ano_mes, COUNT(*) AS late_rows, COUNT(DISTINCT _source_file) AS late_files, CAST(MAX(d) AS INTEGER) AS max_days_late
+FROM late WHERE d > 45 GROUP BY ano_mes""")
+
+DELIVERY_DIFF_SQL = with_silver("""
+, c AS (SELECT _source_file AS f, received_at AS t, _row_hash AS h, COUNT(*) AS n FROM silver GROUP BY ALL),
+d AS (SELECT f, t, SUM(n) AS total, LAG(t) OVER (PARTITION BY f ORDER BY t) AS pt,
+             LAG(SUM(n)) OVER (PARTITION BY f ORDER BY t) AS ptotal
+      FROM c GROUP BY f, t),
+k AS (SELECT d.f, d.t, SUM(LEAST(a.n, b.n)) AS kept
+      FROM d JOIN c a ON a.f = d.f AND a.t = d.t JOIN c b ON b.f = d.f AND b.t = d.pt AND b.h = a.h
+      GROUP BY d.f, d.t)
+SELECT d.f AS source_file, d.t AS received_at, d.pt AS previous_received_at,
+       CAST(coalesce(k.kept, 0) AS BIGINT) AS rows_kept,
+       CAST(d.total - coalesce(k.kept, 0) AS BIGINT) AS rows_added,
+       CAST(d.ptotal - coalesce(k.kept, 0) AS BIGINT) AS rows_removed
+FROM d LEFT JOIN k ON k.f = d.f AND k.t = d.t
+WHERE d.pt IS NOT NULL""")
+
+STAGE_RUN_SUMMARY_SQL = """
+WITH r AS (SELECT DISTINCT ON (run_id, stage) * FROM load_runs),
+s AS (SELECT stage, epoch(finished_at) - epoch(started_at) AS secs FROM r WHERE status = 'succeeded')
+SELECT r.stage, COUNT(*) AS attempts,
+       COUNT(*) FILTER (WHERE status = 'succeeded') AS succeeded,
+       COUNT(*) FILTER (WHERE status = 'failed') AS failed,
+       COUNT(*) FILTER (WHERE status = 'running') AS running,
+       (SELECT CAST(median(secs) AS DOUBLE) FROM s WHERE s.stage = r.stage) AS median_seconds,
+       (SELECT CAST(MAX(secs) AS BIGINT) FROM s WHERE s.stage = r.stage) AS max_seconds
+FROM r GROUP BY r.stage"""
+
+RESUME_PENDING_LOADS_SQL = """
+WITH r AS (SELECT DISTINCT ON (run_id, stage) * FROM load_runs),
+raw AS (SELECT source_file, run_id, started_at FROM r WHERE stage = 'raw'),
+latest AS (SELECT source_file, arg_max(run_id, (started_at, run_id)) AS run_id, MAX(started_at) AS raw_start
+           FROM raw GROUP BY source_file),
+files AS (SELECT source_file, MAX(received_at) AS last_received FROM payroll_rows GROUP BY source_file),
+done AS (SELECT run_id, list(stage) AS ok FROM r WHERE status = 'succeeded' GROUP BY run_id),
+j AS (SELECT f.source_file, l.run_id AS last_run_id,
+             CASE WHEN l.run_id IS NULL OR f.last_received > l.raw_start THEN 'raw'
+                  WHEN NOT list_contains(coalesce(d.ok, []), 'raw') THEN 'raw'
+                  WHEN NOT list_contains(coalesce(d.ok, []), 'bronze') THEN 'bronze'
+                  WHEN NOT list_contains(coalesce(d.ok, []), 'silver') THEN 'silver'
+                  WHEN NOT list_contains(coalesce(d.ok, []), 'gold') THEN 'gold'
+                  WHEN NOT list_contains(coalesce(d.ok, []), 'semantic') THEN 'semantic' END AS resume_stage
+      FROM files f LEFT JOIN latest l USING (source_file) LEFT JOIN done d ON d.run_id = l.run_id)
+SELECT source_file, last_run_id, resume_stage,
+       CAST(6 - list_position(['raw', 'bronze', 'silver', 'gold', 'semantic'], resume_stage) AS INTEGER) AS stages_to_run
+FROM j WHERE resume_stage IS NOT NULL"""
+
+QUALITY_TREND_SQL = """
+WITH d AS (SELECT DISTINCT ON (report_id) * FROM quality_reports),
+v AS (SELECT written_at, TRY_CAST(json(document) AS JSON) AS j FROM d
+      WHERE json_valid(document) AND json_type(document) = 'OBJECT')
+SELECT strftime(written_at, '%Y%m') AS month, COUNT(*) AS reports,
+       COUNT(*) FILTER (WHERE j->>'overall_status' = 'passed') AS passed,
+       COUNT(*) FILTER (WHERE j->>'overall_status' = 'warning') AS warning,
+       COUNT(*) FILTER (WHERE j->>'overall_status' = 'error') AS error,
+       COUNT(*) FILTER (WHERE j->>'overall_status' IS NULL) AS missing_status,
+       CAST(coalesce(SUM(CAST(j->>'row_count' AS BIGINT)), 0) AS BIGINT) AS rows_checked,
+       CAST(SUM(
+         (SELECT COUNT(*) FROM (SELECT unnest(json_keys(j->'error_checks')) AS k) x
+            WHERE (j->'error_checks'->>x.k) = 'false')
+         + (SELECT COUNT(*) FROM (SELECT unnest(json_keys(j->'warning_checks')) AS k) y
+            WHERE (j->'warning_checks'->>y.k) = 'false')) AS BIGINT) AS failing_checks
+FROM v GROUP BY 1"""
