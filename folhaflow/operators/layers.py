@@ -12,7 +12,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from folhaflow.functions.amounts import amount_fields
+from folhaflow.functions.amounts import add_amount_columns
 from folhaflow.functions.dates import parse_hire_date, period_date, period_text
 from folhaflow.functions.hashing import row_fingerprint
 from folhaflow.functions.labels import split_coded_label
@@ -60,8 +60,8 @@ def bronze_frame(
 
 
 def silver_columns(keep: tuple[str, ...] = ()) -> list[Column]:
-    """Projection from Bronze-shaped columns to Silver's 22 columns (+ ``keep``)."""
-    amount = amount_fields("valor_vantagem", cleaned=True)
+    """Projection to Silver's 22 columns (+ ``keep``) from cleaned Bronze columns
+    that already carry the three amount columns."""
     cargo = split_coded_label("descricao_cargo", cleaned=True)
     return [
         *[F.col(c) for c in SOURCE_COLUMNS if c != "ano_mes"],
@@ -69,9 +69,9 @@ def silver_columns(keep: tuple[str, ...] = ()) -> list[Column]:
         F.col("_ingested_at"),
         F.col("_source_file"),
         F.col("_row_hash"),
-        amount["valor_vantagem_decimal"].alias("valor_vantagem_decimal"),
-        amount["valor_vantagem_cents"].alias("valor_vantagem_cents"),
-        amount["valor_vantagem_format"].alias("valor_vantagem_format"),
+        F.col("valor_vantagem_decimal"),
+        F.col("valor_vantagem_cents"),
+        F.col("valor_vantagem_format"),
         parse_hire_date("data_admissao", cleaned=True).alias("data_admissao_date"),
         period_date("ano_mes", cleaned=True).alias("competencia_date"),
         cargo["codigo_cargo"].alias("codigo_cargo"),
@@ -92,7 +92,7 @@ def silver_frame(bronze: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         *[normalize_text(c).alias(c) for c in SOURCE_COLUMNS],
         *[F.col(c) for c in bronze.columns if c not in SOURCE_COLUMNS],
     )
-    return cleaned.select(*silver_columns(keep))
+    return add_amount_columns(cleaned, "valor_vantagem", cleaned=True).select(*silver_columns(keep))
 
 
 def silver_from_rows(rows: DataFrame, run_time, keep: tuple[str, ...] = ()) -> DataFrame:

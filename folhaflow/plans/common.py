@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from folhaflow.operators.layers import silver_from_rows
 from folhaflow.operators.star import Star
-from folhaflow.runtime import latest_receipt, read_table
+from folhaflow.runtime import latest_receipt, read_table, spread, table_path
 
 PAYROLL_ROWS = "payroll_rows"
 
@@ -43,7 +43,7 @@ class RunContext:
 
 
 def payroll_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, PAYROLL_ROWS)
+    return spread(read_table(spark, data_dir, PAYROLL_ROWS), table_path(data_dir, PAYROLL_ROWS))
 
 
 def silver_of(

@@ -7,7 +7,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from folhaflow.functions.amounts import amount_fields
+from folhaflow.functions.amounts import add_amount_columns
 from folhaflow.functions.dates import parse_hire_date, period_date, period_text
 from folhaflow.functions.hashing import row_fingerprint
 from folhaflow.functions.labels import split_coded_label
@@ -26,9 +26,8 @@ def normalize_text_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = payroll_rows(spark, data_dir)
-    fields = amount_fields("valor_vantagem")
-    return rows.select("valor_vantagem", *[v.alias(k) for k, v in fields.items()])
+    rows = payroll_rows(spark, data_dir).select("valor_vantagem")
+    return add_amount_columns(rows, "valor_vantagem")
 
 
 def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,6 +50,38 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(root, f"{name}-{uuid.uuid4().hex}")
 
 
+_RESPLIT: dict[tuple[str, str, float], DataFrame] = {}
+
+
+def spread(df: DataFrame, source_path: str | None = None) -> DataFrame:
+    """Give a scan at least the cluster's default parallelism.
+
+    A table stored as one unsplittable row group arrives as a single
+    partition, which would run every per-row parse in one task. Only such
+    narrow scans are redistributed (round robin) and written once to the
+    shared checkpoint folder as a re-split copy; reading that copy cuts the
+    lineage, so the optimizer cannot push filters on parsed columns back into
+    the single scan task. The copy is reused for the same source file within
+    one application. A large table already arrives in many splits and is
+    left as it is.
+    """
+    spark = df.sparkSession
+    target = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    key = None
+    if source_path is not None and os.path.exists(source_path):
+        key = (spark.sparkContext.applicationId, source_path, os.path.getmtime(source_path))
+        if key in _RESPLIT:
+            return _RESPLIT[key]
+    path = scratch_path(spark, "resplit")
+    df.repartition(target).write.parquet(path)
+    copy = spark.read.parquet(path)
+    if key is not None:
+        _RESPLIT[key] = copy
+    return copy
+
+
 def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 

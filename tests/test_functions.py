@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from folhaflow.functions import (
-    amount_fields,
+    add_amount_columns,
     normalize_text,
     parse_hire_date,
     period_date,
@@ -54,8 +54,7 @@ AMOUNT_CASES = [
 
 def test_parse_amounts(spark):
     df = _one_col(spark, [c[0] for c in AMOUNT_CASES])
-    fields = amount_fields("value")
-    rows = df.select("value", *[v.alias(k) for k, v in fields.items()]).collect()
+    rows = add_amount_columns(df, "value").collect()
     got = {r["value"]: (r[1], r[2], r[3]) for r in rows}
     for raw, text, cents, label in AMOUNT_CASES:
         assert got[raw] == (text, cents, label), raw
