@@ -5,26 +5,30 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The 29 characters treated as whitespace: space, tab, LF, VT, FF, CR,
-# U+001C..U+001F, U+0085, U+00A0, U+1680, U+2000..U+200A, U+2028, U+2029,
-# U+202F, U+205F and U+3000 (Java regex class syntax).
-WHITESPACE_CLASS = (
-    r"[ \t\n\x{0B}\f\r\x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
-    r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
-)
-
-
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Whitespace is these 29 characters: space, tab, LF, VT, FF, CR, U+001C..U+001F,
+# U+0085, U+00A0, U+1680, U+2000..U+200A, U+2028, U+2029, U+202F, U+205F and
+# U+3000. The 28 besides the space, for translate():
+OTHER_WHITESPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f\x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
+
+
 def normalize_text(c: str | Column) -> Column:
     """Collapse every whitespace run to one space, trim, and map '' to NULL.
 
     Case, accents and every other character are kept, so 'NA' stays 'NA'.
-    Cleaning twice equals cleaning once.
+    Cleaning twice equals cleaning once. Other whitespace is first mapped to
+    a space character by character; the regular expression that collapses
+    runs only runs on values that hold two spaces in a row.
     """
-    collapsed = F.regexp_replace(_col(c), WHITESPACE_CLASS + "+", " ")
+    spaced = F.translate(_col(c), OTHER_WHITESPACE, " " * len(OTHER_WHITESPACE))
+    collapsed = F.when(F.instr(spaced, "  ") > 0, F.regexp_replace(spaced, " {2,}", " ")).otherwise(spaced)
     return F.nullif(F.trim(collapsed), F.lit(""))
 
 
