@@ -336,6 +336,9 @@ def merge_deliveries(batch: DataFrame, target_dir: str, run_time: datetime, buck
     if exists:
         touched = [r["_bucket"] for r in new.select("_bucket").distinct().collect()]
         old = spark.read.parquet(target_dir).where(F.col("_bucket").isin(touched))
+        # A delivery already merged and arriving again is taken from the batch only.
+        batch_deliveries = new.select("source_file", "received_at").distinct()
+        old = old.join(batch_deliveries, ["source_file", "received_at"], "left_anti")
         combined = old.unionByName(new.select(*old.columns))
     else:
         combined = new
