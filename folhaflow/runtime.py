@@ -53,6 +53,15 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 _RESPLIT: dict[tuple[str, str, float], DataFrame] = {}
 
 
+def local_path(path: str) -> str:
+    """A ``file:`` URI as a plain local path, for file-system calls outside Spark."""
+    if path.startswith("file://"):
+        return path[len("file://") :]
+    if path.startswith("file:"):
+        return path[len("file:") :]
+    return path
+
+
 def spread(df: DataFrame, source_path: str | None = None) -> DataFrame:
     """Give a scan at least the cluster's default parallelism.
 
