@@ -17,8 +17,9 @@ from pyspark.sql import types as T
 
 from folhaflow.operators import quality, star
 from folhaflow.operators.layers import bronze_frame, check_source_columns, silver_frame
-from folhaflow.plans.common import RunContext, payroll_rows
+from folhaflow.plans.common import RunContext, payroll_rows, with_silver
 from folhaflow.plans.files import ingest_raw
+from folhaflow.plans.semantic import with_star
 from folhaflow.runtime import reliable_checkpoint, scratch_path
 from folhaflow.schema import QUALITY_REPORT_SCHEMA, SOURCE_COLUMNS, SOURCE_SCHEMA
 from folhaflow.sources import extracts
@@ -380,3 +381,33 @@ def incremental_file_merge(
         merge_deliveries(batch, target, ctx.run_time)
     return spark.read.parquet(target).select(*MERGE_COLUMNS)
 
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+BRONZE_LOAD_SQL = with_silver("""
+SELECT p.nome_municipio, p.codigo_unidade_gestora, p.descricao_unidade_gestora, p.cpf_cnpj, p.nome_servidor,
+       p.tipo_cargo, p.descricao_cargo, p.valor_vantagem, p.data_admissao, p.matricula, p.ano_mes,
+       (SELECT MAX(received_at) FROM payroll_rows) AS _ingested_at, p.source_file AS _source_file, s._row_hash
+FROM (SELECT *, ROW_NUMBER() OVER () AS i FROM payroll_rows) p
+JOIN (SELECT _row_hash, ROW_NUMBER() OVER () AS i FROM silver) s USING (i)""")
+
+SILVER_LOAD_SQL = with_silver("""
+SELECT nome_municipio, codigo_unidade_gestora, descricao_unidade_gestora, cpf_cnpj, nome_servidor, tipo_cargo,
+       descricao_cargo, valor_vantagem, data_admissao, matricula, ano_mes,
+       (SELECT MAX(received_at) FROM payroll_rows) AS _ingested_at, _source_file, _row_hash,
+       valor_vantagem_decimal, valor_vantagem_cents, valor_vantagem_format, data_admissao_date, competencia_date,
+       codigo_cargo, descricao_cargo_limpa, cargo_pattern_valid
+FROM silver""")
+
+INCREMENTAL_FILE_MERGE_SQL = with_silver("""
+SELECT _source_file AS source_file, received_at, _row_hash, ano_mes, valor_vantagem_cents
+FROM silver
+WHERE (_source_file, received_at) IN (SELECT (source_file, MAX(received_at)) FROM payroll_rows GROUP BY source_file)""")
+
+GOLD_STAR_LOAD_SQL = with_star("SELECT * FROM fct_vantagens")
+
+SEMANTIC_PUBLISH_SQL = """
+SELECT * FROM (VALUES ('semantic.data_quality_report', 'table'), ('semantic.vw_cargos', 'view'),
+  ('semantic.vw_data_quality', 'view'), ('semantic.vw_evolucao_mensal', 'view'), ('semantic.vw_municipios', 'view'),
+  ('semantic.vw_overview', 'view'), ('semantic.vw_unidades_gestoras', 'view')) AS t(object_name, kind)"""

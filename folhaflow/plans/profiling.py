@@ -317,3 +317,69 @@ SELECT strftime(written_at, '%Y%m') AS month, COUNT(*) AS reports,
          + (SELECT COUNT(*) FROM (SELECT unnest(json_keys(j->'warning_checks')) AS k) y
             WHERE (j->'warning_checks'->>y.k) = 'false')) AS BIGINT) AS failing_checks
 FROM v GROUP BY 1"""
+
+QUARANTINE_BAD_ROWS_SQL = with_silver("""
+, r AS (SELECT _row_hash, _source_file, ano_mes,
+               list_filter([CASE WHEN competencia_date IS NULL THEN 'ano_mes_invalid' END,
+                            CASE WHEN valor_vantagem_decimal IS NULL THEN 'valor_vantagem_unparsed' END,
+                            CASE WHEN data_admissao_date IS NULL THEN 'data_admissao_unparsed' END,
+                            CASE WHEN codigo_unidade_gestora IS NULL THEN 'codigo_unidade_gestora_null' END,
+                            CASE WHEN nome_municipio IS NULL THEN 'nome_municipio_null' END], lambda x: x IS NOT NULL) AS reasons
+        FROM silver)
+SELECT * FROM r WHERE len(reasons) > 0""")
+
+FIELD_FORMAT_VIOLATIONS_SQL = with_silver(r"""
+, v AS (
+  SELECT 1 AS pos, 'codigo_unidade_gestora' AS column_name, codigo_unidade_gestora AS value,
+         NOT regexp_full_match(codigo_unidade_gestora, '[0-9]{6}') AS bad FROM silver
+  UNION ALL SELECT 2, 'cpf_cnpj', cpf_cnpj,
+         NOT regexp_full_match(cpf_cnpj, '\*\*\*\.[0-9]{3}\.[0-9]{3}-\*\*|\*\*\.[0-9]{3}\.[0-9]{3}/[0-9]{4}-\*\*') FROM silver
+  UNION ALL SELECT 3, 'matricula', matricula, NOT regexp_full_match(matricula, '[0-9]{15}') FROM silver
+  UNION ALL SELECT 4, 'ano_mes', t_ano_mes, NOT regexp_full_match(t_ano_mes, '[0-9]{4}(0[1-9]|1[0-2])') FROM amounts_ok
+  UNION ALL SELECT 5, 'data_admissao', data_admissao, data_admissao_date IS NULL FROM silver
+  UNION ALL SELECT 6, 'valor_vantagem', valor_vantagem, valor_vantagem_format IN ('invalid', 'empty') FROM silver
+  UNION ALL SELECT 7, 'descricao_cargo', descricao_cargo, NOT cargo_pattern_valid FROM silver)
+SELECT column_name, COUNT(*) FILTER (WHERE value IS NULL) AS null_count,
+       COUNT(*) FILTER (WHERE value IS NOT NULL AND bad) AS violation_count,
+       COUNT(DISTINCT value) FILTER (WHERE value IS NOT NULL AND bad) AS distinct_violations,
+       MIN(value) FILTER (WHERE value IS NOT NULL AND bad) AS example
+FROM v GROUP BY pos, column_name ORDER BY pos""")
+
+PADDING_ONLY_DUPLICATES_SQL = with_silver("""
+, j AS (SELECT s.*, p.nome_municipio AS r1, p.codigo_unidade_gestora AS r2, p.descricao_unidade_gestora AS r3,
+               p.cpf_cnpj AS r4, p.nome_servidor AS r5, p.tipo_cargo AS r6, p.descricao_cargo AS r7,
+               p.valor_vantagem AS r8, p.data_admissao AS r9, p.matricula AS r10, p.ano_mes AS r11
+        FROM (SELECT *, ROW_NUMBER() OVER () AS i FROM payroll_rows) p
+        JOIN (SELECT *, ROW_NUMBER() OVER () AS i FROM silver) s USING (i))
+SELECT sha256(concat_ws(chr(31), coalesce(nome_municipio, ''), coalesce(codigo_unidade_gestora, ''),
+         coalesce(descricao_unidade_gestora, ''), coalesce(cpf_cnpj, ''), coalesce(nome_servidor, ''),
+         coalesce(tipo_cargo, ''), coalesce(descricao_cargo, ''), coalesce(valor_vantagem, ''),
+         coalesce(data_admissao, ''), coalesce(matricula, ''), coalesce(ano_mes, ''))) AS group_hash,
+       COUNT(DISTINCT (r1, r2, r3, r4, r5, r6, r7, r8, r9, r10, r11)) AS raw_variants, COUNT(*) AS "rows"
+FROM j
+GROUP BY nome_municipio, codigo_unidade_gestora, descricao_unidade_gestora, cpf_cnpj, nome_servidor, tipo_cargo,
+         descricao_cargo, valor_vantagem, data_admissao, matricula, ano_mes
+HAVING COUNT(DISTINCT (r1, r2, r3, r4, r5, r6, r7, r8, r9, r10, r11)) >= 2""")
+
+MUNICIPIO_NAME_VARIANTS_SQL = with_silver("""
+, n AS (SELECT nome_municipio AS name, COUNT(*) AS c FROM silver WHERE nome_municipio IS NOT NULL GROUP BY 1)
+SELECT upper(strip_accents(name)) AS folded_name, list_sort(list(name)) AS variants, CAST(SUM(c) AS BIGINT) AS "rows"
+FROM n GROUP BY 1 HAVING COUNT(*) >= 2""")
+
+CHECK_ROWS_SQL = """
+WITH v AS (SELECT report_id, CAST(document AS JSON) AS j, ROW_NUMBER() OVER () AS i FROM quality_reports
+           WHERE json_valid(document) AND json_type(document) = 'OBJECT'),
+e AS (SELECT report_id, i, unnest(coalesce(json_keys(j->'error_checks'), [])) AS k, 'error' AS severity, j FROM v),
+w AS (SELECT report_id, i, unnest(coalesce(json_keys(j->'warning_checks'), [])) AS k, 'warning' AS severity, j FROM v),
+tagged AS (SELECT report_id, i, k AS check_name, severity, CAST(j->'error_checks'->>k AS BOOLEAN) AS passed FROM e
+           UNION ALL SELECT report_id, i, k, severity, CAST(j->'warning_checks'->>k AS BOOLEAN) FROM w),
+fb AS (SELECT report_id, i, unnest(coalesce(json_keys(j->'checks'), [])) AS k, j FROM v
+       WHERE i NOT IN (SELECT i FROM tagged))
+SELECT report_id, check_name, severity, passed FROM tagged
+UNION ALL
+SELECT report_id, k, 'unknown', CAST(j->'checks'->>k AS BOOLEAN) FROM fb"""
+
+RESENT_FILE_DETECTION_SQL = """
+SELECT sha256(content) AS checksum_sha256, list(file_id ORDER BY file_id) AS file_ids,
+       list(file_name ORDER BY file_id) AS file_names, MIN(received_at) AS first_received_at, COUNT(*) AS copies
+FROM extract_files GROUP BY sha256(content) HAVING COUNT(*) >= 2"""

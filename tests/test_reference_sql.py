@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from folhaflow.plans import analytics, profiling, semantic
+from folhaflow.plans import analytics, files, layers, profiling, semantic
 from folhaflow.streaming import payroll as streams
 from oracle import compare
 
@@ -28,6 +28,17 @@ CASES = [
     (profiling.stage_run_summary, profiling.STAGE_RUN_SUMMARY_SQL),
     (profiling.resume_pending_loads, profiling.RESUME_PENDING_LOADS_SQL),
     (profiling.quality_trend, profiling.QUALITY_TREND_SQL),
+    (profiling.quarantine_bad_rows, profiling.QUARANTINE_BAD_ROWS_SQL),
+    (profiling.field_format_violations, profiling.FIELD_FORMAT_VIOLATIONS_SQL),
+    (profiling.padding_only_duplicates, profiling.PADDING_ONLY_DUPLICATES_SQL),
+    (profiling.municipio_name_variants, profiling.MUNICIPIO_NAME_VARIANTS_SQL),
+    (profiling.check_rows, profiling.CHECK_ROWS_SQL),
+    (files.resent_file_detection, profiling.RESENT_FILE_DETECTION_SQL),
+    (layers.bronze_load, layers.BRONZE_LOAD_SQL),
+    (layers.silver_load, layers.SILVER_LOAD_SQL),
+    (layers.gold_star_load, layers.GOLD_STAR_LOAD_SQL),
+    (layers.incremental_file_merge, layers.INCREMENTAL_FILE_MERGE_SQL),
+    (layers.semantic_publish, layers.SEMANTIC_PUBLISH_SQL),
     (semantic.dim_municipio, semantic.DIM_MUNICIPIO_SQL),
     (semantic.dim_unidade_gestora, semantic.DIM_UNIDADE_GESTORA_SQL),
     (semantic.dim_cargo, semantic.DIM_CARGO_SQL),
