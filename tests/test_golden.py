@@ -70,3 +70,20 @@ def test_quality_report_warning(silver):
     assert r["duplicate_full_rows"] == 0
     for stats in r["candidate_keys"].values():
         assert (stats["distinct"], stats["duplicate_keys"], stats["max_rows_per_key"]) == (3, 0, 1)
+
+
+def test_hot_member_split_matches_broadcast(spark):
+    from folhaflow.operators.layers import silver_from_rows
+    from payroll_fixtures import row
+
+    # One made-up registration holds most rows; the rest are spread thin.
+    rows = [row(matricula="HOT", valor_vantagem="1,00") for _ in range(60)]
+    rows += [row(matricula=f"{i:03d}" if i % 7 else "", valor_vantagem="1,00") for i in range(40)]
+    silver = silver_from_rows(payroll_frame(spark, rows), RECEIVED)
+    split = star.Star(silver, max_broadcast_members=0).fact(["dim_matricula"])
+    plain = star.Star(silver).fact(["dim_matricula"])
+    assert split.count() == plain.count() == 100
+    assert split.where("matricula_key IS NULL").count() == 0
+    assert sorted(r[0] for r in split.select("matricula_key").collect()) == sorted(
+        r[0] for r in plain.select("matricula_key").collect()
+    )
