@@ -25,24 +25,25 @@ def _total_cents() -> Column:
 
 
 def monthly_growth_municipio(silver: DataFrame) -> DataFrame:
-    """Month-over-month change of each municipality's total against the previous calendar month."""
+    """Month-over-month change of each municipality's total against the previous calendar month.
+
+    Silver is aggregated once to one row per municipality and month; the
+    previous month comes from a window over a municipality's few months and
+    counts only when it is the calendar month just before.
+    """
     monthly = (
         _not_null(silver, "nome_municipio", "competencia_date")
         .groupBy("nome_municipio", "ano_mes", "competencia_date")
         .agg(F.count(F.lit(1)).cast("long").alias("rows"), _total_cents().alias("total_cents"))
     )
-    prev = monthly.select(
-        F.col("nome_municipio").alias("_m"),
-        F.add_months("competencia_date", 1).alias("_next"),
-        F.col("total_cents").alias("prev_total_cents"),
-    )
-    joined = monthly.join(
-        prev,
-        (F.col("nome_municipio") == F.col("_m")) & (F.col("competencia_date") == F.col("_next")),
-        "left",
+    by_month = Window.partitionBy("nome_municipio").orderBy("competencia_date")
+    prev_month = F.lag("competencia_date").over(by_month)
+    prev_total = F.when(
+        prev_month == F.add_months("competencia_date", -1), F.lag("total_cents").over(by_month)
     )
+    with_prev = monthly.withColumn("prev_total_cents", prev_total)
     change = F.col("total_cents") - F.col("prev_total_cents")
-    return joined.select(
+    return with_prev.select(
         "nome_municipio",
         "ano_mes",
         "rows",

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -113,10 +114,16 @@ def quality_report(
     """
     rows = payroll_rows(spark, data_dir)
     ctx = RunContext.for_rows(rows, run_time, as_of)
-    silver = silver_of(spark, data_dir, run_time=ctx.run_time)
-    report = quality.quality_report(silver, ctx.as_of, table_path(data_dir, PAYROLL_ROWS), ctx.run_time)
-    target = output_dir or scratch_path(spark, "quality_report")
-    write_report_json(report, target)
+    # The report reads Silver three times (row statistics, duplicate groups,
+    # candidate keys); keep it for the length of the write, which recomputes
+    # lost blocks from lineage if an executor goes away.
+    silver = silver_of(spark, data_dir, run_time=ctx.run_time).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        report = quality.quality_report(silver, ctx.as_of, table_path(data_dir, PAYROLL_ROWS), ctx.run_time)
+        target = output_dir or scratch_path(spark, "quality_report")
+        write_report_json(report, target)
+    finally:
+        silver.unpersist()
     return read_report_json(spark, target)
 
 
