@@ -6,7 +6,6 @@ from datetime import date, datetime
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from folhaflow.functions.amounts import add_amount_columns
 from folhaflow.functions.dates import parse_hire_date, period_date, period_text

@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import date
 
 import pytest
-from pyspark.sql import functions as F
 
 from folhaflow.functions import (
     add_amount_columns,
@@ -140,4 +139,3 @@ def test_fingerprint_matches_python(spark):
     df = spark.createDataFrame([("a", None, "c|d")], "x string, y string, z string")
     got = df.select(row_fingerprint(["x", "y", "z"]).alias("h")).first()["h"]
     assert got == hashlib.sha256("a||c|d".encode()).hexdigest()
-    assert F is not None
