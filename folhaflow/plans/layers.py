@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,7 +20,7 @@ from folhaflow.operators.layers import bronze_frame, check_source_columns, silve
 from folhaflow.plans.common import RunContext, payroll_rows, with_silver
 from folhaflow.plans.files import ingest_raw
 from folhaflow.plans.semantic import with_star
-from folhaflow.runtime import reliable_checkpoint, scratch_path
+from folhaflow.runtime import as_timestamp, reliable_checkpoint, scratch_path
 from folhaflow.schema import QUALITY_REPORT_SCHEMA, SOURCE_COLUMNS, SOURCE_SCHEMA
 from folhaflow.sources import extracts
 
@@ -36,11 +36,30 @@ GOLD_TABLES = [
 ]
 
 
+# Row and column counts of every table written in this process, by path.
+WRITTEN: dict[str, tuple[int, int]] = {}
+
+
 def _write(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
+    """Overwrite ``path`` with ``df`` and return it read back.
+
+    The row count is observed while the data is written (no second pass)
+    and kept with the column count in ``WRITTEN``.
+    """
+    observation = Observation()
+    df.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+    WRITTEN[path] = (int(observation.get["rows"]), len(df.columns))
     return df.sparkSession.read.parquet(path)
 
 
+def layer_audit(spark: SparkSession, entries: list[tuple[str, str, str]], run_time: datetime) -> DataFrame:
+    """Audit rows (layer, table_name, path, row_count, column_count, run_time) of written tables."""
+    rows = [(layer, name, path, *WRITTEN[path]) for layer, name, path in entries]
+    return spark.createDataFrame(
+        rows, "layer string, table_name string, path string, row_count bigint, column_count int"
+    ).withColumn("run_time", as_timestamp(run_time))
+
+
 # ---------------------------------------------------------------- Bronze / Silver
 
 
@@ -309,8 +328,12 @@ def full_refresh(
     gold = write_gold(silver, os.path.join(output_dir, "gold"))
     publish_semantic(spark, os.path.join(output_dir, "gold"), report_path)
 
-    counts = [("raw", "manifest", manifest.count()), ("bronze", "bronze", bronze.count()), ("silver", "silver", silver.count())]
-    counts += [("gold", name, gold[name].count()) for name in GOLD_TABLES]
+    entries = [("bronze", "bronze", os.path.join(output_dir, "bronze")), ("silver", "silver", os.path.join(output_dir, "silver"))]
+    entries += [("gold", name, os.path.join(output_dir, "gold", name)) for name in GOLD_TABLES]
+    audit = layer_audit(spark, entries, run_time)
+    audit.write.mode("overwrite").parquet(os.path.join(output_dir, "_audit"))
+    counts = [("raw", "manifest", manifest.count())]
+    counts += [(r["layer"], r["table_name"], r["row_count"]) for r in audit.collect()]
     counts += [("semantic", "data_quality_report", spark.table("semantic.data_quality_report").count())]
     return spark.createDataFrame(counts, "layer string, table_name string, row_count bigint")
 
