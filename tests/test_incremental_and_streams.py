@@ -52,3 +52,25 @@ def test_stream_restart_counts_every_row_once(spark, scratch_dir):
     assert (r["ano_mes"], r["rows"], r["total_cents"]) == ("202601", 4, 800)
     assert spark.read.parquet(bronze_out).count() == 4
     assert spark.read.parquet(bronze_out).where(F.col("_source_file") == "a.csv").count() == 3
+
+
+def test_stream_upserts_across_batches(spark, scratch_dir):
+    landing = os.path.join(scratch_dir, "landing")
+    first_out, first_ckpt = os.path.join(scratch_dir, "first"), os.path.join(scratch_dir, "first_ckpt")
+    q_out, q_ckpt = os.path.join(scratch_dir, "quality"), os.path.join(scratch_dir, "quality_ckpt")
+    batches = [
+        _delivery("a.csv", T0, ["1,00", "1,00", "x"]),
+        [row(matricula="000000000000000", ano_mes="202512", source_file="b.csv", received_at=T0 + timedelta(days=1))],
+        _delivery("a.csv", T0 + timedelta(days=2), ["4,00"]),
+    ]
+    for i, rows in enumerate(batches):
+        payroll_frame(spark, rows).write.parquet(os.path.join(landing, f"part{i}"))
+        source = os.path.join(landing, "*")
+        streams.first_seen_matricula(streams.payroll_stream(spark, source, files_per_batch=1), first_out, first_ckpt)
+        streams.quality_counters(streams.payroll_stream(spark, source, files_per_batch=1), q_out, q_ckpt)
+    first = {r["matricula"]: (r["first_source_file"], r["first_ano_mes"]) for r in spark.read.parquet(first_out).collect()}
+    assert first["000000000000000"] == ("a.csv", "202512")
+    assert first["000000000000002"] == ("a.csv", "202601")
+    got = {(r["source_file"], r["received_at"].day): (r["rows"], r["duplicate_rows"], r["amount_failures"])
+           for r in streams.counters_per_delivery(spark.read.parquet(q_out)).collect()}
+    assert got == {("a.csv", 1): (3, 0, 1), ("b.csv", 2): (1, 0, 1), ("a.csv", 3): (1, 0, 0)}
