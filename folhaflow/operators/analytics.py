@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -368,18 +369,27 @@ def unit_transfer_components(silver: DataFrame, max_rounds: int = 100) -> DataFr
     )
 
 
-def dim_unidade_history(silver: DataFrame) -> DataFrame:
-    """Type-2 history of each unit code's (description, municipality) across months.
+HISTORY_PAIR = ["codigo_unidade_gestora", "competencia_date", "descricao_unidade_gestora", "nome_municipio"]
+
+
+def unit_pair_counts(silver: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """Rows per (unit code, month, description, municipality), codes and months set."""
+    return (
+        _not_null(silver, "codigo_unidade_gestora", "competencia_date")
+        .groupBy(*HISTORY_PAIR, *(extra or []))
+        .agg(F.count(F.lit(1)).alias("_c"))
+    )
+
+
+def history_from_counts(pairs: DataFrame) -> DataFrame:
+    """Versions of each unit code from its (month, pair) row counts.
 
     A month's attributes are its most frequent pair (ties to the smallest
     description, then municipality, NULL last); a version starts whenever
     the pair differs from the previous month in which the code appears.
+    Windows run per code over its months, which stay few.
     """
-    pairs = (
-        _not_null(silver, "codigo_unidade_gestora", "competencia_date")
-        .groupBy("codigo_unidade_gestora", "competencia_date", "descricao_unidade_gestora", "nome_municipio")
-        .agg(F.count(F.lit(1)).alias("_c"))
-    )
+    pairs = pairs.groupBy(*HISTORY_PAIR).agg(F.sum("_c").alias("_c"))
     pick = Window.partitionBy("codigo_unidade_gestora", "competencia_date").orderBy(
         F.col("_c").desc(),
         F.col("descricao_unidade_gestora").asc_nulls_last(),
@@ -402,3 +412,39 @@ def dim_unidade_history(silver: DataFrame) -> DataFrame:
         "nome_municipio",
         next_start.alias("valid_to"),
     ).withColumn("is_current", F.col("valid_to").isNull())
+
+
+def dim_unidade_history(silver: DataFrame) -> DataFrame:
+    """Type-2 history of each unit code's (description, municipality) across months."""
+    return history_from_counts(unit_pair_counts(silver))
+
+
+def merge_unit_history(batch_silver: DataFrame, state_dir: str, buckets: int = 64) -> None:
+    """Merge newly arrived Silver rows into a stored unit history, in place.
+
+    Row counts per (code, month, pair, delivery) are kept under
+    ``state_dir/counts`` and the versions under ``state_dir/history``, both
+    partitioned by a hash bucket of the code. A batch rewrites only the
+    buckets of the codes it touches: their counts gain the batch's rows
+    (a delivery seen again replaces its earlier counts, so reruns change
+    nothing) and their versions are recomputed from all their months.
+    """
+    spark = batch_silver.sparkSession
+    delivery = ["_source_file", "received_at"]
+    bucket = F.pmod(F.xxhash64("codigo_unidade_gestora"), F.lit(buckets)).cast("int")
+    new = unit_pair_counts(batch_silver, delivery).withColumn("_bucket", bucket)
+    touched = [r[0] for r in new.select("_bucket").distinct().collect()]
+    if not touched:
+        return
+    counts_path, history_path = f"{state_dir}/counts", f"{state_dir}/history"
+    try:
+        old = spark.read.parquet(counts_path).where(F.col("_bucket").isin(touched))
+        old = old.join(new.select(*delivery).distinct(), delivery, "left_anti")
+        counts = old.unionByName(new)
+    except AnalysisException:
+        counts = new
+    counts = reliable_checkpoint(counts)
+    dynamic = {"partitionOverwriteMode": "dynamic"}
+    counts.write.mode("overwrite").options(**dynamic).partitionBy("_bucket").parquet(counts_path)
+    history = history_from_counts(counts.drop("_bucket", *delivery)).withColumn("_bucket", bucket)
+    history.write.mode("overwrite").options(**dynamic).partitionBy("_bucket").parquet(history_path)

@@ -82,3 +82,16 @@ def test_resent_files(spark):
     got = {r["copies"]: (r["file_ids"], r["file_names"]) for r in extracts.resent_files(files).collect()}
     assert got[2] == ([1, 3], ["extract 1.csv", "extract 3.csv"]) or got[2] == ([4, 5], ["extract 4.csv", "extract 5.csv"])
     assert extracts.resent_files(files).count() == 2
+
+
+def test_raw_ingest_requires_a_file(spark, scratch_dir):
+    import pytest
+
+    from folhaflow.plans.files import MissingSourceError, ingest_raw
+
+    with pytest.raises(MissingSourceError):
+        ingest_raw(_files(spark, []), datetime(2026, 1, 6), scratch_dir)
+    manifest = ingest_raw(_files(spark, [(HEADER + "\n" + GOOD + "\n").encode()]), datetime(2026, 1, 6), scratch_dir)
+    archived = spark.read.parquet(f"{scratch_dir}/archive").first()
+    assert bytes(archived["content"]) == (HEADER + "\n" + GOOD + "\n").encode()
+    assert manifest.first()["row_count"] == 1

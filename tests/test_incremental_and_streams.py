@@ -74,3 +74,25 @@ def test_stream_upserts_across_batches(spark, scratch_dir):
     got = {(r["source_file"], r["received_at"].day): (r["rows"], r["duplicate_rows"], r["amount_failures"])
            for r in streams.counters_per_delivery(spark.read.parquet(q_out)).collect()}
     assert got == {("a.csv", 1): (3, 0, 1), ("b.csv", 2): (1, 0, 1), ("a.csv", 3): (1, 0, 0)}
+
+
+def test_unit_history_merge_in_place(spark, scratch_dir):
+    from folhaflow.operators.analytics import dim_unidade_history, merge_unit_history
+    from folhaflow.operators.layers import silver_from_rows
+
+    def rows(name, when, month, desc):
+        return [row(codigo_unidade_gestora="000101", descricao_unidade_gestora=desc, nome_municipio="X",
+                    ano_mes=month, source_file=name, received_at=when)]
+
+    first = rows("a.csv", T0, "202601", "UNIDADE A") + rows("a.csv", T0, "202602", "UNIDADE A")
+    second = rows("b.csv", T0 + timedelta(days=40), "202603", "UNIDADE B") * 2 + rows(
+        "b.csv", T0 + timedelta(days=40), "202602", "UNIDADE B") * 2
+    state = os.path.join(scratch_dir, "history")
+    keep = ("received_at",)
+    for batch in (first, second, second):
+        merge_unit_history(silver_from_rows(payroll_frame(spark, batch), T0, keep=keep), state, buckets=4)
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{state}/history").drop("_bucket").collect())
+    full = silver_from_rows(payroll_frame(spark, first + second), T0, keep=keep)
+    expected = sorted(tuple(r) for r in dim_unidade_history(full).collect())
+    assert got == expected
+    assert [r[2] for r in got] == ["UNIDADE A", "UNIDADE B"]
