@@ -19,9 +19,13 @@ _PART = "_range_part"
 
 
 def _partitions(df: DataFrame) -> int:
+    """Range partitions: the session's shuffle partition count.
+
+    On a cluster this setting is sized to the data (partitions of roughly
+    100-200 MB); callers with better knowledge pass ``num_partitions``.
+    """
     spark = df.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(1, n)
+    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
 
 
 def running_count(
