@@ -89,9 +89,9 @@ def rollup_municipio_unidade(silver: DataFrame) -> DataFrame:
 
 def cargo_pay_quantiles(silver: DataFrame) -> DataFrame:
     """Exact nearest-rank quartiles and 90th percentile of cents per position type."""
-    rows = _not_null(silver, "tipo_cargo", "valor_vantagem_cents")
+    rows = _not_null(silver, "tipo_cargo")
     ranks = {f"p{int(q * 100)}": nearest_rank(q) for q in (0.25, 0.5, 0.75, 0.9)}
-    out = rank_values(rows, ["tipo_cargo"], "valor_vantagem_cents", ranks)
+    out = rank_values(rows, ["tipo_cargo"], "valor_vantagem_cents", ranks).where(F.col("n") > 0)
     return out.select("tipo_cargo", F.col("n").cast("long"), *[F.col(c).cast("long") for c in ranks])
 
 
@@ -209,9 +209,10 @@ def amount_outliers_by_cargo(silver: DataFrame, t: float = 10.0) -> DataFrame:
     Medians are exact order statistics (rank ceil(n/2)); per-code statistics
     are one row per code and join back to the rows.
     """
-    rows = _not_null(silver, "codigo_cargo", "valor_vantagem_cents").select(
-        "_row_hash", "codigo_cargo", "ano_mes", "valor_vantagem_cents"
-    )
+    # Rows without cents stay in (they weigh nothing in the medians and never
+    # pass the final test); filtering them first would push the amount parse
+    # into the scan filter.
+    rows = _not_null(silver, "codigo_cargo").select("_row_hash", "codigo_cargo", "ano_mes", "valor_vantagem_cents")
     half = {"median_cents": F.expr("CAST(ceil(n / 2) AS BIGINT)")}
     med = rank_values(rows, ["codigo_cargo"], "valor_vantagem_cents", half).select("codigo_cargo", "median_cents")
     with_med = rows.join(med, "codigo_cargo")
@@ -223,7 +224,9 @@ def amount_outliers_by_cargo(silver: DataFrame, t: float = 10.0) -> DataFrame:
         dev.join(mad, "codigo_cargo")
         .where(
             (F.col("mad_cents") > 0)
-            & (F.col("valor_vantagem_cents") > F.col("median_cents") + F.lit(t) * F.col("mad_cents"))
+            # coalesce keeps the optimizer from inferring a NOT NULL filter on
+            # the parsed cents and pushing the whole parse into the scan.
+            & F.coalesce(F.col("valor_vantagem_cents") > F.col("median_cents") + F.lit(t) * F.col("mad_cents"), F.lit(False))
         )
         .select(
             "_row_hash",
@@ -245,7 +248,7 @@ def amount_concentration(silver: DataFrame) -> DataFrame:
     in one task.
     """
     totals = (
-        _not_null(silver, "nome_municipio", "ano_mes", "matricula", "valor_vantagem_cents")
+        _not_null(silver, "nome_municipio", "ano_mes", "matricula")
         .groupBy("nome_municipio", "ano_mes", "matricula")
         .agg(F.sum("valor_vantagem_cents").alias("x"))
         .where(F.col("x") > 0)
@@ -268,12 +271,13 @@ def approx_distinct_matriculas(silver: DataFrame, rsd: float = 0.01) -> DataFram
 def approx_median_by_municipio(silver: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Median cents per municipality from mergeable quantile summaries (rank error 1/accuracy)."""
     return (
-        _not_null(silver, "nome_municipio", "valor_vantagem_cents")
+        _not_null(silver, "nome_municipio")
         .groupBy("nome_municipio")
         .agg(
-            F.count(F.lit(1)).cast("long").alias("n"),
+            F.count("valor_vantagem_cents").cast("long").alias("n"),
             F.percentile_approx("valor_vantagem_cents", 0.5, accuracy).cast("long").alias("approx_median_cents"),
         )
+        .where(F.col("n") > 0)
     )
 
 

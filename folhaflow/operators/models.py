@@ -246,13 +246,13 @@ def infer_position_codes(silver: DataFrame) -> DataFrame:
 def amount_anomaly_scores(silver: DataFrame) -> DataFrame:
     """Robust z-scores of each row's cents against its position code and its unit.
 
+    Rows without an amount get no score.
+
     Each reference group's median and median absolute deviation are exact;
     the score is the larger |cents - median| / (1.4826 MAD) of the two (NULL
     where a group has no spread).
     """
-    rows = silver.where(F.col("valor_vantagem_cents").isNotNull()).select(
-        "_row_hash", "ano_mes", "codigo_cargo", "codigo_unidade_gestora", "valor_vantagem_cents"
-    )
+    rows = silver.select("_row_hash", "ano_mes", "codigo_cargo", "codigo_unidade_gestora", "valor_vantagem_cents")
 
     def robust(df: DataFrame, key: str, prefix: str) -> DataFrame:
         base = df.where(F.col(key).isNotNull())

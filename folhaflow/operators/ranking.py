@@ -108,17 +108,16 @@ def rank_values(
     ``ranks`` maps an output name to a 1-based rank expression written in
     terms of ``F.col(count_col)``, the group's row count. Each output is the
     value at that rank in ascending order (repeated values count). NULL
-    values are left out. One row per group: the group columns, the count and
-    the ranked values.
+    values are left out (a group with none has count 0 and NULL values).
+    One row per group: the group columns, the count and the ranked values.
 
     Values are first counted (map-side combined), so repeated amounts cost
     nothing; running counts then place each rank without a per-group sort.
     """
-    hist = (
-        df.where(F.col(value_col).isNotNull())
-        .groupBy(*group_cols, value_col)
-        .agg(F.count(F.lit(1)).alias("_c"))
-    )
+    # NULL values form a histogram row of weight 0 (count of the value), which
+    # sorts last and is never hit; filtering them out instead would push the
+    # value's whole derivation into the scan filter.
+    hist = df.groupBy(*group_cols, value_col).agg(F.count(value_col).alias("_c"))
     cum = running_count(hist, group_cols, [value_col], weight_col="_c", total_col=count_col)
     aggs = []
     for name, rank in ranks.items():
