@@ -37,26 +37,31 @@ GOLD_TABLES = [
 
 
 # Row and column counts of every table written in this process, by path.
-WRITTEN: dict[str, tuple[int, int]] = {}
+WRITTEN: dict[str, tuple[int, int, dict[str, int]]] = {}
 
 
-def _write(df: DataFrame, path: str) -> DataFrame:
+def _write(df: DataFrame, path: str, **metrics) -> DataFrame:
     """Overwrite ``path`` with ``df`` and return it read back.
 
-    The row count is observed while the data is written (no second pass)
-    and kept with the column count in ``WRITTEN``.
+    The row count (and any extra ``metrics``, aggregate columns by name) is
+    observed while the data is written, with no second pass, and kept with
+    the column count in ``WRITTEN``.
     """
     observation = Observation()
-    df.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
-    WRITTEN[path] = (int(observation.get["rows"]), len(df.columns))
+    measures = [F.count(F.lit(1)).alias("rows")] + [m.alias(k) for k, m in metrics.items()]
+    df.observe(observation, *measures).write.mode("overwrite").parquet(path)
+    got = observation.get
+    WRITTEN[path] = (int(got["rows"]), len(df.columns), {k: int(got[k]) for k in metrics})
     return df.sparkSession.read.parquet(path)
 
 
 def layer_audit(spark: SparkSession, entries: list[tuple[str, str, str]], run_time: datetime) -> DataFrame:
-    """Audit rows (layer, table_name, path, row_count, column_count, run_time) of written tables."""
+    """Audit rows of written tables: layer, table_name, path, row_count,
+    column_count, metrics (such as Silver's parse successes) and run_time."""
     rows = [(layer, name, path, *WRITTEN[path]) for layer, name, path in entries]
     return spark.createDataFrame(
-        rows, "layer string, table_name string, path string, row_count bigint, column_count int"
+        rows,
+        "layer string, table_name string, path string, row_count bigint, column_count int, metrics map<string,bigint>",
     ).withColumn("run_time", as_timestamp(run_time))
 
 
@@ -81,7 +86,12 @@ def write_silver(
 
     An 'error' status is recorded in the report and does not stop the load.
     """
-    silver = _write(silver_frame(bronze), path)
+    silver = _write(
+        silver_frame(bronze),
+        path,
+        valor_vantagem_parse_success=F.count("valor_vantagem_decimal"),
+        data_admissao_parse_success=F.count("data_admissao_date"),
+    )
     report = quality.quality_report(silver, as_of, bronze_path, run_time)
     report.coalesce(1).write.mode("overwrite").option("ignoreNullFields", False).json(report_path)
     return silver, bronze.sparkSession.read.schema(QUALITY_REPORT_SCHEMA).json(report_path)

@@ -35,3 +35,11 @@ def test_bronze_rerun_replaces(spark, sf_tiny, scratch_dir):
     first = layers.bronze_load(spark, sf_tiny, output_dir=scratch_dir).count()
     second = layers.bronze_load(spark, sf_tiny, output_dir=scratch_dir).count()
     assert first == second == spark.read.parquet(os.path.join(sf_tiny, "payroll_rows.parquet")).count()
+
+
+def test_silver_parse_successes_recorded(spark, sf_tiny):
+    silver = layers.silver_load(spark, sf_tiny)
+    path = [p for p in layers.WRITTEN if p.endswith("/silver")][-1]
+    rows, columns, metrics = layers.WRITTEN[path]
+    assert rows == silver.count() and columns == 22
+    assert metrics["valor_vantagem_parse_success"] == silver.where("valor_vantagem_decimal IS NOT NULL").count()
