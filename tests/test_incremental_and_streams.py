@@ -96,3 +96,26 @@ def test_unit_history_merge_in_place(spark, scratch_dir):
     expected = sorted(tuple(r) for r in dim_unidade_history(full).collect())
     assert got == expected
     assert [r[2] for r in got] == ["UNIDADE A", "UNIDADE B"]
+
+
+
+def test_csv_files_stream_into_bronze(spark, scratch_dir):
+    from folhaflow.schema import SOURCE_COLUMNS
+
+    landing = os.path.join(scratch_dir, "landing")
+    os.makedirs(landing)
+    header = ";".join(SOURCE_COLUMNS)
+    # Made-up extract rows; the first holds a quoted ';' and line break.
+    files = {
+        "extract one.csv": header + '\nX;000101;"UNIDADE;\nA";***.111.222-**;P;E;1 - A;1,00;01/01/2020;1;202601\n',
+        "extract_two.csv": header + "\nY;000202;B;***.111.222-**;P;E;1 - A;;01/01/2020;2;202601\n",
+    }
+    out, ckpt = os.path.join(scratch_dir, "bronze"), os.path.join(scratch_dir, "ckpt")
+    for name, text in files.items():
+        with open(os.path.join(landing, name), "w", encoding="utf-8") as fh:
+            fh.write(text)
+        streams.bronze_append(streams.csv_extract_stream(spark, landing, files_per_batch=1), out, ckpt)
+    rows = {r["_source_file"]: r for r in spark.read.parquet(out).collect()}
+    assert set(rows) == {"extract one.csv", "extract_two.csv"}
+    assert rows["extract one.csv"]["descricao_unidade_gestora"] == "UNIDADE;\nA"
+    assert rows["extract_two.csv"]["valor_vantagem"] == ""
