@@ -310,7 +310,7 @@ FROM j WHERE resume_stage IS NOT NULL"""
 QUALITY_TREND_SQL = """
 WITH d AS (SELECT DISTINCT ON (report_id) * FROM quality_reports),
 v AS (SELECT written_at, TRY_CAST(json(document) AS JSON) AS j FROM d
-      WHERE json_valid(document) AND json_type(document) = 'OBJECT')
+      WHERE json_valid(document) AND regexp_matches(document, '^[[:space:]]*[{]'))
 SELECT strftime(written_at, '%Y%m') AS month, COUNT(*) AS reports,
        COUNT(*) FILTER (WHERE j->>'overall_status' = 'passed') AS passed,
        COUNT(*) FILTER (WHERE j->>'overall_status' = 'warning') AS warning,
@@ -374,7 +374,7 @@ FROM n GROUP BY 1 HAVING COUNT(*) >= 2""")
 
 CHECK_ROWS_SQL = """
 WITH v AS (SELECT report_id, CAST(document AS JSON) AS j, ROW_NUMBER() OVER () AS i FROM quality_reports
-           WHERE json_valid(document) AND json_type(document) = 'OBJECT'),
+           WHERE json_valid(document) AND regexp_matches(document, '^[[:space:]]*[{]')),
 e AS (SELECT report_id, i, unnest(coalesce(json_keys(j->'error_checks'), [])) AS k, 'error' AS severity, j FROM v),
 w AS (SELECT report_id, i, unnest(coalesce(json_keys(j->'warning_checks'), [])) AS k, 'warning' AS severity, j FROM v),
 tagged AS (SELECT report_id, i, k AS check_name, severity, CAST(j->'error_checks'->>k AS BOOLEAN) AS passed FROM e
@@ -389,3 +389,37 @@ RESENT_FILE_DETECTION_SQL = """
 SELECT sha256(content) AS checksum_sha256, list(file_id ORDER BY file_id) AS file_ids,
        list(file_name ORDER BY file_id) AS file_names, MIN(received_at) AS first_received_at, COUNT(*) AS copies
 FROM extract_files GROUP BY sha256(content) HAVING COUNT(*) >= 2"""
+
+REPORT_JSON_LOAD_SQL = """
+WITH d AS (SELECT report_id, document,
+                  json_valid(document) AND regexp_matches(document, '^[[:space:]]*[{]') AS ok FROM quality_reports),
+t AS (SELECT report_id, ok,
+             json_transform(CASE WHEN ok THEN document END, '{"generated_at": "VARCHAR", "row_count": "BIGINT",
+               "duplicate_full_rows": "BIGINT", "valor_vantagem_parse_failures": "BIGINT",
+               "data_admissao_parse_failures": "BIGINT", "future_data_admissao_count": "BIGINT",
+               "overall_status": "VARCHAR", "null_counts": "MAP(VARCHAR, BIGINT)",
+               "valor_vantagem_formats": "MAP(VARCHAR, BIGINT)", "error_checks": "MAP(VARCHAR, BOOLEAN)",
+               "warning_checks": "MAP(VARCHAR, BOOLEAN)"}') AS j
+      FROM d)
+SELECT report_id, ok AS parse_ok,
+       TRY_CAST(CASE WHEN regexp_matches(trim(j.generated_at), '([zZ]|[+-][0-9]{2}(:?[0-9]{2})?)$')
+                     THEN trim(j.generated_at) ELSE trim(j.generated_at) || 'Z' END AS TIMESTAMPTZ) AS generated_at,
+       j.row_count, j.duplicate_full_rows, j.valor_vantagem_parse_failures, j.data_admissao_parse_failures,
+       j.future_data_admissao_count, j.overall_status, j.null_counts, j.valor_vantagem_formats, j.error_checks,
+       j.warning_checks
+FROM t"""
+
+VW_DATA_QUALITY_SQL = """
+WITH d AS (SELECT report_id, written_at, document FROM quality_reports
+           WHERE json_valid(document) AND regexp_matches(document, '^[[:space:]]*[{]')),
+best AS (SELECT * FROM d ORDER BY written_at DESC, report_id DESC LIMIT 1),
+t AS (SELECT report_id, json_transform(document, '{"generated_at": "VARCHAR", "row_count": "BIGINT",
+               "duplicate_full_rows": "BIGINT", "overall_status": "VARCHAR",
+               "error_checks": "MAP(VARCHAR, BOOLEAN)", "warning_checks": "MAP(VARCHAR, BOOLEAN)"}') AS j FROM best)
+SELECT t.report_id,
+       TRY_CAST(CASE WHEN regexp_matches(trim(j.generated_at), '([zZ]|[+-][0-9]{2}(:?[0-9]{2})?)$')
+                     THEN trim(j.generated_at) ELSE trim(j.generated_at) || 'Z' END AS TIMESTAMPTZ) AS generated_at,
+       j.row_count, j.duplicate_full_rows,
+       CASE WHEN t.report_id IS NULL THEN 'missing' ELSE j.overall_status END AS overall_status,
+       j.error_checks, j.warning_checks
+FROM (SELECT 1 AS one) o LEFT JOIN t ON true"""

@@ -33,6 +33,8 @@ CASES = [
     (profiling.padding_only_duplicates, profiling.PADDING_ONLY_DUPLICATES_SQL),
     (profiling.municipio_name_variants, profiling.MUNICIPIO_NAME_VARIANTS_SQL),
     (profiling.check_rows, profiling.CHECK_ROWS_SQL),
+    (profiling.report_json_load, profiling.REPORT_JSON_LOAD_SQL),
+    (profiling.vw_data_quality, profiling.VW_DATA_QUALITY_SQL),
     (files.resent_file_detection, profiling.RESENT_FILE_DETECTION_SQL),
     (layers.bronze_load, layers.BRONZE_LOAD_SQL),
     (layers.silver_load, layers.SILVER_LOAD_SQL),
