@@ -307,3 +307,31 @@ FROM (SELECT ano_mes, dim_tipo, COUNT(*) AS quantidade_registros, COUNT(DISTINCT
              CAST(SUM(a) AS DECIMAL(38,2)) AS valor_vantagem_total, CAST(SUM(a) AS DOUBLE) / COUNT(a) AS valor_vantagem_medio
       FROM a GROUP BY ano_mes, dim_tipo) g
 LEFT JOIN med ON g.ano_mes IS NOT DISTINCT FROM med.ano_mes AND g.dim_tipo IS NOT DISTINCT FROM med.dim_tipo""")
+
+FORMAT_REPORT_SQL = with_star("""
+, o AS (SELECT COUNT(*) AS q, COUNT(DISTINCT matricula_key) AS mat, COUNT(DISTINCT municipio_key) AS mun,
+               COUNT(DISTINCT unidade_gestora_key) AS uni,
+               CAST(SUM(CAST(valor_vantagem_decimal AS DECIMAL(18,2))) AS DECIMAL(38,2)) AS total,
+               MAX(ano_mes) AS ultima
+        FROM fct_vantagens)
+SELECT replace(format('{:,}', q), ',', '.') AS registros, CAST(mun AS VARCHAR) AS municipios,
+       CAST(uni AS VARCHAR) AS unidades, CAST(mat AS VARCHAR) AS matriculas,
+       coalesce('R$ ' || translate(format('{:,.2f}', total), ',.', '.,'), '-') AS valor_total,
+       ultima AS ultima_competencia
+FROM o""")
+
+# The mean is rounded half away from zero on its exact value: sum of cents and
+# count give it as a fraction, rounded in integer arithmetic.
+PTBR_CSV_EXPORT_SQL = with_star(f"""
+, v AS (SELECT d.nome_municipio,{_VIEW_MEASURES_SQL},
+               CAST(SUM(CAST(f.valor_vantagem_decimal AS DECIMAL(18,2)) * 100) AS HUGEINT) AS sc,
+               COUNT(f.valor_vantagem_decimal) AS nc
+        FROM fct_vantagens f JOIN dim_municipio d USING (municipio_key) GROUP BY d.nome_municipio)
+SELECT nome_municipio,
+       replace(format('{{:,}}', quantidade_registros), ',', '.') AS quantidade_registros,
+       replace(format('{{:,}}', matriculas_distintas), ',', '.') AS matriculas_distintas,
+       coalesce('R$ ' || translate(format('{{:,.2f}}', valor_vantagem_total), ',.', '.,'), '-') AS valor_vantagem_total,
+       coalesce('R$ ' || translate(format('{{:,.2f}}',
+         CAST(sign(sc) * ((2 * abs(sc) + nc) // (2 * nc)) AS DECIMAL(38,0)) / 100), ',.', '.,'), '-')
+         AS valor_vantagem_medio
+FROM v""")

@@ -59,6 +59,8 @@ CASES = [
     (semantic.totals_by_tipo_cargo, semantic.TOTALS_BY_TIPO_CARGO_SQL),
     (semantic.small_cell_suppression, semantic.SMALL_CELL_SUPPRESSION_SQL),
     (semantic.metric_query, semantic.METRIC_QUERY_SQL),
+    (semantic.format_report, semantic.FORMAT_REPORT_SQL),
+    (semantic.ptbr_csv_export, semantic.PTBR_CSV_EXPORT_SQL),
     (analytics.monthly_growth_municipio, analytics.MONTHLY_GROWTH_MUNICIPIO_SQL),
     (analytics.top_unidades_per_municipio, analytics.TOP_UNIDADES_PER_MUNICIPIO_SQL),
     (analytics.rollup_municipio_unidade, analytics.ROLLUP_MUNICIPIO_UNIDADE_SQL),
