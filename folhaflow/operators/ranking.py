@@ -18,16 +18,6 @@ from folhaflow.runtime import reliable_checkpoint
 _PART = "_range_part"
 
 
-def _partitions(df: DataFrame) -> int:
-    """Range partitions: the session's shuffle partition count.
-
-    On a cluster this setting is sized to the data (partitions of roughly
-    100-200 MB); callers with better knowledge pass ``num_partitions``.
-    """
-    spark = df.sparkSession
-    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
-
-
 def running_count(
     df: DataFrame,
     group_cols: list[str],
@@ -42,17 +32,20 @@ def running_count(
     Rows are ordered by ``order_cols`` ascending with NULL last inside each
     group of ``group_cols`` (NULL being a group value). ``total_col`` is the
     group's total weight. The order columns must not tie within a group.
+    The number of range partitions is ``num_partitions``, or the session's
+    shuffle partition count, coalesced at run time when the input is small.
     """
     weight = F.col(weight_col) if weight_col else F.lit(1).cast("long")
     sort_cols = list(group_cols) + list(order_cols)
     order = [F.col(c).asc_nulls_last() for c in sort_cols]
-    parts = num_partitions or _partitions(df)
-
+    weighted = df.withColumn("_w", weight.cast("long"))
+    # Without an explicit count, adaptive execution may merge neighbouring
+    # ranges of a small input; merged partitions still cover contiguous ranges.
     ranged = (
-        df.withColumn("_w", weight.cast("long"))
-        .repartitionByRange(parts, *order)
-        .withColumn(_PART, F.spark_partition_id())
-    )
+        weighted.repartitionByRange(num_partitions, *order)
+        if num_partitions
+        else weighted.repartitionByRange(*order)
+    ).withColumn(_PART, F.spark_partition_id())
     ranged = reliable_checkpoint(ranged)
 
     # One row per (partition, group): at most partitions + groups rows.
