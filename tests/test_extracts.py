@@ -95,3 +95,11 @@ def test_raw_ingest_requires_a_file(spark, scratch_dir):
     archived = spark.read.parquet(f"{scratch_dir}/archive").first()
     assert bytes(archived["content"]) == (HEADER + "\n" + GOOD + "\n").encode()
     assert manifest.first()["row_count"] == 1
+
+
+def test_empty_file_is_rejected(spark):
+    files = _files(spark, [b"", ("﻿" + HEADER + "\r\n\r\n").encode()])
+    verdicts = {r["file_id"]: tuple(r)[1:] for r in extracts.csv_record_validation(files).collect()}
+    assert verdicts[1] == (0, 0, 0, 0, "rejected")
+    assert verdicts[2] == (0, 0, 0, 0, "empty")
+    assert extracts.csv_string_scan(files).count() == 0
