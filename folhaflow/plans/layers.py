@@ -155,14 +155,23 @@ _MEASURES_SQL = """
   CAST(SUM(TRY_CAST(f.valor_vantagem_decimal AS DECIMAL(18,2))) AS DOUBLE)
     / COUNT(TRY_CAST(f.valor_vantagem_decimal AS DECIMAL(18,2))) AS valor_vantagem_medio"""
 
-# Published views over the Gold tables (Spark SQL). The overview median walks
-# a histogram of distinct amounts, so repeated amounts cost nothing.
+# Published views over the Gold tables (Spark SQL). The overview median counts
+# distinct amounts, totals them per 1,000-real bucket (so running counts over
+# buckets are small), and walks values only inside the one or two buckets
+# holding the middle ranks; a bucket holds at most 100,000 distinct amounts.
 SEMANTIC_VIEWS_SQL = {
     "vw_overview": """
 WITH a AS (SELECT TRY_CAST(valor_vantagem_decimal AS DECIMAL(18,2)) AS v FROM gold.fct_vantagens),
-h AS (SELECT v, COUNT(*) AS c FROM a WHERE v IS NOT NULL GROUP BY v),
-r AS (SELECT v, c, SUM(c) OVER (ORDER BY v ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum,
-             SUM(c) OVER () AS n FROM h),
+h AS (SELECT v, COUNT(*) AS c, FLOOR(v / 1000) AS b FROM a WHERE v IS NOT NULL GROUP BY v),
+bt AS (SELECT b, SUM(c) AS bc FROM h GROUP BY b),
+bs AS (SELECT b, bc, SUM(bc) OVER (ORDER BY b ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) - bc AS before,
+              SUM(bc) OVER () AS n FROM bt),
+r AS (SELECT h.v, h.c, bs.n,
+             bs.before + SUM(h.c) OVER (PARTITION BY h.b ORDER BY h.v ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+               AS cum
+      FROM h JOIN bs ON h.b = bs.b
+      WHERE (bs.before < (bs.n + 1) DIV 2 AND (bs.n + 1) DIV 2 <= bs.before + bs.bc)
+         OR (bs.before < bs.n DIV 2 + 1 AND bs.n DIV 2 + 1 <= bs.before + bs.bc)),
 m AS (SELECT MIN(CASE WHEN cum - c < (n + 1) DIV 2 AND (n + 1) DIV 2 <= cum THEN v END) AS lo,
              MIN(CASE WHEN cum - c < n DIV 2 + 1 AND n DIV 2 + 1 <= cum THEN v END) AS hi FROM r)
 SELECT

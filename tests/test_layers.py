@@ -43,3 +43,14 @@ def test_silver_parse_successes_recorded(spark, sf_tiny):
     rows, columns, metrics = layers.WRITTEN[path]
     assert rows == silver.count() and columns == 22
     assert metrics["valor_vantagem_parse_success"] == silver.where("valor_vantagem_decimal IS NOT NULL").count()
+
+
+def test_published_overview_matches_job(spark, sf_small, scratch_dir):
+    from folhaflow.plans import semantic
+
+    layers.semantic_publish(spark, sf_small, output_dir=scratch_dir)
+    published = spark.table("semantic.vw_overview").first().asDict()
+    job = semantic.vw_overview(spark, sf_small).first().asDict()
+    assert published["valor_vantagem_mediano"] == job["valor_vantagem_mediano"]
+    assert published["valor_vantagem_total"] == job["valor_vantagem_total"]
+    assert published["quantidade_registros"] == job["quantidade_registros"]
