@@ -1,0 +1,30 @@
+"""Shared helpers: stored intermediate tables and size-checked broadcasts."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from folhaflow.runtime import scratch_path
+
+#: Largest number of narrow rows (keys and a few numbers) sent to every executor.
+BROADCAST_ROWS = 1_000_000
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and return the stored table.
+
+    Cuts the lineage, so a lost executor costs one reread, and lets several
+    steps use one computation. The files stay until the folder is emptied.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Mark a narrow, stored table for broadcast when its row count allows it.
+
+    A larger table is returned as it is and joined by a shuffle.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df
