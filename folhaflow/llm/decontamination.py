@@ -14,7 +14,7 @@ _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: A text's key: two 64-bit hashes. Equal texts share their postings.
 _KEY = ["k1", "k2"]
 #: Terms of a window that must lie at the right distances before the rest is looked at.
-_RAREST = 3
+_RAREST = 2
 
 
 def _pieces(text: Column) -> Column:
