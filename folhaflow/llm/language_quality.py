@@ -54,7 +54,7 @@ def count_grams(texts: DataFrame, text_col: str = "text") -> DataFrame:
     """Occurrences of every n-gram: ``gram, n``. Each task adds up its own texts first."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << (BITS * ORDER), dtype=np.int64)
+        total = np.zeros(1 << (BITS * ORDER), dtype=np.uint32)
         for batch in batches:
             waiting, size = [], 0
             for text in batch.column(0).to_pylist():
@@ -66,7 +66,7 @@ def count_grams(texts: DataFrame, text_col: str = "text") -> DataFrame:
             if waiting:
                 np.add.at(total, np.concatenate(waiting), 1)
         seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["gram", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen].astype(np.int64))], names=["gram", "n"])
 
     return texts.select(text_col).mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
 
@@ -105,7 +105,7 @@ class LanguageModel:
             # The lower order is repeated for each first character of the context.
             lower = (rest.reshape(-1, max(1, len(lower) // _CLASSES), 1) * lower.reshape(1, -1, _CLASSES)).reshape(-1)
             lower[grams] += share
-        return np.log(lower)
+        return np.log(lower, out=lower)
 
     def perplexity(self, text: str) -> float | None:
         """Per character; None for an empty text."""
@@ -146,17 +146,18 @@ def _arrays(pairs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 def _with_perplexity(docs: DataFrame, model: Broadcast, text_col: str, columns: list[str]) -> DataFrame:
     """The given columns of ``docs`` and each text's ``perplexity``."""
+    sent = columns if text_col in columns else [*columns, text_col]
+    place = sent.index(text_col)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [model.value.perplexity(text or "") for text in batch.column(len(columns)).to_pylist()]
+            found = [model.value.perplexity(text.as_py() or "") for text in batch.column(place)]
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], pa.array(found, pa.float64())], names=[*columns, "perplexity"]
+                [*batch.columns[: len(columns)], pa.array(found, pa.float64())], names=[*columns, "perplexity"]
             )
 
-    kept = docs.select(*columns)
-    schema = T.StructType([*kept.schema.fields, T.StructField("perplexity", T.DoubleType())])
-    return docs.select(*columns, F.col(text_col).cast("string").alias("_text")).mapInArrow(score, schema)
+    schema = T.StructType([*docs.select(*columns).schema.fields, T.StructField("perplexity", T.DoubleType())])
+    return docs.select(*sent).mapInArrow(score, schema)
 
 
 def judge_documents(
@@ -201,13 +202,8 @@ def judge_documents(
     )
     by_lang = limits.where("all = 0").select(F.col("lang").alias("_lang"), F.col("limit").alias("_limit"))
     overall = limits.where("all = 1").select(F.max("limit").alias("limit")).first()["limit"]
-    length = F.char_length(text_col).alias("_length")
-    scored = _with_perplexity(
-        docs.select(*columns, F.col(lang_col).alias("_lang_of"), length, F.col(text_col).alias("_source")),
-        model,
-        "_source",
-        [*columns, "_lang_of", "_length"],
-    )
+    measured = docs.withColumns({"_lang_of": F.col(lang_col), "_length": F.char_length(text_col)})
+    scored = _with_perplexity(measured, model, text_col, [*columns, "_lang_of", "_length"])
     limit = F.coalesce("_limit", F.lit(overall).cast("double"), F.lit(float("inf")))
     excess = F.col("_length") * (F.log("perplexity") - F.log(limit))
     return (
