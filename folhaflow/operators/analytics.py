@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import math
 from datetime import date
+from decimal import Decimal
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from folhaflow.operators.components import connected_components
 from folhaflow.operators.ranking import nearest_rank, rank_values, running_count
-from folhaflow.runtime import as_date, reliable_checkpoint
+from folhaflow.runtime import as_date, broadcast_if_small, stored
 
 
 def _not_null(df: DataFrame, *cols: str) -> DataFrame:
@@ -226,7 +227,7 @@ def amount_outliers_by_cargo(silver: DataFrame, t: float = 10.0) -> DataFrame:
             (F.col("mad_cents") > 0)
             # coalesce keeps the optimizer from inferring a NOT NULL filter on
             # the parsed cents and pushing the whole parse into the scan.
-            & F.coalesce(F.col("valor_vantagem_cents") > F.col("median_cents") + F.lit(t) * F.col("mad_cents"), F.lit(False))
+            & F.coalesce(F.col("valor_vantagem_cents") > F.col("median_cents") + F.lit(Decimal(str(t))) * F.col("mad_cents"), F.lit(False))
         )
         .select(
             "_row_hash",
@@ -302,74 +303,61 @@ def approx_top_cargos(silver: DataFrame, share: float = 0.01) -> DataFrame:
 def audit_sample(silver: DataFrame, n: int = 20, seed: int = 42) -> DataFrame:
     """Reproducible uniform sample of min(n, c) rows from each (municipality, month) stratum.
 
-    Every row draws a seeded uniform number; a stratum keeps its n smallest.
-    To avoid sorting a large stratum in one task, rows are first cut at a
-    threshold that keeps about n + 10 sqrt(n) + 10 rows per stratum; the
-    rare stratum cut too short falls back to all of its rows, so the count is
-    always exact.
+    Every row draws a number from a hash of the seed, its values and its
+    occurrence among equal rows; a stratum keeps its n smallest. The draw does
+    not depend on how the rows are partitioned. Rows are first cut at a
+    threshold that keeps about n + 10 sqrt(n) + 10 of a stratum, so no task sorts
+    a large one; a stratum cut too short falls back to all of its rows.
     """
     strata = ["nome_municipio", "ano_mes"]
-    drawn = silver.withColumn("_u", F.rand(seed)).withColumn("_tie", F.monotonically_increasing_id())
-    sizes = drawn.groupBy(*strata).agg(F.count(F.lit(1)).alias("_c"))
+    output = [*strata, "_source_file", "_row_hash", "valor_vantagem_cents"]
+    counted = stored(silver.groupBy(*output).agg(F.count(F.lit(1)).alias("_n")), "sample-rows")
+    drawn = counted.withColumn("_tie", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_n"))))
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *output, "_tie"), 11) / F.lit(float(1 << 53))
+    drawn = drawn.withColumn("_u", draw)
     margin = n + 10 * math.sqrt(n) + 10
-    sizes = sizes.withColumn("_cut", F.least(F.lit(1.0), F.lit(margin) / F.col("_c")))
-    joined = _join_strata(drawn, sizes, strata)
+    sizes = counted.groupBy(*strata).agg(F.sum("_n").alias("_c"))
+    sizes = stored(sizes.withColumn("_cut", F.least(F.lit(1.0), F.lit(margin) / F.col("_c"))), "sample-strata")
+    joined = _join_strata(drawn, broadcast_if_small(sizes), strata)
     candidates = joined.where(F.col("_u") <= F.col("_cut"))
     got = candidates.groupBy(*strata).agg(F.count(F.lit(1)).alias("_got"))
-    short = _join_strata(got, sizes, strata).where(F.col("_got") < F.least(F.col("_c"), F.lit(n)))
-    refill = _join_strata(joined.where(F.col("_u") > F.col("_cut")), short.select(*strata), strata)
+    found = _join_strata(sizes, got, strata, "left")
+    short = found.where(F.coalesce("_got", F.lit(0)) < F.least(F.col("_c"), F.lit(n))).select(*strata)
+    refill = _join_strata(joined.where(F.col("_u") > F.col("_cut")), short, strata)
     pool = candidates.unionByName(refill.select(*candidates.columns))
-    order = Window.partitionBy(*strata).orderBy("_u", "_tie")
-    return (
-        pool.withColumn("_r", F.row_number().over(order))
-        .where(F.col("_r") <= n)
-        .select("nome_municipio", "ano_mes", "_source_file", "_row_hash", "valor_vantagem_cents")
-    )
+    order = Window.partitionBy(*strata).orderBy("_u", "_row_hash", "_source_file", "_tie")
+    return pool.withColumn("_r", F.row_number().over(order)).where(F.col("_r") <= n).select(*output)
 
 
-def _join_strata(left: DataFrame, right: DataFrame, strata: list[str]) -> DataFrame:
+def _join_strata(left: DataFrame, right: DataFrame, strata: list[str], how: str = "inner") -> DataFrame:
     r = right.select(*[F.col(c).alias(f"_s_{c}") for c in strata], *[c for c in right.columns if c not in strata])
     cond = None
     for c in strata:
         term = left[c].eqNullSafe(r[f"_s_{c}"])
         cond = term if cond is None else cond & term
-    return left.join(r, cond).drop(*[f"_s_{c}" for c in strata])
+    return left.join(r, cond, how).drop(*[f"_s_{c}" for c in strata])
 
 
-def unit_transfer_components(silver: DataFrame, max_rounds: int = 100) -> DataFrame:
+def unit_transfer_components(silver: DataFrame) -> DataFrame:
     """Connected groups of unit codes linked by shared registrations.
 
-    Label propagation on the unit-registration graph: every unit starts with
-    its own code; each round a registration takes the smallest label of its
-    units and each unit the smallest label of its registrations. Edges are
-    distinct (unit, registration) pairs, and each round's labels are
-    checkpointed so lineage stays short.
+    Every registration links its units to the smallest of them. These links are
+    made distinct first, so the search runs over pairs of units and not over
+    registrations, until nothing changes.
     """
-    edges = (
+    pairs = stored(
         _not_null(silver, "codigo_unidade_gestora", "matricula")
-        .select(F.col("codigo_unidade_gestora").alias("u"), F.col("matricula").alias("m"))
-        .distinct()
+        .select(F.col("codigo_unidade_gestora").alias("a"), "matricula")
+        .distinct(),
+        "unit-registrations",
     )
-    edges = reliable_checkpoint(edges)
-    labels = edges.select("u").distinct().withColumn("label", F.col("u"))
-    labels = reliable_checkpoint(labels)
-    for _ in range(max_rounds):
-        by_reg = edges.join(labels, "u").groupBy("m").agg(F.min("label").alias("ml"))
-        new = (
-            edges.join(by_reg, "m")
-            .groupBy("u")
-            .agg(F.min("ml").alias("nl"))
-            .join(labels, "u")
-            .select("u", F.least("nl", "label").alias("label"), (F.col("nl") < F.col("label")).alias("_changed"))
-        )
-        new = reliable_checkpoint(new)
-        changed = new.where("_changed").limit(1).count()
-        labels = new.select("u", "label")
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).cast("long").alias("component_size"))
-    return labels.join(sizes, "label").select(
-        F.col("u").alias("codigo_unidade_gestora"), F.col("label").alias("component_id"), "component_size"
+    smallest = pairs.groupBy("matricula").agg(F.min("a").alias("b"))
+    links = stored(pairs.join(smallest, "matricula").select("a", "b").distinct(), "unit-links")
+    # A link of each unit to itself keeps units that share nobody.
+    found = stored(connected_components(links.union(links.select("a", F.col("a").alias("b")))), "unit-components")
+    sizes = found.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return found.join(sizes, "component").select(
+        F.col("node").alias("codigo_unidade_gestora"), F.col("component").alias("component_id"), "component_size"
     )
 
 
@@ -423,32 +411,15 @@ def dim_unidade_history(silver: DataFrame) -> DataFrame:
     return history_from_counts(unit_pair_counts(silver))
 
 
-def merge_unit_history(batch_silver: DataFrame, state_dir: str, buckets: int = 64) -> None:
-    """Merge newly arrived Silver rows into a stored unit history, in place.
+def merge_unit_history(batch_silver: DataFrame, state_dir: str, batch_id: str) -> None:
+    """Add newly arrived Silver rows to a stored unit history.
 
-    Row counts per (code, month, pair, delivery) are kept under
-    ``state_dir/counts`` and the versions under ``state_dir/history``, both
-    partitioned by a hash bucket of the code. A batch rewrites only the
-    buckets of the codes it touches: their counts gain the batch's rows
-    (a delivery seen again replaces its earlier counts, so reruns change
-    nothing) and their versions are recomputed from all their months.
+    The row counts of each batch are kept in their own folder under
+    ``state_dir/counts``, so running a batch again replaces its own counts and
+    no others. The versions under ``state_dir/history`` follow from the counts of
+    all batches, which hold one row per code, month and pair and no payroll rows.
     """
     spark = batch_silver.sparkSession
-    delivery = ["_source_file", "received_at"]
-    bucket = F.pmod(F.xxhash64("codigo_unidade_gestora"), F.lit(buckets)).cast("int")
-    new = unit_pair_counts(batch_silver, delivery).withColumn("_bucket", bucket)
-    touched = [r[0] for r in new.select("_bucket").distinct().collect()]
-    if not touched:
-        return
-    counts_path, history_path = f"{state_dir}/counts", f"{state_dir}/history"
-    try:
-        old = spark.read.parquet(counts_path).where(F.col("_bucket").isin(touched))
-        old = old.join(new.select(*delivery).distinct(), delivery, "left_anti")
-        counts = old.unionByName(new)
-    except AnalysisException:
-        counts = new
-    counts = reliable_checkpoint(counts)
-    dynamic = {"partitionOverwriteMode": "dynamic"}
-    counts.write.mode("overwrite").options(**dynamic).partitionBy("_bucket").parquet(counts_path)
-    history = history_from_counts(counts.drop("_bucket", *delivery)).withColumn("_bucket", bucket)
-    history.write.mode("overwrite").options(**dynamic).partitionBy("_bucket").parquet(history_path)
+    unit_pair_counts(batch_silver).write.mode("overwrite").parquet(f"{state_dir}/counts/batch={batch_id}")
+    counts = spark.read.option("basePath", f"{state_dir}/counts").parquet(f"{state_dir}/counts")
+    history_from_counts(counts).write.mode("overwrite").parquet(f"{state_dir}/history")

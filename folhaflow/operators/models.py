@@ -11,6 +11,7 @@ from pyspark.sql.functions import pandas_udf
 
 from folhaflow.operators.ranking import median_ranks, rank_values
 from folhaflow.operators.views import pair_single_rows
+from folhaflow.runtime import broadcast_if_small, stored
 
 
 def unit_features(silver: DataFrame) -> DataFrame:
@@ -46,38 +47,33 @@ def unit_features(silver: DataFrame) -> DataFrame:
     )
 
 
+def _distances(centroids: list[tuple[float, float]]) -> list[Column]:
+    return [(F.col("x1") - F.lit(c1)) ** 2 + (F.col("x2") - F.lit(c2)) ** 2 for c1, c2 in centroids]
+
+
 def _nearest(centroids: list[tuple[float, float]]) -> Column:
     """Index of the nearest centroid by squared distance, ties to the lower index.
 
     The k centroids are literals in the expression, so assignment is a
     narrow projection with nothing joined or broadcast.
     """
-    best = F.lit(0)
-    best_d = None
-    for i, (c1, c2) in enumerate(centroids):
-        d = (F.col("x1") - F.lit(c1)) ** 2 + (F.col("x2") - F.lit(c2)) ** 2
-        if best_d is None:
-            best_d = d
-            continue
-        best = F.when(d < best_d, F.lit(i)).otherwise(best)
-        best_d = F.least(d, best_d)
-    return best
-
-
-def kmeans_fixed_point(
-    features: DataFrame, k: int = 4, seed: int = 7, max_rounds: int = 100
-) -> DataFrame:
-    """Lloyd's k-means run to a fixed point, clusters numbered by centroid x1.
-
-    Seeds come from k-means|| (Spark ML); Lloyd rounds then repeat until no
-    unit changes cluster, so every unit sits at its nearest centroid and each
-    centroid is its members' mean. Only the k centroids reach the driver.
+    distances = F.array(*_distances(centroids))
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+
+
+def kmeans_fixed_point(features: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
+    """Lloyd's k-means run until no unit changes cluster, clusters numbered by centroid x1.
+
+    Seeds come from k-means|| (Spark ML). At the end every unit sits at its
+    nearest centroid, and each centroid is its members' mean. The features are
+    stored once, and only the k centroids reach the driver. There are at most as
+    many clusters as different points.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
-    units = features.count()
-    k = min(k, units)
+    features = stored(features, "unit-features")
+    k = min(k, features.select("x1", "x2").distinct().limit(k).count())
     if k == 0:
         return features.select(
             "codigo_unidade_gestora", "x1", "x2",
@@ -88,53 +84,41 @@ def kmeans_fixed_point(
     vec = VectorAssembler(inputCols=["x1", "x2"], outputCol="_v").transform(features)
     model = KMeans(k=k, seed=seed, featuresCol="_v", maxIter=50).fit(vec)
     centroids = [(float(c[0]), float(c[1])) for c in model.clusterCenters()]
-
-    assigned = None
-    for _ in range(max_rounds):
-        assigned = features.withColumn("cluster", _nearest(centroids))
-        means = {
-            r["cluster"]: (r["m1"], r["m2"])
-            for r in assigned.groupBy("cluster").agg(F.avg("x1").alias("m1"), F.avg("x2").alias("m2")).collect()
-        }
-        if len(means) < len(centroids):
-            # Reseed an empty cluster at the unit farthest from its centroid.
-            far = (
-                assigned.withColumn(
-                    "_d",
-                    (F.col("x1") - F.element_at(F.array(*[F.lit(c[0]) for c in centroids]), F.col("cluster") + 1)) ** 2
-                    + (F.col("x2") - F.element_at(F.array(*[F.lit(c[1]) for c in centroids]), F.col("cluster") + 1)) ** 2,
-                )
-                .orderBy(F.col("_d").desc(), "codigo_unidade_gestora")
-                .first()
-            )
-            for i in range(len(centroids)):
-                if i not in means:
-                    means[i] = (far["x1"], far["x2"])
-                    break
-            new = [means.get(i, centroids[i]) for i in range(len(centroids))]
-            centroids = new
-            continue
-        new = [means[i] for i in range(len(centroids))]
-        if new == centroids:
+    return settle_clusters(features, centroids, k)
+
+
+def settle_clusters(features: DataFrame, centroids: list[tuple[float, float]], k: int) -> DataFrame:
+    """Move units and centroids in turn, from any start, until no unit changes cluster."""
+    assigned = stored(features.withColumn("cluster", _nearest(centroids)), "unit-clusters")
+    while True:
+        members = assigned.groupBy("cluster").agg(F.avg("x1").alias("m1"), F.avg("x2").alias("m2")).collect()
+        centroids = [(r["m1"], r["m2"]) for r in sorted(members, key=lambda r: r["cluster"])]
+        full = len(centroids) == k
+        if not full:
+            # A cluster ran empty: the unit farthest from all centroids starts a new one.
+            apart = F.array_min(F.array(*_distances(centroids)))
+            far = assigned.orderBy(apart.desc(), "codigo_unidade_gestora").first()
+            centroids.append((far["x1"], far["x2"]))
+        moved = stored(assigned.withColumn("before", F.col("cluster")).withColumn("cluster", _nearest(centroids)), "unit-clusters")
+        changed = moved.where("cluster != before").limit(1).count()
+        assigned = moved.drop("before")
+        if full and not changed:
             break
-        centroids = new
 
-    order = sorted(range(len(centroids)), key=lambda i: (centroids[i][0], centroids[i][1], i))
-    relabel = {old: new for new, old in enumerate(order)}
-    mapping = F.create_map(*[x for old, new in relabel.items() for x in (F.lit(old), F.lit(new))])
-    c1 = F.create_map(*[x for old in relabel for x in (F.lit(old), F.lit(centroids[old][0]))])
-    c2 = F.create_map(*[x for old in relabel for x in (F.lit(old), F.lit(centroids[old][1]))])
+    order = sorted(range(k), key=lambda i: (centroids[i], i))
+    numbered = F.array(*[F.struct(F.lit(order.index(i)).alias("n"), *map(F.lit, centroids[i])) for i in range(k)])
+    own = F.get(numbered, F.col("cluster"))
     return assigned.select(
         "codigo_unidade_gestora",
         "x1",
         "x2",
-        mapping[F.col("cluster")].cast("int").alias("cluster"),
-        c1[F.col("cluster")].alias("centroid_x1"),
-        c2[F.col("cluster")].alias("centroid_x2"),
+        own["n"].cast("int").alias("cluster"),
+        own["col2"].alias("centroid_x1"),
+        own["col3"].alias("centroid_x2"),
     )
 
 
-def _label_key_udf():
+def _label_key_udf(keep_levels: bool = False):
     # Built inside a function so the worker receives the code by value and
     # needs only the standard library.
     def keys(labels: pd.Series) -> pd.Series:
@@ -172,7 +156,12 @@ def _label_key_udf():
             words = re.split(r"[^A-Z0-9]+", folded)
             kept = []
             for w in words:
-                if not w or level.match(w):
+                if not w:
+                    continue
+                if level.match(w):
+                    # Longer numbers are position codes that were typed into the label.
+                    if keep_levels and not re.match(r"[0-9]{3}", w):
+                        kept.append(f"={w}")
                     continue
                 w = expansions.get(w, w)
                 # Feminine endings and doubled letters vary in spelling.
@@ -211,55 +200,86 @@ def cargo_label_clusters(silver: DataFrame) -> DataFrame:
     )
 
 
-def infer_position_codes(silver: DataFrame) -> DataFrame:
-    """Propose a position code for each uncoded label from coded labels with the same key.
+def infer_position_codes(silver: DataFrame, least_similarity: float = 0.6) -> DataFrame:
+    """Propose a position code for each uncoded label, learned from the words of coded labels.
 
-    The proposal is the code most often seen with that key (ties to the
-    smallest code); confidence is its share of the key's coded rows.
+    A label is the set of its folded words and level marks (I, II, 40H), each
+    weighted by its rarity among all labels. The proposal is the code of the most
+    similar coded label by cosine, ties going to the code with more rows, then the
+    smallest. One row per uncoded label: a label like no coded one has a NULL
+    proposal. ``confidence`` is the similarity and ``support`` the coded label's rows.
     """
-    labels = (
+    labels = stored(
         silver.where(F.col("descricao_cargo_limpa").isNotNull())
-        .groupBy("descricao_cargo_limpa", "codigo_cargo")
-        .agg(F.count(F.lit(1)).alias("n"))
+        .groupBy(F.col("descricao_cargo_limpa").alias("label"), "codigo_cargo")
+        .agg(F.count(F.lit(1)).alias("rows")),
+        "position-labels",
     )
-    distinct_labels = labels.select("descricao_cargo_limpa").distinct()
-    keys = position_label_keys(distinct_labels, "descricao_cargo_limpa")
-    keyed = labels.join(keys, "descricao_cargo_limpa").where(F.col("label_key").isNotNull())
-    coded = keyed.where(F.col("codigo_cargo").isNotNull()).groupBy("label_key", "codigo_cargo").agg(
-        F.sum("n").alias("support")
+    keys = labels.select("label").distinct().withColumn("key", _label_key_udf(keep_levels=True)(F.col("label")))
+    words = stored(
+        keys.where("key IS NOT NULL").select("label", F.explode(F.array_distinct(F.split("key", " "))).alias("word")),
+        "position-words",
     )
-    best = coded.groupBy("label_key").agg(F.sum("support").alias("_coded_rows")).join(
-        coded.groupBy("label_key").agg(F.max("support").alias("support")), "label_key"
-    ).join(coded, ["label_key", "support"]).groupBy("label_key", "support", "_coded_rows").agg(
-        F.min("codigo_cargo").alias("proposed_codigo_cargo")
+    total = keys.count()
+    weights = words.groupBy("word").agg(F.log(F.lit(total + 1.0) / F.count(F.lit(1))).alias("weight"))
+    weighted = words.join(weights, "word")
+    lengths = weighted.groupBy("label").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
+    weighted = weighted.join(lengths, "label").select("label", "word", (F.col("weight") / F.col("length")).alias("weight"))
+
+    uncoded = labels.where("codigo_cargo IS NULL").select("label", "rows")
+    coded = labels.where("codigo_cargo IS NOT NULL")
+    wanted = weighted.join(uncoded, "label", "left_semi")
+    known = weighted.join(coded.select("label").distinct(), "label", "left_semi").select(
+        F.col("label").alias("like"), "word", F.col("weight").alias("other")
     )
-    uncoded = keyed.where(F.col("codigo_cargo").isNull()).select("descricao_cargo_limpa", "label_key", F.col("n").alias("rows"))
-    return uncoded.join(best, "label_key").select(
-        "descricao_cargo_limpa",
-        F.col("rows").cast("long"),
-        "proposed_codigo_cargo",
-        F.col("support").cast("long"),
-        (F.col("support") / F.col("_coded_rows")).alias("confidence"),
+    similar = wanted.join(known, "word").groupBy("label", "like").agg(F.sum(F.col("weight") * F.col("other")).alias("similarity"))
+    options = similar.where(F.col("similarity") >= least_similarity).join(
+        coded.select(F.col("label").alias("like"), "codigo_cargo", F.col("rows").alias("support")), "like"
     )
+    rank = F.struct(-F.round("similarity", 9), -F.col("support"), "codigo_cargo")
+    best = options.groupBy("label").agg(F.min_by(F.struct("codigo_cargo", "support", "similarity"), rank).alias("best"))
+    return uncoded.join(best, "label", "left").select(
+        F.col("label").alias("descricao_cargo_limpa"),
+        "rows",
+        F.col("best.codigo_cargo").alias("proposed_codigo_cargo"),
+        F.col("best.support").alias("support"),
+        F.round("best.similarity", 6).alias("confidence"),
+    )
+
+
+def _with_group(rows: DataFrame, stats: DataFrame, key: str) -> DataFrame:
+    """Left join per-group statistics; rows without a key take no part in a shuffle."""
+    stats = stored(stats, f"{key}-statistics")
+    small = broadcast_if_small(stats)
+    if small is not stats:
+        return rows.join(small, key, "left")
+    none = [F.lit(None).cast(f.dataType).alias(f.name) for f in stats.schema.fields if f.name != key]
+    found = rows.where(F.col(key).isNotNull()).join(stats, key, "left")
+    return found.unionByName(rows.where(F.col(key).isNull()).select("*", *none))
 
 
 def amount_anomaly_scores(silver: DataFrame) -> DataFrame:
-    """Robust z-scores of each row's cents against its position code and its unit.
+    """Robust z-scores of each row's cents against its position code, its unit and its own history.
+
+    The history is all amounts of the same registration.
 
     Rows without an amount get no score.
 
     Each reference group's median and median absolute deviation are exact;
-    the score is the larger |cents - median| / (1.4826 MAD) of the two (NULL
-    where a group has no spread).
+    a score is |cents - median| / (1.4826 MAD), NULL where a group has no
+    spread, and ``anomaly_score`` is the largest of the three.
     """
-    rows = silver.select("_row_hash", "ano_mes", "codigo_cargo", "codigo_unidade_gestora", "valor_vantagem_cents")
+    rows = stored(
+        silver.select("_row_hash", "ano_mes", "codigo_cargo", "codigo_unidade_gestora", "matricula", "valor_vantagem_cents"),
+        "scored-rows",
+    )
 
     def robust(df: DataFrame, key: str, prefix: str) -> DataFrame:
         base = df.where(F.col(key).isNotNull())
         med = rank_values(base, [key], "valor_vantagem_cents", median_ranks("_n"), count_col="_n").select(
             key, ((F.col("_lo") + F.col("_hi")) / 2).alias(f"{prefix}_median")
         )
-        dev = base.join(med, key).withColumn("_dev", F.abs(F.col("valor_vantagem_cents") - F.col(f"{prefix}_median")))
+        dev = _with_group(base, med, key).withColumn("_dev", F.abs(F.col("valor_vantagem_cents") - F.col(f"{prefix}_median")))
         mad = rank_values(dev, [key], "_dev", median_ranks("_n"), count_col="_n").select(
             key, ((F.col("_lo") + F.col("_hi")) / 2).alias(f"{prefix}_mad")
         )
@@ -267,7 +287,10 @@ def amount_anomaly_scores(silver: DataFrame) -> DataFrame:
 
     by_cargo = robust(rows, "codigo_cargo", "cargo")
     by_unit = robust(rows, "codigo_unidade_gestora", "unit")
-    scored = rows.join(by_cargo, "codigo_cargo", "left").join(by_unit, "codigo_unidade_gestora", "left")
+    by_history = robust(rows, "matricula", "history")
+    scored = _with_group(rows, by_cargo, "codigo_cargo")
+    scored = _with_group(scored, by_unit, "codigo_unidade_gestora")
+    scored = _with_group(scored, by_history, "matricula")
 
     def z(prefix: str) -> Column:
         return F.when(
@@ -285,16 +308,18 @@ def amount_anomaly_scores(silver: DataFrame) -> DataFrame:
         z("cargo").alias("cargo_score"),
         F.col("unit_median").cast("double").alias("unit_median_cents"),
         z("unit").alias("unit_score"),
-        F.greatest(z("cargo"), z("unit")).alias("anomaly_score"),
+        F.col("history_median").cast("double").alias("history_median_cents"),
+        z("history").alias("history_score"),
+        F.greatest(z("cargo"), z("unit"), z("history")).alias("anomaly_score"),
     )
 
 
-def period_total_forecast(silver: DataFrame, history_months: int = 12) -> DataFrame:
+def period_total_forecast(silver: DataFrame) -> DataFrame:
     """Next month's total cents and registrations per municipality by a linear trend.
 
-    Per municipality the last ``history_months`` valid months are fitted by
-    least squares (sums only, no per-group collection); with one month the
-    forecast repeats it.
+    The next month is the one after the latest month of any municipality. All
+    months of a municipality are fitted by least squares (sums only, no per-group
+    collection); with one month the forecast repeats it. No forecast is below zero.
     """
     monthly = (
         silver.where(F.col("nome_municipio").isNotNull() & F.col("competencia_date").isNotNull())
@@ -305,9 +330,9 @@ def period_total_forecast(silver: DataFrame, history_months: int = 12) -> DataFr
         )
         .withColumn("t", (F.year("competencia_date") * 12 + F.month("competencia_date")).cast("double"))
     )
-    last = monthly.groupBy("nome_municipio").agg(F.max("t").alias("_tmax"))
-    recent = monthly.join(last, "nome_municipio").where(F.col("t") > F.col("_tmax") - history_months)
-    fit = recent.groupBy("nome_municipio", "_tmax").agg(
+    monthly = stored(monthly, "monthly-totals")
+    latest = monthly.agg(F.max("t").alias("t")).first()["t"]
+    fit = monthly.groupBy("nome_municipio").agg(
         F.count(F.lit(1)).alias("n"),
         F.avg("t").alias("mt"),
         F.avg("y").alias("my"),
@@ -316,11 +341,11 @@ def period_total_forecast(silver: DataFrame, history_months: int = 12) -> DataFr
         F.covar_pop("t", "r").alias("ctr"),
         F.var_pop("t").alias("vt"),
     )
-    nxt = F.col("_tmax") + 1
+    nxt = F.lit(latest).cast("double") + 1
 
     def predict(mean: str, cov: str) -> Column:
         slope = F.when(F.col("vt") > 0, F.col(cov) / F.col("vt")).otherwise(F.lit(0.0))
-        return F.col(mean) + slope * (nxt - F.col("mt"))
+        return F.greatest(F.lit(0.0), F.col(mean) + slope * (nxt - F.col("mt")))
 
     month_index = nxt.cast("long") - 1
     year = (month_index / 12).cast("long")

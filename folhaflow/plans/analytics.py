@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folhaflow.operators import analytics, models
-from folhaflow.plans.common import silver_of, with_silver
+from folhaflow.plans.common import receipt_slices, silver_of, with_silver
 from folhaflow.runtime import scratch_path
 
 # As-of date of the published tenure report.
@@ -82,20 +82,16 @@ def unit_transfer_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_unidade_history(
     spark: SparkSession, data_dir: str, batches: int = 4, state_dir: str | None = None
 ) -> DataFrame:
-    """Unit history kept by merging the received rows in receipt order, ``batches`` slices.
+    """Unit history kept by adding the received rows in receipt order, ``batches`` slices.
 
-    Each slice updates the stored history in place (only the codes it
-    touches); the final table equals the history of all rows.
+    Each slice adds its own counts to the stored history; the final table
+    equals the history of all rows.
     """
     silver = silver_of(spark, data_dir, keep=("received_at",))
     root = state_dir or scratch_path(spark, "unit_history")
-    times = sorted(r[0] for r in silver.select("received_at").distinct().collect())
-    step = max(1, -(-len(times) // max(1, batches)))
-    for i in range(0, len(times), step):
-        lo, hi = times[i], times[min(i + step, len(times)) - 1]
-        batch = silver.where((F.col("received_at") >= F.lit(lo)) & (F.col("received_at") <= F.lit(hi)))
-        analytics.merge_unit_history(batch, root, buckets=16)
-    return spark.read.parquet(f"{root}/history").drop("_bucket")
+    for i, batch in enumerate(receipt_slices(silver, batches)):
+        analytics.merge_unit_history(batch, root, str(i))
+    return spark.read.parquet(f"{root}/history")
 
 
 def unit_profile_clusters(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from folhaflow.operators.layers import silver_from_rows
 from folhaflow.operators.star import Star
-from folhaflow.runtime import latest_receipt, read_table, spread, table_path
+from folhaflow.runtime import latest_receipt, read_table, resplit, table_path
 
 PAYROLL_ROWS = "payroll_rows"
 
@@ -43,7 +43,7 @@ class RunContext:
 
 
 def payroll_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, PAYROLL_ROWS), table_path(data_dir, PAYROLL_ROWS))
+    return resplit(read_table(spark, data_dir, PAYROLL_ROWS), table_path(data_dir, PAYROLL_ROWS))
 
 
 def silver_of(
@@ -64,3 +64,18 @@ def silver_of(
 
 def star_of(spark: SparkSession, data_dir: str) -> Star:
     return Star(silver_of(spark, data_dir))
+
+
+def receipt_slices(rows: DataFrame, slices: int) -> list[DataFrame]:
+    """The rows in order of receipt, cut into at most ``slices`` parts of about equal size.
+
+    Only the cut times reach the driver. Rows received at one instant stay together.
+    """
+    micros = F.unix_micros("received_at")
+    shares = [i / slices for i in range(1, slices)]
+    cuts = rows.agg(F.percentile_approx(micros, shares or [1.0]).alias("c")).first()["c"] or []
+    bounds = [None, *sorted(set(cuts if shares else [])), None]
+    return [
+        rows.where((micros > lo if lo is not None else F.lit(True)) & (micros <= hi if hi is not None else F.lit(True)))
+        for lo, hi in zip(bounds[:-1], bounds[1:], strict=True)
+    ]

@@ -17,10 +17,11 @@ from pyspark.sql import types as T
 
 from folhaflow.operators import quality, star
 from folhaflow.operators.layers import bronze_frame, check_source_columns, silver_frame
-from folhaflow.plans.common import RunContext, payroll_rows, with_silver
+from folhaflow.operators.views import conformed_fact
+from folhaflow.plans.common import RunContext, payroll_rows, receipt_slices, with_silver
 from folhaflow.plans.files import ingest_raw
 from folhaflow.plans.semantic import with_star
-from folhaflow.runtime import as_timestamp, reliable_checkpoint, scratch_path
+from folhaflow.runtime import as_timestamp, broadcast_if_small, scratch_path, stored
 from folhaflow.schema import QUALITY_REPORT_SCHEMA, SOURCE_COLUMNS, SOURCE_SCHEMA
 from folhaflow.sources import extracts
 
@@ -36,6 +37,22 @@ GOLD_TABLES = [
 ]
 
 
+STAR_JOIN_COLUMNS = [
+    "ano_mes",
+    "competencia_date",
+    "nome_municipio",
+    "codigo_unidade_gestora",
+    "descricao_unidade_gestora",
+    "tipo_cargo",
+    "codigo_cargo",
+    "descricao_cargo_limpa",
+    "matricula_key",
+    "data_admissao_date",
+    "valor_vantagem_decimal",
+    "valor_vantagem_cents",
+]
+
+
 # Row and column counts of every table written in this process, by path.
 WRITTEN: dict[str, tuple[int, int, dict[str, int]]] = {}
 
@@ -55,14 +72,30 @@ def _write(df: DataFrame, path: str, **metrics) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def layer_audit(spark: SparkSession, entries: list[tuple[str, str, str]], run_time: datetime) -> DataFrame:
-    """Audit rows of written tables: layer, table_name, path, row_count,
-    column_count, metrics (such as Silver's parse successes) and run_time."""
-    rows = [(layer, name, path, *WRITTEN[path]) for layer, name, path in entries]
-    return spark.createDataFrame(
+def record_layer(spark: SparkSession, root: str, layer: str, tables: dict[str, str], run_time: datetime) -> DataFrame:
+    """Store the audit rows of one layer under ``root`` and return the whole stored audit.
+
+    ``tables`` maps table names to the paths just written. A layer's rows replace
+    its earlier ones and leave those of other layers. Parse successes are
+    Silver's; other tables have NULL there.
+    """
+    rows = []
+    for name, path in tables.items():
+        count, columns, parsed = WRITTEN[path]
+        successes = [parsed.get(f"{c}_parse_success") for c in ("valor_vantagem", "data_admissao")]
+        rows.append((name, path, count, columns, *successes))
+    audit = spark.createDataFrame(
         rows,
-        "layer string, table_name string, path string, row_count bigint, column_count int, metrics map<string,bigint>",
+        "table_name string, path string, row_count bigint, column_count int, "
+        "valor_parse_success bigint, data_admissao_parse_success bigint",
     ).withColumn("run_time", as_timestamp(run_time))
+    audit.coalesce(1).write.mode("overwrite").parquet(os.path.join(root, "_audit", f"layer={layer}"))
+    return read_audit(spark, root)
+
+
+def read_audit(spark: SparkSession, root: str) -> DataFrame:
+    """What the loads under ``root`` wrote: one row per table."""
+    return spark.read.parquet(os.path.join(root, "_audit"))
 
 
 # ---------------------------------------------------------------- Bronze / Silver
@@ -110,7 +143,28 @@ def bronze_load(
     rows = payroll_rows(spark, data_dir)
     ctx = RunContext.for_rows(rows, run_time)
     root = output_dir or scratch_path(spark, "bronze")
-    return write_bronze(rows, ctx.run_time, os.path.join(root, "bronze"))
+    path = os.path.join(root, "bronze")
+    bronze = write_bronze(rows, ctx.run_time, path)
+    record_layer(spark, root, "bronze", {"bronze_servidores": path}, ctx.run_time)
+    return bronze
+
+
+def _load_silver(bronze: DataFrame, root: str, ctx: RunContext) -> DataFrame:
+    path = os.path.join(root, "silver")
+    silver, _report = write_silver(
+        bronze, path, os.path.join(root, "quality_report"), ctx.as_of, ctx.run_time, os.path.join(root, "bronze")
+    )
+    record_layer(bronze.sparkSession, root, "silver", {"silver_servidores": path}, ctx.run_time)
+    return silver
+
+
+def _load_gold(silver: DataFrame, root: str, run_time: datetime) -> dict[str, DataFrame]:
+    gold_root = os.path.join(root, "gold")
+    gold = write_gold(silver, gold_root)
+    record_layer(
+        silver.sparkSession, root, "gold", {name: os.path.join(gold_root, name) for name in GOLD_TABLES}, run_time
+    )
+    return gold
 
 
 def silver_load(
@@ -121,29 +175,43 @@ def silver_load(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Silver of the received rows, with the quality report written beside it."""
-    rows = payroll_rows(spark, data_dir)
-    ctx = RunContext.for_rows(rows, run_time, as_of)
+    ctx = RunContext.for_rows(payroll_rows(spark, data_dir), run_time, as_of)
     root = output_dir or scratch_path(spark, "silver")
-    bronze = write_bronze(rows, ctx.run_time, os.path.join(root, "bronze"))
-    silver, _report = write_silver(
-        bronze,
-        os.path.join(root, "silver"),
-        os.path.join(root, "quality_report"),
-        ctx.as_of,
-        ctx.run_time,
-        os.path.join(root, "bronze"),
-    )
-    return silver
+    return _load_silver(bronze_load(spark, data_dir, ctx.run_time, root), root, ctx)
 
 
 def gold_star_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Gold star from Silver; returns the fact read back (dimensions and marts written too)."""
+    """Gold star from Silver; returns the fact read back (dimensions and marts written too).
+
+    Silver is written first, so the eight tables read typed columns and no text
+    is parsed twice.
+    """
     rows = payroll_rows(spark, data_dir)
     ctx = RunContext.for_rows(rows)
     root = output_dir or scratch_path(spark, "gold")
-    silver = silver_frame(bronze_frame(rows, ctx.run_time))
-    gold = write_gold(silver, os.path.join(root, "gold"))
-    return gold["fct_vantagens"]
+    silver = _write(silver_frame(bronze_frame(rows, ctx.run_time)), os.path.join(root, "silver"))
+    return _load_gold(silver, root, ctx.run_time)["fct_vantagens"]
+
+
+def layer_metadata(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load Bronze, Silver and Gold one after the other and return the stored audit."""
+    ctx = RunContext.for_rows(payroll_rows(spark, data_dir))
+    root = output_dir or scratch_path(spark, "layers")
+    bronze = bronze_load(spark, data_dir, ctx.run_time, root)
+    _load_gold(_load_silver(bronze, root, ctx), root, ctx.run_time)
+    return read_audit(spark, root).select(
+        "layer", "table_name", "row_count", "column_count", "valor_parse_success", "data_admissao_parse_success"
+    )
+
+
+def star_join(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every fact row with the attributes that its surrogate keys lead to, from written Gold tables."""
+    root = output_dir or scratch_path(spark, "star")
+    fact = gold_star_load(spark, data_dir, root)
+    # The municipality comes last, so its own name stands and not the one of the unit.
+    names = ("dim_unidade_gestora", "dim_cargo", "dim_municipio")
+    joined = conformed_fact(fact, {name: spark.read.parquet(os.path.join(root, "gold", name)) for name in names})
+    return joined.select(*STAR_JOIN_COLUMNS)
 
 
 # ---------------------------------------------------------------- semantic catalog
@@ -268,14 +336,13 @@ def semantic_publish(
 def received_files(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Received CSV files under ``landing_dir`` as (file_id, file_name, received_at, content).
 
-    The id is a hash of the full path, stable across reruns; the name is the
-    base name with percent-escapes decoded.
+    The id is a hash of the full path, stable across reruns.
     """
     raw = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv").load(landing_dir)
     name = F.element_at(F.split(F.col("path"), "/"), -1)
     return raw.select(
         F.xxhash64("path").alias("file_id"),
-        F.url_decode(F.regexp_replace(name, r"\+", "%2B")).alias("file_name"),
+        name.alias("file_name"),
         F.col("modificationTime").alias("received_at"),
         "content",
     )
@@ -347,10 +414,10 @@ def full_refresh(
     gold = write_gold(silver, os.path.join(output_dir, "gold"))
     publish_semantic(spark, os.path.join(output_dir, "gold"), report_path)
 
-    entries = [("bronze", "bronze", os.path.join(output_dir, "bronze")), ("silver", "silver", os.path.join(output_dir, "silver"))]
-    entries += [("gold", name, os.path.join(output_dir, "gold", name)) for name in GOLD_TABLES]
-    audit = layer_audit(spark, entries, run_time)
-    audit.write.mode("overwrite").parquet(os.path.join(output_dir, "_audit"))
+    for layer in ("bronze", "silver"):
+        record_layer(spark, output_dir, layer, {layer: os.path.join(output_dir, layer)}, run_time)
+    gold_paths = {name: os.path.join(output_dir, "gold", name) for name in GOLD_TABLES}
+    audit = record_layer(spark, output_dir, "gold", gold_paths, run_time)
     counts = [("raw", "manifest", manifest.count())]
     counts += [(r["layer"], r["table_name"], r["row_count"]) for r in audit.collect()]
     counts += [("semantic", "data_quality_report", spark.table("semantic.data_quality_report").count())]
@@ -362,46 +429,24 @@ def full_refresh(
 MERGE_COLUMNS = ["source_file", "received_at", "_row_hash", "ano_mes", "valor_vantagem_cents"]
 
 
-def merge_deliveries(batch: DataFrame, target_dir: str, run_time: datetime, buckets: int = 64) -> None:
-    """Merge one batch of received rows into the Silver target, latest delivery per file winning.
+def merge_deliveries(batch: DataFrame, target_dir: str, run_time: datetime, batch_id: str) -> None:
+    """Add one batch of received rows to the stored Silver deliveries.
 
-    The target is partitioned by a hash bucket of source_file. Only buckets
-    the batch touches are rewritten (dynamic partition overwrite); their
-    merged content is checkpointed first so the write never reads the files
-    it replaces. Rerunning a batch, or an older one, leaves the same result.
+    Each batch has its own folder in the target. Running a batch again, also
+    after a stop in the middle, replaces that folder and touches no other, so
+    no row of another batch can be lost. A delivery may span several batches.
     """
-    spark = batch.sparkSession
-    new = silver_frame(bronze_frame(batch, run_time, keep=("received_at",)), keep=("received_at",))
-    new = new.withColumnRenamed("_source_file", "source_file").withColumn(
-        "_bucket", F.pmod(F.xxhash64("source_file"), F.lit(buckets)).cast("int")
-    )
-    exists = os.path.exists(os.path.join(target_dir, "_SUCCESS")) or _has_parquet(spark, target_dir)
-    if exists:
-        touched = [r["_bucket"] for r in new.select("_bucket").distinct().collect()]
-        old = spark.read.parquet(target_dir).where(F.col("_bucket").isin(touched))
-        # A delivery already merged and arriving again is taken from the batch only.
-        batch_deliveries = new.select("source_file", "received_at").distinct()
-        old = old.join(batch_deliveries, ["source_file", "received_at"], "left_anti")
-        combined = old.unionByName(new.select(*old.columns))
-    else:
-        combined = new
-    latest = combined.groupBy("source_file").agg(F.max("received_at").alias("_latest"))
-    merged = combined.join(latest, "source_file").where(F.col("received_at") == F.col("_latest")).drop("_latest")
-    merged = reliable_checkpoint(merged)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("_bucket")
-        .parquet(target_dir)
+    silver = silver_frame(bronze_frame(batch, run_time, keep=("received_at",)), keep=("received_at",))
+    silver.withColumnRenamed("_source_file", "source_file").write.mode("overwrite").parquet(
+        os.path.join(target_dir, f"batch={batch_id}")
     )
 
 
-def _has_parquet(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
-    except Exception:
-        return False
+def latest_deliveries(spark: SparkSession, target_dir: str) -> DataFrame:
+    """The rows of each file's latest delivery among all merged batches."""
+    rows = spark.read.option("basePath", target_dir).parquet(target_dir).drop("batch")
+    latest = stored(rows.groupBy("source_file").agg(F.max("received_at").alias("received_at")), "latest-deliveries")
+    return rows.join(broadcast_if_small(latest), ["source_file", "received_at"], "left_semi")
 
 
 def incremental_file_merge(
@@ -409,20 +454,14 @@ def incremental_file_merge(
 ) -> DataFrame:
     """Take the received rows in receipt order, in ``batches`` slices, merging each into Silver.
 
-    Slices are cut on delivery receipt times (one row per delivery reaches
-    the driver). Returns the final target.
+    Returns the latest delivery of every file.
     """
     rows = payroll_rows(spark, data_dir)
     ctx = RunContext.for_rows(rows)
     target = os.path.join(output_dir or scratch_path(spark, "incremental"), "silver")
-    times = sorted(r["received_at"] for r in rows.select("received_at").distinct().collect())
-    step = max(1, -(-len(times) // max(1, batches)))
-    for i in range(0, len(times), step):
-        lo, hi = times[i], times[min(i + step, len(times)) - 1]
-        batch = rows.where((F.col("received_at") >= F.lit(lo)) & (F.col("received_at") <= F.lit(hi)))
-        merge_deliveries(batch, target, ctx.run_time)
-    return spark.read.parquet(target).select(*MERGE_COLUMNS)
-
+    for i, batch in enumerate(receipt_slices(rows, batches)):
+        merge_deliveries(batch, target, ctx.run_time, str(i))
+    return latest_deliveries(spark, target).select(*MERGE_COLUMNS)
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
@@ -453,3 +492,4 @@ SEMANTIC_PUBLISH_SQL = """
 SELECT * FROM (VALUES ('semantic.data_quality_report', 'table'), ('semantic.vw_cargos', 'view'),
   ('semantic.vw_data_quality', 'view'), ('semantic.vw_evolucao_mensal', 'view'), ('semantic.vw_municipios', 'view'),
   ('semantic.vw_overview', 'view'), ('semantic.vw_unidades_gestoras', 'view')) AS t(object_name, kind)"""
+

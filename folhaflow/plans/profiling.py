@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from folhaflow.functions.amounts import add_amount_columns
@@ -14,7 +13,7 @@ from folhaflow.functions.labels import split_coded_label
 from folhaflow.functions.text import normalize_text
 from folhaflow.operators import quality, runs, stewardship
 from folhaflow.plans.common import PAYROLL_ROWS, RunContext, payroll_rows, silver_of, with_silver
-from folhaflow.runtime import read_table, scratch_path, table_path
+from folhaflow.runtime import read_table, scratch_path, stored, table_path
 from folhaflow.schema import QUALITY_REPORT_SCHEMA, SOURCE_COLUMNS
 from folhaflow.sources import reports as report_docs
 
@@ -113,16 +112,11 @@ def quality_report(
     """
     rows = payroll_rows(spark, data_dir)
     ctx = RunContext.for_rows(rows, run_time, as_of)
-    # The report reads Silver three times (row statistics, duplicate groups,
-    # candidate keys); keep it for the length of the write, which recomputes
-    # lost blocks from lineage if an executor goes away.
-    silver = silver_of(spark, data_dir, run_time=ctx.run_time).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        report = quality.quality_report(silver, ctx.as_of, table_path(data_dir, PAYROLL_ROWS), ctx.run_time)
-        target = output_dir or scratch_path(spark, "quality_report")
-        write_report_json(report, target)
-    finally:
-        silver.unpersist()
+    # The report reads Silver three times: row statistics, duplicates and candidate keys.
+    silver = stored(silver_of(spark, data_dir, run_time=ctx.run_time), "profiled-silver")
+    report = quality.quality_report(silver, ctx.as_of, table_path(data_dir, PAYROLL_ROWS), ctx.run_time)
+    target = output_dir or scratch_path(spark, "quality_report")
+    write_report_json(report, target)
     return read_report_json(spark, target)
 
 
@@ -145,8 +139,11 @@ def quarantine_bad_rows(spark: SparkSession, data_dir: str, output_dir: str | No
     return spark.read.parquet(f"{target}/quarantine").select("_row_hash", "_source_file", "ano_mes", "reasons")
 
 
-def report_json_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    typed, _quarantine = report_docs.report_json_load(read_table(spark, data_dir, "quality_reports"))
+def report_json_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Typed rows of the stored reports; documents that do not parse are also written to a quarantine."""
+    typed, quarantine = report_docs.report_json_load(read_table(spark, data_dir, "quality_reports"))
+    target = output_dir or scratch_path(spark, "reports")
+    quarantine.write.mode("overwrite").parquet(f"{target}/quarantine")
     return typed
 
 

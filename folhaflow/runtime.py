@@ -50,7 +50,39 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(root, f"{name}-{uuid.uuid4().hex}")
 
 
-_RESPLIT: dict[tuple[str, str, float], DataFrame] = {}
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in the file system that its path names."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
+#: Session setting: split received tables into this many parts before the row work.
+INPUT_PARTITIONS = "folhaflow.inputPartitions"
+
+#: Largest number of narrow rows (keys and a few numbers) sent to every executor.
+BROADCAST_ROWS = 1_000_000
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and return the stored table.
+
+    Cuts the lineage, so a lost executor costs one reread, and lets several
+    steps use one computation. The files stay until the folder is emptied.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Mark a narrow, stored table for broadcast when its row count allows it.
+
+    A larger table is returned as it is and joined by a shuffle.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df
+
+
+_RESPLIT: dict[tuple[str, str, int], DataFrame] = {}
 
 
 def local_path(path: str) -> str:
@@ -62,33 +94,21 @@ def local_path(path: str) -> str:
     return path
 
 
-def spread(df: DataFrame, source_path: str | None = None) -> DataFrame:
-    """Give a scan at least the cluster's default parallelism.
+def resplit(df: DataFrame, source_path: str) -> DataFrame:
+    """Split a table into the parts that the session setting ``folhaflow.inputPartitions`` asks for.
 
-    A table stored as one unsplittable row group arrives as a single
-    partition, which would run every per-row parse in one task. Only such
-    narrow scans are redistributed (round robin) and written once to the
-    shared checkpoint folder as a re-split copy; reading that copy cuts the
-    lineage, so the optimizer cannot push filters on parsed columns back into
-    the single scan task. The copy is reused for the same source file within
-    one application. A large table already arrives in many splits and is
-    left as it is.
+    A table stored as one row group arrives in one task, which would then do all
+    the row work. With the setting, such a table is copied once per application
+    to the shared checkpoint folder in that many files. Without it nothing is
+    copied, which is right for tables stored in many row groups.
     """
-    spark = df.sparkSession
-    target = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    parts = int(df.sparkSession.conf.get(INPUT_PARTITIONS, "0"))
+    if not parts:
         return df
-    key = None
-    if source_path is not None and os.path.exists(source_path):
-        key = (spark.sparkContext.applicationId, source_path, os.path.getmtime(source_path))
-        if key in _RESPLIT:
-            return _RESPLIT[key]
-    path = scratch_path(spark, "resplit")
-    df.repartition(target).write.parquet(path)
-    copy = spark.read.parquet(path)
-    if key is not None:
-        _RESPLIT[key] = copy
-    return copy
+    key = (df.sparkSession.sparkContext.applicationId, source_path, parts)
+    if key not in _RESPLIT:
+        _RESPLIT[key] = stored(df.repartition(parts), "resplit")
+    return _RESPLIT[key]
 
 
 def table_path(data_dir: str, name: str) -> str:

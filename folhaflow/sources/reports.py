@@ -60,8 +60,13 @@ def iso_instant(text: Column) -> Column:
 
 
 def is_json_object(doc: Column) -> Column:
-    """True when the text is one valid JSON object."""
-    return F.json_object_keys(doc).isNotNull()
+    """True when the whole text is one valid JSON object and nothing else.
+
+    The readers stop at the end of the first value, so the text is read as the
+    first of two list items: anything after the object breaks the list or its length.
+    """
+    listed = F.concat(F.lit("["), doc, F.lit(",0]"))
+    return F.json_object_keys(doc).isNotNull() & F.try_parse_json(listed).isNotNull() & (F.json_array_length(listed) == 2)
 
 
 def parse_documents(reports: DataFrame, doc_col: str = "document") -> DataFrame:

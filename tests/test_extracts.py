@@ -103,3 +103,27 @@ def test_empty_file_is_rejected(spark):
     assert verdicts[1] == (0, 0, 0, 0, "rejected")
     assert verdicts[2] == (0, 0, 0, 0, "empty")
     assert extracts.csv_string_scan(files).count() == 0
+
+
+def test_only_line_feeds_end_records_and_quotes_open_at_field_starts(spark):
+    from folhaflow.schema import SOURCE_COLUMNS
+    from folhaflow.sources import extracts
+
+    # Deliberately awkward values: a lone carriage return, inner quotes, a quoted line break.
+    values = ['U 5" A', "a\rb", '"x;\ny ""z"""', '"q";'.rstrip(";"), ""] + ["v"] * (len(SOURCE_COLUMNS) - 5)
+    text = ";".join(SOURCE_COLUMNS) + "\r\n" + ";".join(values) + "\r\n\r\n" + ";".join(["w"] * len(SOURCE_COLUMNS))
+    files = spark.createDataFrame([(1, "50% off.csv", bytearray(text.encode()))], "file_id long, file_name string, content binary")
+    verdict = extracts.csv_record_validation(files).first()
+    assert (verdict["records"], verdict["quoted_newline_records"], verdict["verdict"]) == (2, 1, "accepted")
+    rows = [tuple(r)[1:] for r in extracts.csv_string_scan(files).collect()]
+    assert rows[0][:5] == ('U 5" A', "a\rb", 'x;\ny "z"', "q", "") and rows[1] == ("w",) * len(SOURCE_COLUMNS)
+
+
+def test_only_whole_json_objects_are_reports(spark):
+    from folhaflow.sources.reports import parse_documents
+
+    # Made-up documents; only the first two are one valid JSON object.
+    documents = ['{"row_count": 5}', ' {"row_count": 6}\n', '{"row_count": 5} x', '{"row_count": 5}{}', '{"row_count": 5},{}',
+                 '{"row_count": 5}]', "{'row_count': 5}", "[1]", "5", "", None]
+    rows = spark.createDataFrame([(d,) for d in documents], "document string")
+    assert [r["parse_ok"] for r in parse_documents(rows).collect()] == [True, True] + [False] * 9

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import glob
 import os
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import functions as F
 
-from folhaflow.plans.layers import merge_deliveries
+from folhaflow.plans.layers import latest_deliveries, merge_deliveries
 from folhaflow.streaming import payroll as streams
 from payroll_fixtures import payroll_frame, row
 
@@ -25,14 +26,35 @@ def test_latest_delivery_wins_and_reruns_are_idempotent(spark, scratch_dir):
     target = os.path.join(scratch_dir, "silver")
     first = payroll_frame(spark, _delivery("a.csv", T0, ["1,00", "2,00"]) + _delivery("b.csv", T0, ["5,00"]))
     second = payroll_frame(spark, _delivery("a.csv", T0 + timedelta(days=3), ["1,00", "3,00", "3,00"]))
-    merge_deliveries(first, target, T0, buckets=4)
-    merge_deliveries(second, target, T0, buckets=4)
-    merge_deliveries(second, target, T0, buckets=4)
-    merge_deliveries(first, target, T0, buckets=4)
-    got = sorted((r["source_file"], r["valor_vantagem_cents"]) for r in spark.read.parquet(target).collect())
+    for batch_id, batch in (("1", first), ("2", second), ("2", second), ("1", first)):
+        merge_deliveries(batch, target, T0, batch_id)
+    got = sorted((r["source_file"], r["valor_vantagem_cents"]) for r in latest_deliveries(spark, target).collect())
     assert got == [("a.csv", 100), ("a.csv", 300), ("a.csv", 300), ("b.csv", 500)]
 
 
+def test_a_delivery_may_span_batches_and_arrive_late(spark, scratch_dir):
+    target = os.path.join(scratch_dir, "silver")
+    later = T0 + timedelta(days=1)
+    batches = {
+        "new-part-1": _delivery("a.csv", later, ["1,00", "2,00"]),
+        "new-part-2": _delivery("a.csv", later, ["3,00"]),
+        "old": _delivery("a.csv", T0, ["9,00"]) + _delivery("b.csv", T0, ["5,00"]),
+    }
+    files = {}
+    for batch_id, rows in batches.items():
+        merge_deliveries(payroll_frame(spark, rows), target, T0, batch_id)
+        found = {p: os.stat(p).st_mtime_ns for p in glob.glob(f"{target}/*/*.parquet")}
+        # No file of an earlier batch is written again.
+        assert files.items() <= found.items()
+        files = found
+    # A stop in the middle of a write leaves a batch's folder incomplete; the batch runs again.
+    for path in glob.glob(f"{target}/batch=new-part-1/*.parquet")[:1]:
+        os.remove(path)
+    merge_deliveries(payroll_frame(spark, batches["new-part-1"]), target, T0, "new-part-1")
+    got = sorted((r["source_file"], r["valor_vantagem_cents"]) for r in latest_deliveries(spark, target).collect())
+    assert got == [("a.csv", 100), ("a.csv", 200), ("a.csv", 300), ("b.csv", 500)]
+
+
 def test_stream_restart_counts_every_row_once(spark, scratch_dir):
     landing = os.path.join(scratch_dir, "landing")
     out, ckpt = os.path.join(scratch_dir, "totals"), os.path.join(scratch_dir, "ckpt")
@@ -89,9 +111,10 @@ def test_unit_history_merge_in_place(spark, scratch_dir):
         "b.csv", T0 + timedelta(days=40), "202602", "UNIDADE B") * 2
     state = os.path.join(scratch_dir, "history")
     keep = ("received_at",)
-    for batch in (first, second, second):
-        merge_unit_history(silver_from_rows(payroll_frame(spark, batch), T0, keep=keep), state, buckets=4)
-    got = sorted(tuple(r) for r in spark.read.parquet(f"{state}/history").drop("_bucket").collect())
+    # The second delivery comes in two batches, one of them twice.
+    for batch_id, batch in (("1", first), ("2", second[:1]), ("3", second[1:]), ("3", second[1:])):
+        merge_unit_history(silver_from_rows(payroll_frame(spark, batch), T0, keep=keep), state, batch_id)
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{state}/history").collect())
     full = silver_from_rows(payroll_frame(spark, first + second), T0, keep=keep)
     expected = sorted(tuple(r) for r in dim_unidade_history(full).collect())
     assert got == expected

@@ -37,12 +37,26 @@ def test_bronze_rerun_replaces(spark, sf_tiny, scratch_dir):
     assert first == second == spark.read.parquet(os.path.join(sf_tiny, "payroll_rows.parquet")).count()
 
 
-def test_silver_parse_successes_recorded(spark, sf_tiny):
-    silver = layers.silver_load(spark, sf_tiny)
-    path = [p for p in layers.WRITTEN if p.endswith("/silver")][-1]
-    rows, columns, metrics = layers.WRITTEN[path]
-    assert rows == silver.count() and columns == 22
-    assert metrics["valor_vantagem_parse_success"] == silver.where("valor_vantagem_decimal IS NOT NULL").count()
+def test_layer_audit_is_stored_and_replaced_by_layer(spark, sf_tiny, scratch_dir):
+    written = {r["table_name"]: r for r in layers.layer_metadata(spark, sf_tiny, output_dir=scratch_dir).collect()}
+    layers.bronze_load(spark, sf_tiny, output_dir=scratch_dir)
+    stored = {r["table_name"]: r for r in layers.read_audit(spark.newSession(), scratch_dir).collect()}
+    assert len(written) == len(stored) == 10
+    silver = spark.read.parquet(os.path.join(scratch_dir, "silver"))
+    row = stored["silver_servidores"]
+    assert (row["layer"], row["row_count"], row["column_count"]) == ("silver", silver.count(), 22)
+    assert row["valor_parse_success"] == silver.where("valor_vantagem_decimal IS NOT NULL").count()
+    assert row["data_admissao_parse_success"] == silver.where("data_admissao_date IS NOT NULL").count()
+    assert stored["bronze_servidores"]["valor_parse_success"] is None
+    assert stored["dim_cargo"]["column_count"] == 5
+
+
+def test_star_join_gives_each_row_its_own_attributes(spark, sf_tiny, scratch_dir):
+    joined = layers.star_join(spark, sf_tiny, output_dir=scratch_dir)
+    columns = [c for c in joined.columns if c not in ("matricula_key", "valor_vantagem_decimal")]
+    silver = spark.read.parquet(os.path.join(scratch_dir, "silver"))
+    assert joined.select(columns).exceptAll(silver.select(columns)).count() == 0
+    assert joined.count() == silver.count()
 
 
 def test_published_overview_matches_job(spark, sf_small, scratch_dir):
