@@ -15,9 +15,8 @@ from folhaflow.llm.language_quality import judge_documents, trusted_labels
 from folhaflow.llm.near_duplicates import near_duplicates
 from folhaflow.llm.packing import pack_documents
 from folhaflow.llm.personal_data import example_sentences, mask_personal_data
-from folhaflow.llm.tables import broadcast_if_small, stored
 from folhaflow.llm.tokenizer import rank_file
-from folhaflow.runtime import read_table
+from folhaflow.runtime import broadcast_if_small, read_table, stored
 
 
 def keep_good_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

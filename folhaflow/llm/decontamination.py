@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from folhaflow.llm.tables import broadcast_if_small, stored
-from folhaflow.runtime import read_table
+from folhaflow.runtime import broadcast_if_small, read_table, stored
 
 #: What stands between words; a word has ASCII letters, digits and non-ASCII characters.
 _SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"

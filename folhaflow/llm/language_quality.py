@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from folhaflow.llm.tables import broadcast_if_small, stored
-from folhaflow.runtime import read_table
+from folhaflow.runtime import broadcast_if_small, read_table, stored
 
 #: Characters are folded into 2**BITS classes, so there are at most 2**(BITS * ORDER) n-grams.
 BITS, ORDER = 6, 4

@@ -12,10 +12,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from folhaflow.llm.components import connected_components
-from folhaflow.llm.tables import broadcast_if_small, stored
+from folhaflow.operators.components import connected_components
 from folhaflow.llm.words import shingle_set, word_hashes
-from folhaflow.runtime import read_table
+from folhaflow.runtime import broadcast_if_small, read_table, stored
 
 #: MinHash values per document, in bands of BAND_VALUES that must agree to make a candidate.
 #: Two texts of similarity 0.8 share no band with a probability of 3e-6.

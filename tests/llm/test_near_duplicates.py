@@ -1,4 +1,4 @@
-"""The similarity join and its components against brute force over small made-up texts."""
+"""The similarity join against brute force over small made-up texts."""
 
 import random
 import re
@@ -6,7 +6,6 @@ import re
 import pytest
 
 from folhaflow.llm import near_duplicates as nd
-from folhaflow.llm.components import connected_components
 
 
 def _shingles(text):
@@ -72,10 +71,3 @@ def test_pruning_rarely_drops_a_similar_pair():
     least = nd.fewest_matches(0.8, 1e-6)
     assert list(least) == sorted(least) and least[-1] < 0.8 * nd.HASHES
     assert all(m > 0.3 * nd.STEP * (i + 1) for i, m in enumerate(least))
-
-
-def test_components_of_chains_and_loops(spark):
-    edges = [(i, i + 1) for i in range(150)] + [(200, 201), (201, 202), (202, 200), (300, 300), (500, 400), (None, 7)]
-    found = dict(map(tuple, connected_components(spark.createDataFrame(edges, "a long, b long")).collect()))
-    expected = {i: 0 for i in range(151)} | {200: 200, 201: 200, 202: 200, 300: 300, 400: 400, 500: 400}
-    assert found == expected
