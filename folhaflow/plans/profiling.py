@@ -11,7 +11,7 @@ from folhaflow.functions.dates import parse_hire_date, period_date, period_text
 from folhaflow.functions.hashing import row_fingerprint
 from folhaflow.functions.labels import split_coded_label
 from folhaflow.functions.text import normalize_text
-from folhaflow.operators import quality, runs, stewardship
+from folhaflow.operators import disclosure, quality, runs, stewardship
 from folhaflow.plans.common import PAYROLL_ROWS, RunContext, payroll_rows, silver_of, with_silver
 from folhaflow.runtime import read_table, scratch_path, stored, table_path
 from folhaflow.schema import QUALITY_REPORT_SCHEMA, SOURCE_COLUMNS
@@ -98,6 +98,23 @@ def delivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return stewardship.delivery_diff(payroll_rows(spark, data_dir))
 
 
+def period_total_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each reporting month's total was revised as files arrived."""
+    return stewardship.period_total_revisions(silver_of(spark, data_dir, keep=("received_at",)))
+
+
+def public_row_release(spark: SparkSession, data_dir: str, k: int = 5, output_dir: str | None = None) -> DataFrame:
+    """Write the rows that may be published and the number of withheld ones; return the release."""
+    silver = silver_of(spark, data_dir)
+    target = output_dir or scratch_path(spark, "release")
+    disclosure.public_rows(silver, k).write.mode("overwrite").parquet(f"{target}/rows")
+    released = spark.read.parquet(f"{target}/rows")
+    counts = [(released.count(), silver.count())]
+    summary = spark.createDataFrame(counts, "released long, received long").selectExpr("released", "received - released AS withheld")
+    summary.write.mode("overwrite").json(f"{target}/summary")
+    return released
+
+
 def quality_report(
     spark: SparkSession,
     data_dir: str,
