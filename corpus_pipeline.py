@@ -19,16 +19,23 @@ from folhaflow.llm.tokenizer import rank_file
 from folhaflow.runtime import broadcast_if_small, read_table, stored
 
 
+def _with_row(docs: DataFrame) -> DataFrame:
+    """Add ``_row``, the id and a hash of the text: ids may repeat."""
+    return docs.withColumn("_row", F.struct("doc_id", F.xxhash64("text", "lang").alias("text")))
+
+
 def keep_good_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop texts that do not read like the documents labelled good."""
-    judged = judge_documents(docs, trusted_labels(read_table(spark, data_dir, "labels")))
-    return judged.where("kept").select(*docs.columns)
+    rows = _with_row(docs)
+    judged = judge_documents(rows, trusted_labels(read_table(spark, data_dir, "labels")), columns=["_row"])
+    # Only the rejected rows' keys come back from the model, and no text.
+    rejected = broadcast_if_small(stored(judged.where("NOT kept").select("_row").distinct(), "rejected-rows"))
+    return rows.join(rejected, "_row", "left_anti").select(*docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate class."""
-    # Ids may repeat, so a row is known by its id and its text.
-    rows = docs.withColumn("_row", F.struct("doc_id", F.xxhash64("text").alias("text")))
+    rows = _with_row(docs)
     classes = near_duplicates(rows, id_col="_row")
     counted = stored(
         classes.groupBy("_row", (F.col("_row") != F.col("class_id")).alias("dropped")).agg(F.count("*").alias("n")), "classes"

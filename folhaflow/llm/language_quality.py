@@ -53,17 +53,17 @@ def count_grams(texts: DataFrame, text_col: str = "text") -> DataFrame:
     """Occurrences of every n-gram: ``gram, n``. Each task adds up its own texts first."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << (BITS * ORDER), dtype=np.uint32)
+        total, one = np.zeros(1 << (BITS * ORDER), dtype=np.uint32), np.uint32(1)
         for batch in batches:
             waiting, size = [], 0
             for text in batch.column(0).to_pylist():
                 waiting.append(_grams(text or ""))
                 size += len(waiting[-1])
                 if size >= _BLOCK_CHARS:
-                    np.add.at(total, np.concatenate(waiting), 1)
+                    np.add.at(total, np.concatenate(waiting), one)
                     waiting, size = [], 0
             if waiting:
-                np.add.at(total, np.concatenate(waiting), 1)
+                np.add.at(total, np.concatenate(waiting), one)
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen].astype(np.int64))], names=["gram", "n"])
 
