@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from folhaflow.operators import analytics, models
 from folhaflow.plans.common import receipt_slices, silver_of, with_silver
