@@ -47,7 +47,7 @@ def bronze_frame(
     Empty fields stay empty strings; nothing is trimmed or dropped. ``keep``
     carries extra input columns (such as received_at) after the lineage.
     """
-    check_source_columns(rows)
+    check_source_columns(rows, (*DELIVERY_COLUMNS, *keep))
     ts = run_time if isinstance(run_time, Column) else as_timestamp(run_time)
     src = F.col(source_file) if isinstance(source_file, str) else source_file
     return rows.select(

@@ -74,6 +74,31 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def parts_written(spark: SparkSession, path: str) -> int:
+    """How many numbered parts of a table were written to the end, counted from part 0.
+
+    A write that stopped in the middle leaves no success marker and does not count.
+    """
+    n = 0
+    while path_exists(spark, os.path.join(path, f"part={n}", "_SUCCESS")):
+        n += 1
+    return n
+
+
+def add_part(df: DataFrame, path: str) -> None:
+    """Write ``df`` as the table's next part, over the remains of a stopped write."""
+    n = parts_written(df.sparkSession, path)
+    df.write.mode("overwrite").parquet(os.path.join(path, f"part={n}"))
+
+
+def read_parts(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """All written parts of a table together; no rows before the first."""
+    n = parts_written(spark, path)
+    if not n:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[os.path.join(path, f"part={i}") for i in range(n)])
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Mark a narrow, stored table for broadcast when its row count allows it.
 
@@ -137,14 +162,14 @@ def as_date(value: date) -> F.Column:
     return F.lit(value.isoformat()).cast("date")
 
 
-def latest_receipt(payroll: DataFrame) -> datetime:
-    """Latest received_at of a payroll row table.
+def latest_receipt(received: DataFrame) -> datetime:
+    """Latest received_at of a table of rows or files.
 
     Jobs use it as the default run time so that a rerun over the same input
     gives the same rows.
     """
     # Epoch microseconds avoid any time-zone conversion on the way to Python.
-    row = payroll.agg(F.unix_micros(F.max("received_at")).alias("t")).first()
+    row = received.agg(F.unix_micros(F.max("received_at")).alias("t")).first()
     micros = row["t"] if row is not None else None
     if micros is None:
         return utc_now()
