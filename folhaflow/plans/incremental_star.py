@@ -3,7 +3,7 @@
 Everything is stored under one folder:
 
 - ``dims/<name>``: members with their keys. New members are added as parts.
-- ``fct_vantagens/batch=<id>``: the keyed rows of each batch, by reporting month.
+- ``fct_vantagens/batch=<id>``: the keyed rows of each batch, sorted by month in every file.
 - ``deliveries/batch=<id>``: which deliveries and months a batch holds, one row each.
 - ``marts/<name>``: each refresh adds a part that holds the whole mart; the last one counts.
 
@@ -53,23 +53,20 @@ def _keyed_members(silver: DataFrame, root: str, name: str) -> DataFrame:
     """
     spark = silver.sparkSession
     key, cols = DIMENSIONS[name]
-    members = stored(silver.groupBy(*cols).agg(F.count("*").alias("_rows")), "batch-members")
-
-    def with_keys() -> DataFrame:
-        known = dimension(spark, root, name)
-        same = [members[c].eqNullSafe(known[c]) for c in cols]
-        return members.join(known, same, "left").select(known[key], *[members[c] for c in cols], "_rows")
-
-    new = stored(with_keys().where(F.col(key).isNull()).select(*cols), "new-members")
-    if not new.isEmpty():
-        used = dimension(spark, root, name).agg(F.max(key)).first()[0] or 0
-        numbered = running_count(new, [], cols, cum_col=key)
-        add_part(numbered.select((F.col(key) + used).cast("long").alias(key), *cols), os.path.join(root, "dims", name))
-    return stored(with_keys(), "keyed-members")
+    known = dimension(spark, root, name)
+    members = silver.groupBy(*cols).agg(F.count("*").alias("_rows"))
+    same = [members[c].eqNullSafe(known[c]) for c in cols]
+    found = stored(members.join(known, same, "left").select(known[key], *[members[c] for c in cols], "_rows"), "members")
+    new = found.where(F.col(key).isNull()).drop(key)
+    if new.isEmpty():
+        return found
+    used = known.agg(F.max(key)).first()[0] or 0
+    numbered = running_count(new, [], cols, cum_col=key).withColumn(key, (F.col(key) + used).cast("long"))
+    add_part(numbered.select(key, *cols), os.path.join(root, "dims", name))
+    return found.where(F.col(key).isNotNull()).unionByName(numbered.select(*found.columns))
 
 
 def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    # The schema keeps months as text; a folder name alone would make them numbers.
     return spark.read.schema(schema).option("basePath", path).parquet(path)
 
 
@@ -104,7 +101,8 @@ def refresh_star(batch: DataFrame, root: str, run_time: datetime, batch_id: str)
     fact = silver
     for name, (key, cols) in DIMENSIONS.items():
         fact = star.lookup_key(fact, _keyed_members(silver, root, name), cols, key)
-    fact.select(*FACT_COLUMNS, *_DELIVERY).write.mode("overwrite").partitionBy("ano_mes").parquet(
+    # Sorted, so that reading some months skips the other parts of each file.
+    fact.select(*FACT_COLUMNS, *_DELIVERY).sortWithinPartitions("ano_mes").write.mode("overwrite").parquet(
         os.path.join(root, "fct_vantagens", f"batch={batch_id}")
     )
     silver.select(*_DELIVERY, "ano_mes").distinct().write.mode("overwrite").parquet(
@@ -113,7 +111,7 @@ def refresh_star(batch: DataFrame, root: str, run_time: datetime, batch_id: str)
 
     sent = broadcast_if_small(stored(silver.select("_source_file").distinct(), "batch-files"))
     touched = _deliveries(spark, root).join(sent, "_source_file", "left_semi").where("ano_mes IS NOT NULL")
-    # Months are few, and as values they select the folders to read.
+    # Months are few, and as values they reach the scan.
     months = [r["ano_mes"] for r in touched.select("ano_mes").distinct().collect()]
     rows = current_fact(spark, root, months)
     names = ("dim_unidade_gestora", "dim_cargo", "dim_municipio")
