@@ -207,28 +207,22 @@ def unit_reporting_gaps(silver: DataFrame) -> DataFrame:
 def amount_outliers_by_cargo(silver: DataFrame, t: float = 10.0) -> DataFrame:
     """Rows whose cents exceed their position code's median by more than t MADs.
 
-    Medians are exact order statistics (rank ceil(n/2)); per-code statistics
-    are one row per code and join back to the rows.
+    Medians are exact order statistics (rank ceil(n/2)). The typed rows are
+    stored once, and each step reads them there. Per-code statistics are one row
+    per code; they are sent to the rows, so that a code with many rows stays spread.
     """
-    # Rows without cents stay in (they weigh nothing in the medians and never
-    # pass the final test); filtering them first would push the amount parse
-    # into the scan filter.
-    rows = _not_null(silver, "codigo_cargo").select("_row_hash", "codigo_cargo", "ano_mes", "valor_vantagem_cents")
-    half = {"median_cents": F.expr("CAST(ceil(n / 2) AS BIGINT)")}
-    med = rank_values(rows, ["codigo_cargo"], "valor_vantagem_cents", half).select("codigo_cargo", "median_cents")
-    with_med = rows.join(med, "codigo_cargo")
-    dev = with_med.withColumn("_dev", F.abs(F.col("valor_vantagem_cents") - F.col("median_cents")))
-    mad = rank_values(dev, ["codigo_cargo"], "_dev", {"mad_cents": F.expr("CAST(ceil(n / 2) AS BIGINT)")}).select(
-        "codigo_cargo", "mad_cents"
-    )
+    typed = stored(silver.select("_row_hash", "codigo_cargo", "ano_mes", "valor_vantagem_cents"), "typed-rows")
+    # Filtered only here: before the write, the filter would have every row parsed a second time.
+    rows = _not_null(typed, "codigo_cargo")
+    half = F.expr("CAST(ceil(n / 2) AS BIGINT)")
+    med = rank_values(rows, ["codigo_cargo"], "valor_vantagem_cents", {"median_cents": half})
+    med = broadcast_if_small(stored(med.select("codigo_cargo", "median_cents"), "code-medians"))
+    dev = rows.join(med, "codigo_cargo").withColumn("_dev", F.abs(F.col("valor_vantagem_cents") - F.col("median_cents")))
+    mad = rank_values(dev, ["codigo_cargo"], "_dev", {"mad_cents": half})
+    mad = broadcast_if_small(stored(mad.where("mad_cents > 0").select("codigo_cargo", "mad_cents"), "code-deviations"))
     return (
         dev.join(mad, "codigo_cargo")
-        .where(
-            (F.col("mad_cents") > 0)
-            # coalesce keeps the optimizer from inferring a NOT NULL filter on
-            # the parsed cents and pushing the whole parse into the scan.
-            & F.coalesce(F.col("valor_vantagem_cents") > F.col("median_cents") + F.lit(Decimal(str(t))) * F.col("mad_cents"), F.lit(False))
-        )
+        .where(F.col("valor_vantagem_cents") > F.col("median_cents") + F.lit(Decimal(str(t))) * F.col("mad_cents"))
         .select(
             "_row_hash",
             "codigo_cargo",
