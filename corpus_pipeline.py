@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folhaflow.llm.decontamination import mark_contaminated
-from folhaflow.llm.language_quality import judge_documents, trusted_labels
+from folhaflow.llm.language_quality import judge_documents, toxic_labels, trusted_labels
 from folhaflow.llm.near_duplicates import near_duplicates
 from folhaflow.llm.packing import pack_documents
 from folhaflow.llm.personal_data import example_sentences, mask_personal_data
@@ -25,9 +25,9 @@ def _with_row(docs: DataFrame) -> DataFrame:
 
 
 def keep_good_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop texts that do not read like the documents labelled good."""
-    rows = _with_row(docs)
-    judged = judge_documents(rows, trusted_labels(read_table(spark, data_dir, "labels")), columns=["_row"])
+    """Drop texts that do not read like the documents labelled good, and toxic ones."""
+    rows, labels = _with_row(docs), read_table(spark, data_dir, "labels")
+    judged = judge_documents(rows, trusted_labels(labels), columns=["_row"], toxic_ids=toxic_labels(labels))
     # Only the rejected rows' keys come back from the model, and no text.
     rejected = broadcast_if_small(stored(judged.where("NOT kept").select("_row").distinct(), "rejected-rows"))
     return rows.join(rejected, "_row", "left_anti").select(*docs.columns)

@@ -8,7 +8,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -159,6 +159,43 @@ def _with_perplexity(docs: DataFrame, model: Broadcast, text_col: str, columns:
     return docs.select(*sent).mapInArrow(score, schema)
 
 
+def _words(texts: DataFrame, text_col: str, *others: Column) -> DataFrame:
+    """A row for each different word of each text, in small letters: ``word`` and the other columns."""
+    words = F.array_distinct(F.split(F.lower(text_col), r"[^\p{L}\p{M}\p{N}]+"))
+    return texts.select(*others, F.explode(words).alias("word")).where("word != ''")
+
+
+def toxic_words(toxic: DataFrame, clean: DataFrame, text_col: str = "text", least: float = 1.0) -> DataFrame:
+    """Words that mark toxic texts: ``word, weight``.
+
+    The weight is the log of how much more often a toxic text has the word than a
+    clean one, taken at the cautious end of both shares' confidence intervals (two
+    standard errors). Words below ``least`` mark nothing.
+    """
+    n_toxic, n_clean = toxic.count(), clean.count()
+    n, m = F.col("n"), F.coalesce("m", F.lit(0))
+    # Score intervals of a count: n + z*z/2 -+ z*sqrt(n + z*z/4), with z = 2.
+    share = F.log((n + 2 - 2 * F.sqrt(n + 1)) / max(n_toxic, 1))
+    weight = share - F.log((m + 2 + 2 * F.sqrt(m + 1)) / max(n_clean, 1))
+    counts = _words(toxic, text_col).groupBy("word").agg(F.count("*").alias("n"))
+    # Only words that pass with no clean text at all are looked up in the clean texts.
+    likely = stored(counts.where(share - F.log(F.lit(4 / max(n_clean, 1))) >= least), "toxic-words")
+    found = _words(clean, text_col).join(broadcast_if_small(likely.select("word")), "word")
+    both = likely.join(found.groupBy("word").agg(F.count("*").alias("m")), "word", "left")
+    return both.select("word", weight.alias("weight")).where(F.col("weight") >= least)
+
+
+def toxic_texts(
+    docs: DataFrame, toxic: DataFrame, clean: DataFrame, text_col: str = "text", evidence: float = 3.0
+) -> DataFrame:
+    """Hashes (``text_key``) of the texts whose toxic words add up to more than ``evidence``."""
+    marks = broadcast_if_small(stored(toxic_words(toxic, clean, text_col), "toxic-weights"))
+    # Copies of a text are one text: each of its words counts once.
+    scored = _words(docs, text_col, F.xxhash64(text_col).alias("text_key")).join(marks, "word")
+    weights = scored.groupBy("text_key", "word").agg(F.max("weight").alias("weight"))
+    return weights.groupBy("text_key").agg(F.sum("weight").alias("weight")).where(F.col("weight") > evidence).select("text_key")
+
+
 def judge_documents(
     docs: DataFrame,
     trusted_ids: DataFrame,
@@ -169,6 +206,7 @@ def judge_documents(
     quantile: float = 0.99,
     margin: float = 1.3,
     evidence: float = 20.0,
+    toxic_ids: DataFrame | None = None,
 ) -> DataFrame:
     """Tell whether each text reads like the trusted ones of its language.
 
@@ -178,6 +216,9 @@ def judge_documents(
     limit and the whole text is less likely than the limit allows by more than
     ``evidence`` (natural log), so that a few odd characters reject nothing.
 
+    With ``toxic_ids`` (one column), texts of those rows are rejected too, and so is
+    every text with enough words that mark them against the trusted ones.
+
     Returns ``columns`` of ``docs`` (by default all; own columns of the names below
     are replaced) with ``perplexity``, ``max_perplexity`` and ``kept``. A NULL or empty
     text has no perplexity and is not kept. A language without trusted text, also
@@ -185,10 +226,14 @@ def judge_documents(
     Repeated and NULL ids are judged like others.
     """
     columns = [c for c in (columns or docs.columns) if c not in ("perplexity", "max_perplexity", "kept")]
-    ids = stored(trusted_ids.toDF("_trusted").where("_trusted IS NOT NULL").distinct(), "trusted-ids")
-    trusted = docs.select(F.col(lang_col).alias("lang"), text_col, id_col).join(
-        broadcast_if_small(ids), F.col(id_col) == F.col("_trusted"), "left_semi"
-    )
+
+    def labelled(chosen: DataFrame, name: str) -> DataFrame:
+        ids = stored(chosen.toDF("_chosen").where("_chosen IS NOT NULL").distinct(), name)
+        return docs.select(F.col(lang_col).alias("lang"), text_col, id_col).join(
+            broadcast_if_small(ids), F.col(id_col) == F.col("_chosen"), "left_semi"
+        )
+
+    trusted = labelled(trusted_ids, "trusted-ids")
     model = docs.sparkSession.sparkContext.broadcast(train_language_model(trusted, text_col))
 
     top = F.percentile_approx("perplexity", quantile, 10_000) * margin
@@ -201,24 +246,36 @@ def judge_documents(
     )
     by_lang = limits.where("all = 0").select(F.col("lang").alias("_lang"), F.col("limit").alias("_limit"))
     overall = limits.where("all = 1").select(F.max("limit").alias("limit")).first()["limit"]
-    measured = docs.withColumns({"_lang_of": F.col(lang_col), "_length": F.char_length(text_col)})
-    scored = _with_perplexity(measured, model, text_col, [*columns, "_lang_of", "_length"])
+    own = {"_lang_of": F.col(lang_col), "_length": F.char_length(text_col), "_text_key": F.xxhash64(text_col)}
+    scored = _with_perplexity(docs.withColumns(own), model, text_col, [*columns, *own])
+    toxic = F.lit(False)
+    if toxic_ids is not None:
+        known = labelled(toxic_ids, "toxic-ids")
+        keys = known.select(F.xxhash64(text_col).alias("text_key")).union(toxic_texts(docs, known, trusted, text_col))
+        keys = stored(keys.distinct().toDF("_toxic"), "toxic-texts")
+        scored = scored.join(broadcast_if_small(keys), F.col("_text_key") == F.col("_toxic"), "left")
+        toxic = F.col("_toxic").isNotNull()
     limit = F.coalesce("_limit", F.lit(overall).cast("double"), F.lit(float("inf")))
     excess = F.col("_length") * (F.log("perplexity") - F.log(limit))
     return (
         scored.join(by_lang, F.col("_lang_of") == F.col("_lang"), "left")
         .withColumn("max_perplexity", limit)
-        .withColumn("kept", F.coalesce(excess <= evidence, F.lit(False)))
-        .drop("_lang_of", "_length", "_lang", "_limit")
+        .withColumn("kept", F.coalesce(excess <= evidence, F.lit(False)) & ~toxic)
+        .drop(*own, "_lang", "_limit", "_toxic")
     )
 
 
 def trusted_labels(labels: DataFrame) -> DataFrame:
-    """Ids of the documents that a reviewer marked as good."""
-    return labels.where("quality = 1").select("doc_id")
+    """Ids of the documents that a reviewer marked as good and not as toxic."""
+    return labels.where("quality = 1 AND coalesce(toxic, 0) = 0").select("doc_id")
+
+
+def toxic_labels(labels: DataFrame) -> DataFrame:
+    """Ids of the documents that a reviewer marked as toxic."""
+    return labels.where("toxic = 1").select("doc_id")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Perplexity and verdict of every document under a model of the documents labelled good."""
+    """Perplexity and verdict of every document, from the documents labelled good and those labelled toxic."""
     docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
-    return judge_documents(docs, trusted_labels(labels), columns=["doc_id", "lang"])
+    return judge_documents(docs, trusted_labels(labels), columns=["doc_id", "lang"], toxic_ids=toxic_labels(labels))

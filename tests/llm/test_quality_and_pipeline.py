@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from folhaflow.llm.language_quality import _CLASSES, judge_documents, train_language_model
+from folhaflow.llm.language_quality import _CLASSES, judge_documents, toxic_labels, train_language_model, trusted_labels
 
 
 def _sentences(rng, n):
@@ -37,6 +37,19 @@ def test_noise_is_rejected_and_unseen_clean_text_kept(spark):
     assert judge_documents(docs.limit(0), trusted).count() == 0
 
 
+def test_toxic_texts_are_rejected(spark):
+    rng = random.Random(3)
+    # Made-up texts; every third one has an insult, and only half of them are labelled.
+    texts = [_sentences(rng, 12) + (f" You {rng.choice(['moron', 'scum'])}!" if i % 3 == 0 else "") for i in range(300)]
+    docs = spark.createDataFrame([(i, text, "en") for i, text in enumerate(texts)], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame(
+        [(i, 1, 1 if i % 3 == 0 else rng.choice([0, None])) for i in range(150)], "doc_id long, quality int, toxic int"
+    )
+    assert trusted_labels(labels).where("doc_id % 3 = 0").count() == 0 and trusted_labels(labels).count() == 100
+    judged = judge_documents(docs, trusted_labels(labels), toxic_ids=toxic_labels(labels)).collect()
+    assert {r["doc_id"] for r in judged if not r["kept"]} == set(range(0, 300, 3))
+
+
 def test_pipeline_stages(spark, data_root):
     data_dir = os.path.join(data_root, "odd")
     docs = spark.read.parquet(os.path.join(data_dir, "documents.parquet"))
