@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 from math import log, sqrt
 
@@ -15,17 +16,20 @@ class Automaton:
     end: tuple[float, ...]  # log probability of ending here
     lengths: range
 
-    def log_likelihood(self, text: str) -> float | None:
-        """Log probability of the string, or None if the automaton can't produce it."""
-        if len(text) not in self.lengths:
-            return None
+    def prefixes(self, text: str, start: int = 0) -> Iterator[tuple[int, float]]:
+        """Ends and log probabilities of the strings from ``start`` on that the automaton can produce."""
         state, total = 0, 0.0
-        for symbol in text:
-            found = self.step[state].get(symbol)
+        for end in range(start + 1, min(len(text), start + self.lengths[-1]) + 1):
+            found = self.step[state].get(text[end - 1])
             if found is None:
-                return None
+                return
             state, total = found[0], total + found[1]
-        return total + self.end[state] if self.end[state] > float("-inf") else None
+            if end - start in self.lengths and self.end[state] > float("-inf"):
+                yield end, total + self.end[state]
+
+    def log_likelihood(self, text: str) -> float | None:
+        """Log probability of the string, or None if the automaton can't produce it."""
+        return next((likely for end, likely in self.prefixes(text) if end == len(text)), None)
 
 
 class _Tree:

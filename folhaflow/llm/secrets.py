@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 import string
+from collections.abc import Callable
 from math import log
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,11 +25,12 @@ _ASSIGN = re.compile(
 )
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
-_CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=-]{16,}")
-_DIGIT = re.compile(r"[0-9]")
+#: A credential starts after a character that is no letter or digit, or after an escaped one (\\n, %3D).
+_START = r"(?:(?<![A-Za-z0-9])|(?<=\\[nrt])|(?<=%[0-9A-Fa-f]{2}))"
 _SYMBOLS = len(string.ascii_letters + string.digits + "+/_.=-")
 
 _WORDY = string.ascii_letters + string.digits
+_ENDLESS = frozenset(_WORDY)
 #: Published credential formats: literal parts, and (alphabet, length) of random parts.
 CREDENTIAL_FORMATS = {
     "cloud access key id": ("AKIA", (string.ascii_uppercase + string.digits, 16)),
@@ -66,6 +68,45 @@ def format_score(text: str, formats: list[Automaton]) -> float:
     return max(likely, default=float("-inf")) + len(text) * log(_SYMBOLS)
 
 
+def format_finder(formats: list[Automaton], least_score: float) -> Callable[[str], list[Span]]:
+    """A search for the strings of any format, also inside longer runs such as ``NAME=value`` or a URL.
+
+    Every start at which a format can begin is scored, up to each end that no letter
+    or digit follows. Of overlapping strings the one with the best score is taken.
+    """
+    if not formats:
+        return lambda text: []
+    by_first: dict[str, list[Automaton]] = {}
+    for automaton in formats:
+        for symbol in automaton.step[0]:
+            by_first.setdefault(symbol, []).append(automaton)
+    symbols = {symbol for automaton in formats for step in automaton.step for symbol in step}
+    first, any_of = (f"[{''.join(map(re.escape, sorted(x)))}]" for x in (by_first, symbols))
+    shortest = min(automaton.lengths[0] for automaton in formats)
+    candidate = re.compile(f"{_START}(?={first}{any_of}{{{shortest - 1}}})")
+
+    def search(text: str) -> list[Span]:
+        found: list[tuple[float, int, int]] = []
+        for m in candidate.finditer(text):
+            start = m.start()
+            scores = [
+                (likely + (end - start) * log(_SYMBOLS), start, end)
+                for automaton in by_first[text[start]]
+                for end, likely in automaton.prefixes(text, start)
+                if text[end : end + 1] not in _ENDLESS
+            ]
+            best = max(scores, default=None)
+            if best is None or best[0] < least_score:
+                continue
+            if not found or found[-1][2] <= start:
+                found.append(best)
+            elif best[0] > found[-1][0]:
+                found[-1] = best
+        return [(LEARNED, start, end) for _, start, end in found]
+
+    return search
+
+
 def base_spans(text: str) -> list[Span]:
     """Spans of the fixed patterns by start, then kind."""
     found = []
@@ -88,25 +129,18 @@ def find_secrets(
 
     Fixed patterns give the kinds of :data:`BASE_KINDS`. From ``labelled`` (format
     name, credential) an automaton per format is inferred by merging compatible
-    prefix-tree states. Every other run of 16 or more credential symbols with a
-    digit is scored by all of them, and becomes a ``format`` span when the best is
-    ``least_score`` (natural log) likelier than random symbols.
+    prefix-tree states. Every string that one of them can produce, also inside a longer
+    run, becomes a ``format`` span when it is ``least_score`` (natural log) likelier
+    than random symbols and no fixed pattern covers it.
 
     A NULL or empty text has no spans; NULL and repeated ids stay as they are;
     other columns are ignored. Each row is searched alone, and nothing is shuffled.
     """
-    formats = learn_formats(labelled)
+    find_formats = format_finder(learn_formats(labelled), least_score)
 
     def search(text: str) -> list[Span]:
         base = base_spans(text)
-        if _DIGIT.search(text) is None:
-            return base
-        learned = [
-            (LEARNED, *m.span())
-            for m in _CANDIDATE.finditer(text)
-            if _DIGIT.search(m[0]) and format_score(m[0].rstrip(".="), formats) >= least_score
-        ]
-        return sorted(base + without_overlap(learned, base), key=lambda s: s[1])
+        return sorted(base + without_overlap(find_formats(text), base), key=lambda s: s[1])
 
     return find_spans(docs, id_col, text_col, lambda texts: [search(text) for text in texts])
 

@@ -37,6 +37,20 @@ def test_learned_formats_find_unseen_credentials_and_leave_words():
         assert secrets.format_score(word, formats) < 8
 
 
+def test_credentials_inside_longer_runs():
+    formats = secrets.learn_formats(secrets.example_credentials())
+    find = secrets.format_finder(formats, 8.0)
+    # Made-up credentials, none of them real.
+    unseen = [c for _, c in secrets.example_credentials(25, seed=4) if secrets.format_score(c, formats) >= 8]
+    assert len(unseen) >= 190 and any(not re.search("[0-9]", c) for c in [*unseen, "glpat-" + "aBcDeFgHiJ" * 2])
+    for before, after in (("GH_PAT=", ""), ("https://host.example/a/b?key=", "&x=1"), ("/v1/", "/items"), (r"one\n", r"\n"), ("k%3D", "%26"), ("see ", ".")):
+        for credential in unseen:
+            start = len(before)
+            assert find(before + credential + after) == [("format", start, start + len(credential))], (before, credential)
+    assert find("glpat-" + "aBcDeFgHiJ" * 2) == [("format", 0, 26)]
+    assert find("x" + unseen[0]) == find(unseen[0] + "x") == []
+
+
 def test_secret_rows(spark):
     made_up = secrets.example_credentials(1, seed=3)[1][1]
     rows = [(1, f"é {made_up} end", 0), (None, None, 0), (2, "", 0), (2, "plain text", 0)]
