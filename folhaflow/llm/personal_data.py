@@ -6,11 +6,12 @@ import random
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from folhaflow.llm.sequence_tagger import Tagger, features, train_tagger
+from folhaflow.llm.sequence_tagger import Tagger, train_tagger
 from folhaflow.llm.spans import Span, as_text, count_kind, find_spans, of_kinds, without_overlap
 from folhaflow.runtime import read_table
 
@@ -27,8 +28,8 @@ _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _NO_DIGIT = re.compile(r"[^0-9]+")
 _DIGIT = re.compile(r"[0-9]")
 _WORD = re.compile(r"\S+")
-#: Words looked at on either side of a word with a digit.
-_CONTEXT = 4
+#: Characters whose words are tagged at once.
+_BLOCK_CHARS = 1 << 22
 
 
 def _emails(text: str) -> Iterator[Span]:
@@ -103,8 +104,51 @@ _SENTENCES = (
     "from {time} to {time} every day",
     "between pages {number} and {number} of it",
     "no numbers are in this sentence at all",
+    "my name is {person} and I live here",
+    "Mr. {surname} said so",
+    "{word} {word} Mr. {surname} {word} {word}",
+    "{word} {word} {person} {word} {word}. {title} {word}",
+    "Mrs. {person} and Dr. {person} were there",
+    "a letter from {person} to the editor",
+    "Dear {person} thank you",
+    "signed by {person} on {date}",
+    "Herr {surname} und Frau {surname} kamen",
+    "ich heiße {person} und wohne hier",
+    "je m'appelle {person} et",
+    "Madame {surname} est venue",
+    "me llamo {person} y vivo aquí",
+    "el señor {person} dijo",
+    "{person} was here",
+    "she lives at {address} in town",
+    "address: {address}",
+    "send it to {address} today",
+    "er wohnt in der {address} im Haus",
+    "il habite {address} à la ville",
+    "vive en {address} con ella",
+    "{title} {word} {word} the {title} {word} of {word}",
+    "{word} {word} {word}. {title} {word} {word}, {word} {word}",
+    "{title} {title} {title} {word}",
+    "{title} {word} de {word} la {word}. {title} {title}",
+    "{number} {title} {word} {title} {number} {word}",
+    "the {title} {title} is in {title} and {title}",
+    "der {title} und die {title} in {title}",
+    "{title}. {title}. {title}, {word} {title}.",
+    "{title} | {word} | {title} | {word}",
+    "{title}%%% {word}&&& {word}### {title}, {word}*** {word}$$$ {title}.$$$ {word},%%%",
+    "{repeated} {word} {title}",
+    "{text} {text}",
+    "{text} {number} {text}",
+    "{text}",
+    "{text} {text} {text}",
+    "{title}. {title}. {text}",
+    "{title} {text}",
+    "{text} {code} {text}",
 )
 
+_GIVEN = "Anna Maria John Peter Laura Paul Julia Thomas Sofia David Emma Lukas Marie Pierre Carlos Lucia James Sarah Hans Claire".split()
+_FAMILY = "Smith Miller Schmidt Weber Martin Dubois Garcia Lopez Brown Wilson Fischer Moreau Torres Clark Wagner Laurent".split()
+_STREETS = "Mill Oak Church Station Garden River Park King Bridge Hill".split()
+
 
 def example_sentences(per_sentence: int = 24, seed: int = 1) -> list[tuple[list[str], list[str]]]:
     """A small labelled table of made-up sentences: words, and a label for each word."""
@@ -113,6 +157,36 @@ def example_sentences(per_sentence: int = 24, seed: int = 1) -> list[tuple[list[
     def digits(n: int) -> str:
         return "".join(rng.choices("0123456789", k=n))
 
+    def word() -> str:
+        return "".join(rng.choices("eeeaaiioutnnrrsshldcmßéñ", k=rng.randint(2, 11)))
+
+    def text() -> str:
+        """Words that name nobody: plain, repeated or full of symbols."""
+        if rng.random() < 0.1:
+            return " ".join([rng.choice([word(), word().capitalize()])] * 8)
+        names = [name.lower() for name in (*_STREETS, "street", "road", "avenue", "lane", "rue", "calle", "plaza")]
+        symbols = rng.choice([[""], [""], ["###", "%%%", "&&&", "$$$", "***"]])
+        words = [rng.choice(names) if rng.random() < 0.2 else word() for _ in range(12)]
+        return " ".join(
+            (x.capitalize() if rng.random() < 0.2 else x) + rng.choice(["", "", "", ",", "."]) + rng.choice(symbols) for x in words
+        )
+
+    def family() -> str:
+        return rng.choice(_FAMILY) if rng.random() < 0.5 else word().capitalize()
+
+    def address() -> str:
+        name = rng.choice(_STREETS) if rng.random() < 0.5 else word().capitalize()
+        number = rng.randint(1, 400)
+        return rng.choice(
+            [
+                f"{number} {name} {rng.choice(['Street', 'Road', 'Avenue', 'Lane'])}",
+                f"{name}{rng.choice(['straße', 'weg'])} {number}",
+                f"{name} {rng.choice(['Straße', 'Allee', 'Platz'])} {number}",
+                f"{number} {rng.choice(['rue', 'avenue', 'boulevard'])} {name}",
+                f"{rng.choice(['Calle', 'Avenida', 'Plaza'])} {name} {number}",
+            ]
+        )
+
     def date() -> str:
         day, month, year = rng.randint(1, 28), rng.randint(1, 12), rng.randint(1930, 2020)
         return rng.choice([f"{day:02}/{month:02}/{year}", f"{day}.{month}.{year}", f"{year}-{month:02}-{day:02}"])
@@ -124,6 +198,13 @@ def example_sentences(per_sentence: int = 24, seed: int = 1) -> list[tuple[list[
         "national_id": lambda: f"{digits(3)}-{digits(2)}-{digits(4)}",
         "birth_date": date,
         "account": lambda: " ".join([rng.choice(["DE", "FR", "ES"]) + digits(2), *[digits(4) for _ in range(4)], digits(2)]),
+        "person": lambda: f"{rng.choice(_GIVEN)} {family()}",
+        "surname": family,
+        "repeated": lambda: " ".join([word().capitalize()] * 6),
+        "text": text,
+        "address": address,
+        "word": word,
+        "title": lambda: word().capitalize(),
         "date": date,
         "year": lambda: str(rng.randint(1800, 2030)),
         "number": lambda: digits(rng.randint(1, 6)),
@@ -132,7 +213,8 @@ def example_sentences(per_sentence: int = 24, seed: int = 1) -> list[tuple[list[
         "code": lambda: digits(rng.randint(7, 20)) if rng.random() < 0.5 else f"{rng.getrandbits(160):040x}",
         "time": lambda: f"{rng.randint(0, 23)}:{rng.randint(10, 59)}",
     }
-    private = ("local_phone", "national_id", "birth_date", "account")
+    private = {kind: kind for kind in ("local_phone", "national_id", "birth_date", "account", "person", "address")}
+    private["surname"] = "person"
     table = []
     for sentence in _SENTENCES:
         for _ in range(per_sentence):
@@ -144,43 +226,40 @@ def example_sentences(per_sentence: int = 24, seed: int = 1) -> list[tuple[list[
                 if kind and not after and rng.random() < 0.2:
                     value[-1] += rng.choice(".,;")
                 words += value
-                labels += [kind if kind in private else OTHER] * len(value)
+                labels += [private.get(kind, OTHER)] * len(value)
             table.append((words, labels))
     return table
 
 
 def _tagged_spans(texts: list[str], tagger: Tagger) -> list[list[Span]]:
-    """Spans of labelled words near digits; all texts of a batch are decoded together."""
-    chains, places = [], []
-    for i, text in enumerate(texts):
-        if _DIGIT.search(text) is None:
-            continue
-        words = [m.span() for m in _WORD.finditer(text)]
-        near = [k for k, (start, end) in enumerate(words) if _DIGIT.search(text, start, end)]
-        while near:
-            # One chain reaches over all digits that are close to each other.
-            first = last = near[0]
-            taken = 0
-            for k in near:
-                if k > last + 2 * _CONTEXT:
-                    break
-                last, taken = k, taken + 1
-            del near[:taken]
-            chain = words[max(0, first - _CONTEXT) : last + _CONTEXT + 1]
-            chains.append(features([text[start:end] for start, end in chain]))
-            places.append((i, chain))
-    found: list[list[Span]] = [[] for _ in texts]
-    for (i, chain), path in zip(places, tagger.decode(chains), strict=True):
-        previous = OTHER
-        for (start, end), label in zip(chain, (tagger.labels[x] for x in path), strict=True):
-            if _DIGIT.search(texts[i], start, end) is None:
-                label = OTHER  # every kind is made of numbers
-            end = start + len(texts[i][start:end].rstrip(".,;:"))
-            if label != OTHER and label == previous:
-                found[i][-1] = (label, found[i][-1][1], end)
-            elif label != OTHER:
-                found[i].append((label, start, end))
-            previous = label
+    """Spans of the labelled words of each text."""
+    found: list[list[Span]] = []
+    waiting, size = [], 0
+    for i, text in enumerate(texts, 1):
+        waiting.append(text)
+        size += len(text)
+        if size >= _BLOCK_CHARS or i == len(texts):
+            paths = tagger.tag([text.split() for text in waiting])
+            found += [_joined(text, path, tagger.labels) for text, path in zip(waiting, paths, strict=True)]
+            waiting, size = [], 0
+    return found
+
+
+def _joined(text: str, path: np.ndarray, labels: tuple[str, ...]) -> list[Span]:
+    """One span for each run of words with the same label."""
+    found: list[Span] = []
+    if OTHER in labels and (path == labels.index(OTHER)).all():
+        return found
+    previous = OTHER
+    for m, label in zip(_WORD.finditer(text), (labels[x] for x in path), strict=True):
+        end = m.start() + len(m[0].rstrip(".,;:"))
+        if label != OTHER and label == previous:
+            found[-1] = (label, found[-1][1], max(end, found[-1][2]))
+        elif label != OTHER and end > m.start():
+            found.append((label, m.start(), end))
+        else:
+            label = OTHER
+        previous = label
     return found
 
 
@@ -199,7 +278,7 @@ def find_personal_data(
 
     Fixed patterns give the kinds of :data:`BASE_KINDS`. A conditional random field
     trained on ``labelled`` (words, labels) adds spans of its own labels where the
-    patterns found nothing: it decodes the words around every digit of a text.
+    patterns found nothing: it decodes all words of a text.
 
     A NULL or empty text has no spans; NULL and repeated ids stay as they are;
     other columns are ignored. Each row is searched alone, and nothing is shuffled.

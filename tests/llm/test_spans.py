@@ -88,6 +88,33 @@ def test_tagger_on_unseen_sentences():
     assert sum(a == b for a, b in pairs) >= 0.98 * len(pairs)
 
 
+def test_names_and_addresses_without_digits_nearby():
+    tagger = train_tagger(personal_data.example_sentences())
+    # Made-up people and places, in words that the labelled table does not have.
+    text = "We met Mr. Zorvik today. Later Anna Quelbert came, and she lives at 12 Quimby Street in town."
+    found = [(kind, text[start:end]) for kind, start, end in personal_data._tagged_spans([text], tagger)[0]]
+    assert found == [("person", "Zorvik"), ("person", "Anna Quelbert"), ("address", "12 Quimby Street")]
+    # A caller's own label needs no digit either.
+    own = train_tagger([(["the", "ship", name, "sailed"], ["-", "-", "ship", "-"]) for name in ("Aurora", "Borealis", "Castor")])
+    assert personal_data._tagged_spans(["the ship Pollux sailed"], own) == [[("ship", 9, 15)]]
+
+
+def test_few_false_finds_in_unseen_text():
+    tagger = train_tagger(personal_data.example_sentences())
+    rng = random.Random(9)
+    words = "river stone walks over the old bridge and sees water light garden market seldom before winter".split()
+    texts = [" ".join(" ".join(rng.choices(words, k=8)).capitalize() + "." for _ in range(30)) for _ in range(50)]
+    found = personal_data._tagged_spans(texts, tagger)
+    assert sum(map(len, found)) <= 12  # of 12,000 words
+
+
+def test_pieces_of_a_long_text_join_to_the_whole():
+    tagger = train_tagger(personal_data.example_sentences())
+    words = [word for sentence, _ in personal_data.example_sentences(2, seed=10) for word in sentence]
+    whole = tagger.decode([features(words)])[0]
+    assert (tagger.tag([[], words, ["one"], []])[1] == whole).all() and tagger.tag([]) == [] and len(tagger.tag([[]])) == 1
+
+
 def test_masking_keeps_rows_and_columns(spark):
     # Made-up addresses and numbers.
     rows = [(1, "write to x.y@mail.example or call (555) 555-0100 today", "a"), (None, None, "b"), (2, "", None), (3, "nothing here", "c")]
