@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from folhaflow.llm.tokenizer import load_encoding, rank_file
+from folhaflow.llm.tokenizer import rank_file, token_ids
 from folhaflow.runtime import read_table
 
 #: Tokens gathered before a batch of finished sequences is handed to Spark.
@@ -129,7 +129,7 @@ def pack_documents(
     the piece), ``length``, ``doc_tokens``, ``sequence_id``, ``offset`` in the
     sequence, and ``token_ids`` (little-endian unsigned 32-bit).
 
-    A NULL or empty text is one ``end_id``. Repeated ids are packed as separate
+    A NULL or empty text is one ``end_id``; a very long one fills many sequences. Repeated ids are packed as separate
     documents, a NULL id is kept, and other columns are ignored. The packing
     follows the row order of each partition, so read ``docs`` from a stored
     table if several results must agree.
@@ -148,7 +148,6 @@ def pack_documents(
     )
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = load_encoding(ranks)
         end = np.array([end_id], dtype="<u4")
         packer = _Packer(capacity, open_windows, min_piece, TaskContext.get().partitionId() << 33)
         out = None
@@ -161,7 +160,7 @@ def pack_documents(
                     + [("token_ids", pa.binary())]
                 )
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = encoding.encode_to_numpy(text.as_py() or "").astype("<u4", copy=False)
+                ids = token_ids(text.as_py() or "", ranks).astype("<u4", copy=False)
                 packer.add(doc_id, np.concatenate([ids, end]))
                 if packer.done_tokens >= _FLUSH_TOKENS:
                     yield packer.take(out)

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from folhaflow.llm.tokenizer import load_encoding, rank_file, token_byte_lengths
+from folhaflow.llm.tokenizer import rank_file, token_byte_lengths, token_ids
 from folhaflow.runtime import read_table
 
 #: What joins the fields of a document; it belongs to the field before it.
@@ -48,11 +48,11 @@ def section_tokens(
     in the field), ``start`` and ``end`` (code points in the joined text, with the
     line feed), ``n_tokens`` and ``n_crossing`` (those of its tokens that reach over
     a boundary). A NULL or empty field has one empty line. Repeated and NULL ids
-    stay as they are; other columns are ignored. Nothing is shuffled.
+    stay as they are; other columns are ignored, and a text of any length is encoded whole. Nothing is shuffled.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, sizes = load_encoding(ranks), token_byte_lengths(ranks)
+        sizes = token_byte_lengths(ranks)
         for batch in batches:
             rows, parts = [], []
             for i, values in enumerate(zip(*(c.to_pylist() for c in batch.columns[1:]), strict=True)):
@@ -60,7 +60,7 @@ def section_tokens(
                 text = _JOINER.join(values)
                 data = np.frombuffer(text.encode(), dtype=np.uint8)
                 sections = np.r_[0, np.flatnonzero(data == 0x0A) + 1]
-                ends = np.cumsum(sizes[encoding.encode_to_numpy(text)])
+                ends = np.cumsum(sizes[token_ids(text, ranks)])
                 holder, crossing = _holders(np.r_[0, ends[:-1]] if len(ends) else ends, ends, sections)
                 chars = np.r_[0, np.cumsum((data & 0xC0) != 0x80)]
                 lines = [value.count("\n") + 1 for value in values]

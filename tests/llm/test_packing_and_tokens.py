@@ -4,14 +4,22 @@ import random
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from folhaflow.llm.packing import pack_documents
 from folhaflow.llm.token_counts import section_tokens
-from folhaflow.llm.tokenizer import load_encoding, rank_file
+from folhaflow.llm.tokenizer import load_encoding, rank_file, token_ids
 
 SCHEMA = "doc_id long, text string, start string, length string"
 
 
+@pytest.fixture(scope="module")
+def library_ids():
+    """Ids by the tokenizers library, from the file beside the ranks."""
+    tokenizer = Tokenizer.from_file(rank_file().replace(".tiktoken", ".json"))
+    return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
+
+
 @pytest.fixture(scope="module")
 def texts():
     rng = random.Random(5)
@@ -21,17 +29,16 @@ def texts():
 
 
 @pytest.mark.parametrize("capacity,windows", [(64, 4), (256, 16)])
-def test_every_token_is_packed_once(spark, texts, capacity, windows):
+def test_every_token_is_packed_once(spark, texts, library_ids, capacity, windows):
     pieces = pack_documents(spark.createDataFrame(texts, SCHEMA).coalesce(2), rank_file(), capacity=capacity, open_windows=windows, min_piece=8).collect()
-    encoding = load_encoding(rank_file())
-    expected = sorted([*encoding.encode_ordinary(t or ""), 0] for _, t, _, _ in texts if t != texts[3][1])
+    expected = sorted([*library_ids(t), 0] for _, t, _, _ in texts if t != texts[3][1])
     whole = {}
     for p in pieces:
         assert len(p["token_ids"]) == 4 * p["length"]
         whole.setdefault(p["doc_id"], []).append((p["start"], np.frombuffer(p["token_ids"], "<u4").tolist()))
     # Document 3 stands twice in the table, so its pieces come twice.
     twice = whole.pop(3)
-    assert sum(len(ids) for _, ids in twice) == 2 * (len(encoding.encode_ordinary(texts[3][1])) + 1)
+    assert sum(len(ids) for _, ids in twice) == 2 * (len(library_ids(texts[3][1])) + 1)
     assert sorted(sum((ids for _, ids in sorted(parts)), []) for parts in whole.values()) == expected
 
     sequences = {}
@@ -49,13 +56,20 @@ def test_every_token_is_packed_once(spark, texts, capacity, windows):
     assert sorted(used)[2:] and min(sorted(used)[2:]) > capacity - 8
 
 
+@pytest.mark.parametrize("run", [" ", "\n", "<|endoftext|>"])
+def test_very_long_runs(spark, library_ids, run):
+    text = "a" + run * (2_000_000 // len(run)) + "b"
+    assert token_ids(text, rank_file()).tolist() == library_ids(text)
+    rows = spark.createDataFrame([(1, text, "x", "y")], SCHEMA)
+    assert pack_documents(rows, rank_file()).selectExpr("sum(length)").first()[0] == len(library_ids(text)) + 1
+
+
 def test_packing_an_empty_table(spark):
     assert pack_documents(spark.createDataFrame([], SCHEMA), rank_file()).count() == 0
 
 
-def test_section_counts_add_up(spark, texts):
+def test_section_counts_add_up(spark, texts, library_ids):
     rows = section_tokens(spark.createDataFrame(texts, SCHEMA), rank_file(), fields=("text", "start")).collect()
-    encoding = load_encoding(rank_file())
     by_id = {}
     for r in rows:
         by_id.setdefault(r["doc_id"], []).append(r)
@@ -64,7 +78,7 @@ def test_section_counts_add_up(spark, texts):
             continue
         joined = f"{text or ''}\n{other or ''}"
         found = by_id[doc_id]
-        assert sum(r["n_tokens"] for r in found) == len(encoding.encode_ordinary(joined))
+        assert sum(r["n_tokens"] for r in found) == len(library_ids(joined))
         assert len(found) == joined.count("\n") + 1
         assert [r["start"] for r in found][1:] == [r["end"] for r in found][:-1] and found[-1]["end"] == len(joined)
     assert any(r["n_crossing"] for r in rows)
