@@ -1,5 +1,5 @@
-"""Layer jobs: Bronze, Silver (with its quality report), Gold, the semantic catalog,
-the full refresh from received CSV files and the incremental Silver merge.
+"""Layer jobs: Bronze, Silver (with its quality report), Gold, the semantic catalog
+and the full refresh from received CSV files.
 
 Every layer is written with mode overwrite, so a rerun replaces its outputs;
 row counts are read back from what was written. Jobs return what they wrote,
@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from folhaflow.operators import quality, star
 from folhaflow.operators.layers import bronze_frame, check_source_columns, silver_frame
 from folhaflow.operators.views import conformed_fact
-from folhaflow.plans.common import RunContext, payroll_rows, receipt_slices, with_silver
+from folhaflow.plans.common import RunContext, payroll_rows, with_silver
 from folhaflow.plans.files import ingest_raw
 from folhaflow.plans.semantic import with_star
 from folhaflow.runtime import as_timestamp, broadcast_if_small, scratch_path, stored
@@ -424,46 +424,6 @@ def full_refresh(
     return spark.createDataFrame(counts, "layer string, table_name string, row_count bigint")
 
 
-# ---------------------------------------------------------------- incremental merge
-
-MERGE_COLUMNS = ["source_file", "received_at", "_row_hash", "ano_mes", "valor_vantagem_cents"]
-
-
-def merge_deliveries(batch: DataFrame, target_dir: str, run_time: datetime, batch_id: str) -> None:
-    """Add one batch of received rows to the stored Silver deliveries.
-
-    Each batch has its own folder in the target. Running a batch again, also
-    after a stop in the middle, replaces that folder and touches no other, so
-    no row of another batch can be lost. A delivery may span several batches.
-    """
-    silver = silver_frame(bronze_frame(batch, run_time, keep=("received_at",)), keep=("received_at",))
-    silver.withColumnRenamed("_source_file", "source_file").write.mode("overwrite").parquet(
-        os.path.join(target_dir, f"batch={batch_id}")
-    )
-
-
-def latest_deliveries(spark: SparkSession, target_dir: str) -> DataFrame:
-    """The rows of each file's latest delivery among all merged batches."""
-    rows = spark.read.option("basePath", target_dir).parquet(target_dir).drop("batch")
-    latest = stored(rows.groupBy("source_file").agg(F.max("received_at").alias("received_at")), "latest-deliveries")
-    return rows.join(broadcast_if_small(latest), ["source_file", "received_at"], "left_semi")
-
-
-def incremental_file_merge(
-    spark: SparkSession, data_dir: str, batches: int = 4, output_dir: str | None = None
-) -> DataFrame:
-    """Take the received rows in receipt order, in ``batches`` slices, merging each into Silver.
-
-    Returns the latest delivery of every file.
-    """
-    rows = payroll_rows(spark, data_dir)
-    ctx = RunContext.for_rows(rows)
-    target = os.path.join(output_dir or scratch_path(spark, "incremental"), "silver")
-    for i, batch in enumerate(receipt_slices(rows, batches)):
-        merge_deliveries(batch, target, ctx.run_time, str(i))
-    return latest_deliveries(spark, target).select(*MERGE_COLUMNS)
-
-
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 BRONZE_LOAD_SQL = with_silver("""
@@ -481,11 +441,6 @@ SELECT nome_municipio, codigo_unidade_gestora, descricao_unidade_gestora, cpf_cn
        codigo_cargo, descricao_cargo_limpa, cargo_pattern_valid
 FROM silver""")
 
-INCREMENTAL_FILE_MERGE_SQL = with_silver("""
-SELECT _source_file AS source_file, received_at, _row_hash, ano_mes, valor_vantagem_cents
-FROM silver
-WHERE (_source_file, received_at) IN (SELECT (source_file, MAX(received_at)) FROM payroll_rows GROUP BY source_file)""")
-
 GOLD_STAR_LOAD_SQL = with_star("SELECT * FROM fct_vantagens")
 
 SEMANTIC_PUBLISH_SQL = """

@@ -74,20 +74,21 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def parts_written(spark: SparkSession, path: str) -> int:
+def parts_written(spark: SparkSession, path: str, known: int = 0) -> int:
     """How many numbered parts of a table were written to the end, counted from part 0.
 
     A write that stopped in the middle leaves no success marker and does not count.
+    The first ``known`` parts are not looked up.
     """
-    n = 0
+    n = known
     while path_exists(spark, os.path.join(path, f"part={n}", "_SUCCESS")):
         n += 1
     return n
 
 
-def add_part(df: DataFrame, path: str) -> None:
+def add_part(df: DataFrame, path: str, known: int = 0) -> None:
     """Write ``df`` as the table's next part, over the remains of a stopped write."""
-    n = parts_written(df.sparkSession, path)
+    n = parts_written(df.sparkSession, path, known)
     df.write.mode("overwrite").parquet(os.path.join(path, f"part={n}"))
 
 

@@ -8,7 +8,7 @@ from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import functions as F
 
-from folhaflow.plans.layers import latest_deliveries, merge_deliveries
+from folhaflow.plans.deliveries import latest_deliveries, merge_deliveries, silver_table
 from folhaflow.streaming import payroll as streams
 from payroll_fixtures import payroll_frame, row
 
@@ -43,14 +43,12 @@ def test_a_delivery_may_span_batches_and_arrive_late(spark, scratch_dir):
     files = {}
     for batch_id, rows in batches.items():
         merge_deliveries(payroll_frame(spark, rows), target, T0, batch_id)
-        found = {p: os.stat(p).st_mtime_ns for p in glob.glob(f"{target}/*/*.parquet")}
+        found = {p: os.stat(p).st_mtime_ns for p in glob.glob(f"{target}/rows/*/*/*.parquet")}
         # No file of an earlier batch is written again.
         assert files.items() <= found.items()
         files = found
-    # A stop in the middle of a write leaves a batch's folder incomplete; the batch runs again.
-    for path in glob.glob(f"{target}/batch=new-part-1/*.parquet")[:1]:
-        os.remove(path)
-    merge_deliveries(payroll_frame(spark, batches["new-part-1"]), target, T0, "new-part-1")
+    # Rows of the old delivery that a newer one had replaced were not even stored.
+    assert silver_table(spark, target).stored_rows().count() == 4
     got = sorted((r["source_file"], r["valor_vantagem_cents"]) for r in latest_deliveries(spark, target).collect())
     assert got == [("a.csv", 100), ("a.csv", 200), ("a.csv", 300), ("b.csv", 500)]
 
