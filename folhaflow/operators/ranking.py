@@ -95,6 +95,7 @@ def rank_values(
     value_col: str,
     ranks: dict[str, Column],
     count_col: str = "n",
+    weight_col: str | None = None,
 ) -> DataFrame:
     """Exact order statistics per group.
 
@@ -103,6 +104,7 @@ def rank_values(
     value at that rank in ascending order (repeated values count). NULL
     values are left out (a group with none has count 0 and NULL values).
     One row per group: the group columns, the count and the ranked values.
+    With ``weight_col`` a row stands for that many equal values (0 for NULL).
 
     Values are first counted (map-side combined), so repeated amounts cost
     nothing; running counts then place each rank without a per-group sort.
@@ -110,7 +112,8 @@ def rank_values(
     # NULL values form a histogram row of weight 0 (count of the value), which
     # sorts last and is never hit; filtering them out instead would push the
     # value's whole derivation into the scan filter.
-    hist = df.groupBy(*group_cols, value_col).agg(F.count(value_col).alias("_c"))
+    weight = F.sum(weight_col) if weight_col else F.count(value_col)
+    hist = df.groupBy(*group_cols, value_col).agg(weight.alias("_c"))
     cum = running_count(hist, group_cols, [value_col], weight_col="_c", total_col=count_col)
     aggs = []
     for name, rank in ranks.items():

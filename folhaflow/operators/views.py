@@ -54,14 +54,21 @@ METRICS: dict[str, callable] = {
 MEDIAN_METRIC = "valor_vantagem_mediano"
 ALL_METRICS = list(METRICS) + [MEDIAN_METRIC]
 
+
+def half_sum(lower: str, upper: str) -> Column:
+    """Half the sum of two amounts, cut toward zero to cents."""
+    cents = F.expr(f"(CAST({lower} * 100 AS BIGINT) + CAST({upper} * 100 AS BIGINT)) div 2")
+    return (cents.cast("decimal(20,0)") / 100).cast("decimal(18,2)")
+
+
 def grouped_median(df: DataFrame, group_cols: list[str], out: str = MEDIAN_METRIC) -> DataFrame:
     """Exact median of the rounded amount per group, halved and cut toward zero."""
     ranked = rank_values(df, group_cols, AMOUNT, median_ranks("_n"), count_col="_n")
-    cents = F.expr("(CAST(_lo * 100 AS BIGINT) + CAST(_hi * 100 AS BIGINT)) div 2")
-    return ranked.select(*group_cols, (cents.cast("decimal(20,0)") / 100).cast("decimal(18,2)").alias(out))
+    return ranked.select(*group_cols, half_sum("_lo", "_hi").alias(out))
 
 
-def _join_null_safe(left: DataFrame, right: DataFrame, cols: list[str], how: str = "left") -> DataFrame:
+def join_null_safe(left: DataFrame, right: DataFrame, cols: list[str], how: str = "left") -> DataFrame:
+    """Join on columns of the same names, NULL matching NULL; the left side's columns stay."""
     r = right.select(*[F.col(c).alias(f"_r_{c}") for c in cols], *[c for c in right.columns if c not in cols])
     cond = None
     for c in cols:
@@ -90,7 +97,7 @@ def metric_query(rows: DataFrame, metrics: list[str], by: list[str]) -> DataFram
     result = df.groupBy(*by).agg(*plain) if plain else df.select(*by).distinct()
     if MEDIAN_METRIC in metrics:
         med = grouped_median(df, by)
-        result = _join_null_safe(result, med, by) if by else pair_single_rows(result, med)
+        result = join_null_safe(result, med, by) if by else pair_single_rows(result, med)
     return result.select(*by, *metrics)
 
 

@@ -3,12 +3,10 @@
 Everything is stored under one folder:
 
 - ``dims/<name>``: members with their keys. New members are added as parts.
-- ``fct_vantagens/batch=<id>``: the keyed rows of each batch, sorted by month in every file.
-- ``deliveries/batch=<id>``: which deliveries and months a batch holds, one row each.
+- ``fct_vantagens``: the keyed rows, in versions that hold each file's latest delivery only.
 - ``marts/<name>``: each refresh adds a part that holds the whole mart; the last one counts.
 
-A sent-again file replaces its earlier rows when the fact is read: :func:`current_fact`
-keeps the latest delivery of every file.
+A refresh ends with the fact's new version. One that stopped before that is done anew.
 """
 
 from __future__ import annotations
@@ -26,17 +24,17 @@ from folhaflow.operators.views import conformed_fact
 from folhaflow.plans.common import RunContext, payroll_rows, receipt_slices, with_silver
 from folhaflow.runtime import add_part, broadcast_if_small, parts_written, read_parts, scratch_path, stored
 from folhaflow.schema import DIMENSIONS, FACT_COLUMNS
+from folhaflow.sources.versions import VersionedTable
 
 MARTS = {
     "mart_vantagens_municipio": star.mart_vantagens_municipio,
     "mart_vantagens_unidade": star.mart_vantagens_unidade,
     "mart_vantagens_cargo": star.mart_vantagens_cargo,
 }
-_DELIVERY = ["_source_file", "received_at"]
 _FACT_SCHEMA = (
     "ano_mes string, competencia_date date, matricula_key bigint, municipio_key bigint, unidade_gestora_key bigint, "
     "cargo_key bigint, tipo_cargo string, data_admissao_date date, valor_vantagem_decimal string, "
-    "valor_vantagem_cents bigint, _row_hash string, _source_file string, received_at timestamp"
+    "valor_vantagem_cents bigint, _row_hash string, source_file string, received_at timestamp"
 )
 
 
@@ -66,21 +64,14 @@ def _keyed_members(silver: DataFrame, root: str, name: str) -> DataFrame:
     return found.where(F.col(key).isNotNull()).unionByName(numbered.select(*found.columns))
 
 
-def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema).option("basePath", path).parquet(path)
+def fact_table(spark: SparkSession, root: str) -> VersionedTable:
+    """The stored fact with all its versions."""
+    return VersionedTable(spark, os.path.join(root, "fct_vantagens"), _FACT_SCHEMA)
 
 
-def _deliveries(spark: SparkSession, root: str) -> DataFrame:
-    return _read_batches(spark, os.path.join(root, "deliveries"), "_source_file string, received_at timestamp, ano_mes string")
-
-
-def current_fact(spark: SparkSession, root: str, months: list[str] | None = None) -> DataFrame:
-    """The fact: one row for each row of every file's latest delivery, in the given months or all."""
-    rows = _read_batches(spark, os.path.join(root, "fct_vantagens"), _FACT_SCHEMA)
-    if months is not None:
-        rows = rows.where(F.col("ano_mes").isin(months))
-    latest = stored(_deliveries(spark, root).groupBy("_source_file").agg(F.max("received_at").alias("received_at")), "latest")
-    return rows.join(broadcast_if_small(latest), _DELIVERY, "left_semi").select(*FACT_COLUMNS)
+def current_fact(spark: SparkSession, root: str) -> DataFrame:
+    """The fact: one row for each row of every file's latest delivery."""
+    return fact_table(spark, root).read().select(*FACT_COLUMNS)
 
 
 def mart(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -93,27 +84,26 @@ def refresh_star(batch: DataFrame, root: str, run_time: datetime, batch_id: str)
     """Add one batch of received rows to the star under ``root`` and bring the marts up to date.
 
     Members keep their keys, and new ones get unused keys. Only the months that the
-    batch's files report, now or in an earlier delivery, are aggregated again. Running
-    a batch again, also after a stop at any point, replaces what it wrote before.
+    batch's files report, now or in the delivery before, are aggregated again. A batch
+    that was taken before changes nothing; one that stopped at any point is taken anew.
     """
     spark = batch.sparkSession
+    table = fact_table(spark, root)
+    if batch_id in table.batches():
+        return
     silver = stored(silver_from_rows(batch, run_time, keep=("received_at",)), "batch-silver")
     fact = silver
     for name, (key, cols) in DIMENSIONS.items():
         fact = star.lookup_key(fact, _keyed_members(silver, root, name), cols, key)
-    # Sorted, so that reading some months skips the other parts of each file.
-    fact.select(*FACT_COLUMNS, *_DELIVERY).sortWithinPartitions("ano_mes").write.mode("overwrite").parquet(
-        os.path.join(root, "fct_vantagens", f"batch={batch_id}")
-    )
-    silver.select(*_DELIVERY, "ano_mes").distinct().write.mode("overwrite").parquet(
-        os.path.join(root, "deliveries", f"batch={batch_id}")
-    )
-
-    sent = broadcast_if_small(stored(silver.select("_source_file").distinct(), "batch-files"))
-    touched = _deliveries(spark, root).join(sent, "_source_file", "left_semi").where("ano_mes IS NOT NULL")
-    # Months are few, and as values they reach the scan.
-    months = [r["ano_mes"] for r in touched.select("ano_mes").distinct().collect()]
-    rows = current_fact(spark, root, months)
+    fact = fact.withColumnRenamed("_source_file", "source_file").select(*table.schema.names)
+    new = table.store(fact.sortWithinPartitions("ano_mes"), F.lit(batch_id))
+    entries = stored(table.with_batch(new, batch_id), "next-fact")
+
+    # Months of the replaced deliveries and of the new ones. They are few, and as values they reach the scan.
+    before = table.entries().join(broadcast_if_small(new.select("source_file").distinct()), "source_file", "left_semi")
+    touched = table.read_entries(before).select("ano_mes").union(silver.select("ano_mes")).where("ano_mes IS NOT NULL")
+    months = [r["ano_mes"] for r in touched.distinct().collect()]
+    rows = table.read_entries(entries).where(F.col("ano_mes").isin(months)).select(*FACT_COLUMNS)
     names = ("dim_unidade_gestora", "dim_cargo", "dim_municipio")
     joined = stored(conformed_fact(rows, {name: dimension(spark, root, name) for name in names}), "touched-months")
     for name, build in MARTS.items():
@@ -122,6 +112,7 @@ def refresh_star(batch: DataFrame, root: str, run_time: datetime, batch_id: str)
         if parts_written(spark, path):
             fresh = fresh.unionByName(mart(spark, root, name).where(~F.col("ano_mes").isin(months)))
         add_part(fresh, path)
+    table.commit(entries)
 
 
 def incremental_star_refresh(

@@ -17,7 +17,8 @@ from pyspark.sql import types as T
 
 from folhaflow.operators import quality, star
 from folhaflow.operators.layers import bronze_frame, check_source_columns, silver_frame
-from folhaflow.operators.views import conformed_fact
+from folhaflow.operators.star_metrics import attribute_sources, star_metrics
+from folhaflow.operators.views import ALL_METRICS, conformed_fact
 from folhaflow.plans.common import RunContext, payroll_rows, with_silver
 from folhaflow.plans.files import ingest_raw
 from folhaflow.plans.semantic import with_star
@@ -214,6 +215,27 @@ def star_join(spark: SparkSession, data_dir: str, output_dir: str | None = None)
     return joined.select(*STAR_JOIN_COLUMNS)
 
 
+def metric_query(
+    spark: SparkSession,
+    data_dir: str,
+    metrics: list[str] | None = None,
+    by: list[str] | None = None,
+    gold_dir: str | None = None,
+) -> DataFrame:
+    """Named metrics by dimension attributes, from the stored star.
+
+    By default all seven by month and position type. ``gold_dir`` names the written
+    Gold tables; without it they are loaded from the received rows first.
+    """
+    if gold_dir is None:
+        root = scratch_path(spark, "metrics")
+        gold_star_load(spark, data_dir, root)
+        gold_dir = os.path.join(root, "gold")
+    by = by or ["ano_mes", "tipo_cargo"]
+    tables = {name: spark.read.parquet(os.path.join(gold_dir, name)) for name in ["fct_vantagens", *attribute_sources(by)]}
+    return star_metrics(tables["fct_vantagens"], tables, metrics or list(ALL_METRICS), by)
+
+
 # ---------------------------------------------------------------- semantic catalog
 
 _MEASURES_SQL = """
@@ -441,6 +463,24 @@ SELECT nome_municipio, codigo_unidade_gestora, descricao_unidade_gestora, cpf_cn
        codigo_cargo, descricao_cargo_limpa, cargo_pattern_valid
 FROM silver""")
 
+METRIC_QUERY_SQL = with_star("""
+, a AS (SELECT f.*, c.tipo_cargo AS dim_tipo, CAST(f.valor_vantagem_decimal AS DECIMAL(18,2)) AS a
+        FROM fct_vantagens f JOIN dim_cargo c USING (cargo_key)),
+ranked AS (SELECT ano_mes, dim_tipo, a, ROW_NUMBER() OVER (PARTITION BY ano_mes, dim_tipo ORDER BY a) AS r,
+                  COUNT(*) OVER (PARTITION BY ano_mes, dim_tipo) AS n FROM a WHERE a IS NOT NULL),
+med AS (SELECT ano_mes, dim_tipo,
+               CAST(TRUNC((MIN(CASE WHEN r = (n + 1) // 2 THEN a END) + MIN(CASE WHEN r = n // 2 + 1 THEN a END)) * 100 / 2)
+                    / 100 AS DECIMAL(18,2)) AS m
+        FROM ranked GROUP BY ano_mes, dim_tipo)
+SELECT g.ano_mes, g.dim_tipo AS tipo_cargo, g.quantidade_registros, g.matriculas_distintas, g.municipios_distintos,
+       g.unidades_gestoras_distintas, g.valor_vantagem_total, g.valor_vantagem_medio, med.m AS valor_vantagem_mediano
+FROM (SELECT ano_mes, dim_tipo, COUNT(*) AS quantidade_registros, COUNT(DISTINCT matricula_key) AS matriculas_distintas,
+             COUNT(DISTINCT municipio_key) AS municipios_distintos,
+             COUNT(DISTINCT unidade_gestora_key) AS unidades_gestoras_distintas,
+             CAST(SUM(a) AS DECIMAL(38,2)) AS valor_vantagem_total, CAST(SUM(a) AS DOUBLE) / COUNT(a) AS valor_vantagem_medio
+      FROM a GROUP BY ano_mes, dim_tipo) g
+LEFT JOIN med ON g.ano_mes IS NOT DISTINCT FROM med.ano_mes AND g.dim_tipo IS NOT DISTINCT FROM med.dim_tipo""")
+
 GOLD_STAR_LOAD_SQL = with_star("SELECT * FROM fct_vantagens")
 
 SEMANTIC_PUBLISH_SQL = """

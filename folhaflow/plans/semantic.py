@@ -92,20 +92,6 @@ def format_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.format_overview(vw_overview(spark, data_dir))
 
 
-def metric_query(
-    spark: SparkSession,
-    data_dir: str,
-    metrics: list[str] | None = None,
-    by: list[str] | None = None,
-) -> DataFrame:
-    """Named metrics by attributes; by default all seven by month and position type."""
-    return views.metric_query(
-        silver_of(spark, data_dir),
-        metrics or list(views.ALL_METRICS),
-        by or ["ano_mes", "tipo_cargo"],
-    )
-
-
 def small_cell_suppression(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Monthly measures by municipality and position type; cells under k registrations hidden."""
     cells = views.metric_query(
@@ -290,24 +276,6 @@ SELECT ano_mes, nome_municipio, tipo_cargo, matriculas_distintas < 5 AS suppress
        CASE WHEN matriculas_distintas >= 5 THEN valor_vantagem_medio END AS valor_vantagem_medio
 FROM v""")
 
-METRIC_QUERY_SQL = with_star("""
-, a AS (SELECT f.*, c.tipo_cargo AS dim_tipo, CAST(f.valor_vantagem_decimal AS DECIMAL(18,2)) AS a
-        FROM fct_vantagens f JOIN dim_cargo c USING (cargo_key)),
-ranked AS (SELECT ano_mes, dim_tipo, a, ROW_NUMBER() OVER (PARTITION BY ano_mes, dim_tipo ORDER BY a) AS r,
-                  COUNT(*) OVER (PARTITION BY ano_mes, dim_tipo) AS n FROM a WHERE a IS NOT NULL),
-med AS (SELECT ano_mes, dim_tipo,
-               CAST(TRUNC((MIN(CASE WHEN r = (n + 1) // 2 THEN a END) + MIN(CASE WHEN r = n // 2 + 1 THEN a END)) * 100 / 2)
-                    / 100 AS DECIMAL(18,2)) AS m
-        FROM ranked GROUP BY ano_mes, dim_tipo)
-SELECT g.ano_mes, g.dim_tipo AS tipo_cargo, g.quantidade_registros, g.matriculas_distintas, g.municipios_distintos,
-       g.unidades_gestoras_distintas, g.valor_vantagem_total, g.valor_vantagem_medio, med.m AS valor_vantagem_mediano
-FROM (SELECT ano_mes, dim_tipo, COUNT(*) AS quantidade_registros, COUNT(DISTINCT matricula_key) AS matriculas_distintas,
-             COUNT(DISTINCT municipio_key) AS municipios_distintos,
-             COUNT(DISTINCT unidade_gestora_key) AS unidades_gestoras_distintas,
-             CAST(SUM(a) AS DECIMAL(38,2)) AS valor_vantagem_total, CAST(SUM(a) AS DOUBLE) / COUNT(a) AS valor_vantagem_medio
-      FROM a GROUP BY ano_mes, dim_tipo) g
-LEFT JOIN med ON g.ano_mes IS NOT DISTINCT FROM med.ano_mes AND g.dim_tipo IS NOT DISTINCT FROM med.dim_tipo""")
-
 FORMAT_REPORT_SQL = with_star("""
 , o AS (SELECT COUNT(*) AS q, COUNT(DISTINCT matricula_key) AS mat, COUNT(DISTINCT municipio_key) AS mun,
                COUNT(DISTINCT unidade_gestora_key) AS uni,

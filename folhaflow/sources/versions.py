@@ -38,9 +38,9 @@ def _delivery() -> Column:
 class VersionedTable:
     """A table of rows with ``source_file`` and ``received_at`` under ``path``."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
         self.spark = spark
-        self.schema = schema
+        self.schema = spark.createDataFrame([], schema).schema
         self._rows = os.path.join(path, "rows")
         self._versions = os.path.join(path, "versions")
         self._seen = 0

@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
-import os
 from datetime import datetime, timedelta, timezone
 
+import pytest
+
 from folhaflow.plans.incremental_star import (
     INCREMENTAL_STAR_REFRESH_SQL,
     MARTS,
     current_fact,
     dimension,
+    fact_table,
     incremental_star_refresh,
     mart,
     refresh_star,
 )
 from folhaflow.schema import DIMENSIONS, FACT_COLUMNS
+from folhaflow.sources.versions import VersionedTable
 from oracle import compare
 from payroll_fixtures import payroll_frame, row
 
@@ -68,13 +71,29 @@ def test_deliveries_replace_and_keys_stay(spark, scratch_dir):
         "mart_vantagens_municipio": 3, "mart_vantagens_unidade": 3, "mart_vantagens_cargo": 2
     }
 
-    # An earlier batch again, then one that had stopped before its mart was complete.
+    # An earlier batch again changes nothing.
     refresh_star(payroll_frame(spark, BATCHES["0"]), scratch_dir, T0, "0")
+    assert _municipios(spark, scratch_dir) == EXPECTED and _keys(spark, scratch_dir) == keys
+    # The stored fact has no row that a newer delivery replaced.
+    assert fact_table(spark, scratch_dir).read().count() == 5
+
+
+@pytest.mark.parametrize("stop_at", ["store", "commit"])
+def test_a_stop_in_the_last_batch(spark, scratch_dir, monkeypatch, stop_at):
+    frames = {batch_id: payroll_frame(spark, rows) for batch_id, rows in BATCHES.items()}
+    refresh_star(frames["0"], scratch_dir, T0, "0")
+    before = sorted(current_fact(spark, scratch_dir).collect())
+
+    def stop(*args):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(VersionedTable, stop_at, stop)
+        refresh_star(frames["1"], scratch_dir, T0, "1")
+    assert sorted(current_fact(spark, scratch_dir).collect()) == before
+    for batch_id in ("1", "2"):
+        refresh_star(frames[batch_id], scratch_dir, T0, batch_id)
     assert _municipios(spark, scratch_dir) == EXPECTED
-    os.remove(os.path.join(scratch_dir, "marts", "mart_vantagens_municipio", "part=3", "_SUCCESS"))
-    refresh_star(payroll_frame(spark, BATCHES["1"]), scratch_dir, T0, "1")
-    assert _municipios(spark, scratch_dir) == EXPECTED
-    assert _keys(spark, scratch_dir) == keys
 
 
 def test_matches_reference_sql(spark, sf_tiny):

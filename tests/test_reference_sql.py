@@ -59,7 +59,7 @@ CASES = [
     (semantic.municipio_values, semantic.MUNICIPIO_VALUES_SQL),
     (semantic.totals_by_tipo_cargo, semantic.TOTALS_BY_TIPO_CARGO_SQL),
     (semantic.small_cell_suppression, semantic.SMALL_CELL_SUPPRESSION_SQL),
-    (semantic.metric_query, semantic.METRIC_QUERY_SQL),
+    (layers.metric_query, layers.METRIC_QUERY_SQL),
     (semantic.format_report, semantic.FORMAT_REPORT_SQL),
     (semantic.ptbr_csv_export, semantic.PTBR_CSV_EXPORT_SQL),
     (analytics.monthly_growth_municipio, analytics.MONTHLY_GROWTH_MUNICIPIO_SQL),
