@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from folhaflow.llm.word_lexicon import Lexicon, compile_lexicon
-from folhaflow.runtime import read_table, scratch_path
+from folhaflow.runtime import read_table, scratch_path, stored
 
 #: Vocabulary with word ends, looked up in a tokenizer folder.
 VOCABULARY_FILE = "word_bpe_49k.json"
@@ -64,11 +64,11 @@ def _split(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
     return np.cumsum(pc.list_value_length(lists).to_numpy(zero_copy_only=False)), lists.flatten()
 
 
-def frequent_words(docs: DataFrame, text_col: str, n_words: int) -> list[str]:
-    """The ``n_words`` most frequent words of all texts, ties by code point.
+def frequent_words(docs: DataFrame, text_col: str, share: float) -> list[str]:
+    """Words that make up at least ``share`` of all words, so ``1 / share`` at most.
 
-    Every task sends one count per distinct word of a block, so a very frequent
-    word costs one row per block.
+    Every task sends one count per distinct word of a block. A word met once in a
+    block adds nothing there: most words are rare, and frequent ones come again.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,14 +78,20 @@ def frequent_words(docs: DataFrame, text_col: str, n_words: int) -> list[str]:
                 counts = pc.value_counts(words)
                 word, n = counts.field("values"), counts.field("counts")
                 size = pc.binary_length(word)
-                usable = pc.and_(pc.greater(size, 0), pc.less_equal(size, _LONGEST_WORD))
+                usable = pc.and_(pc.greater(n, 1), pc.and_(pc.greater(size, 0), pc.less_equal(size, _LONGEST_WORD)))
                 yield pa.RecordBatch.from_arrays(
-                    [word.filter(usable).cast(pa.string()), n.filter(usable)], names=["word", "n"]
+                    [
+                        pa.concat_arrays([word.filter(usable).cast(pa.string()), pa.nulls(1, pa.string())]),
+                        pa.concat_arrays([n.filter(usable), pa.array([len(words)])]),
+                    ],
+                    names=["word", "n"],
                 )
 
     counted = docs.select(F.col(text_col).cast("string")).mapInArrow(count, "word string, n long")
-    top = counted.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(n_words)
-    return [row["word"] for row in top.collect()]
+    counted = stored(counted.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
+    # The row without a word has the number of all words.
+    total = counted.where("word IS NULL").agg(F.sum("n")).first()[0] or 0
+    return [row["word"] for row in counted.where(F.col("word").isNotNull() & (F.col("n") >= share * total)).collect()]
 
 
 def _publish(spark: SparkSession, lexicon: np.ndarray) -> str:
@@ -132,11 +138,11 @@ def _encode_words(words: pa.Array, lexicon: Lexicon, tokenizer: Tokenizer) -> tu
 
 
 def encode_texts(
-    docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text", n_words: int = 1 << 16
+    docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text", share: float = 1e-5
 ) -> DataFrame:
     """Encode whole texts with the word-end BPE vocabulary of the file ``vocabulary``.
 
-    The ``n_words`` most frequent words of all texts are encoded once and compiled
+    Words that make up at least ``share`` of all words are encoded once and compiled
     into an automaton, which every executor memory-maps. Words that it lacks are
     merged by the vocabulary's own rules, so the size of the lexicon changes the
     speed and never an id. White space separates words and leaves no token. A
@@ -148,7 +154,7 @@ def encode_texts(
     block of texts at a time. Nothing but word counts is shuffled.
     """
     spark = docs.sparkSession
-    words = sorted((word.encode(), word) for word in frequent_words(docs, text_col, n_words))
+    words = sorted((word.encode(), word) for word in frequent_words(docs, text_col, share))
     tokenizer = _tokenizer(vocabulary)
     name = _publish(spark, compile_lexicon([w for w, _ in words], [_word_ids(tokenizer, w) for _, w in words]))
 

@@ -22,10 +22,10 @@ def texts():
     return [*made, *odd, made[0]]
 
 
-@pytest.mark.parametrize("n_words", [0, 5, 1000])
-def test_equals_the_library_for_any_lexicon(spark, texts, n_words):
+@pytest.mark.parametrize("share", [2, 0.05, 0])
+def test_equals_the_library_for_any_lexicon(spark, texts, share):
     rows = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)] + [(None, "river", "x")], SCHEMA)
-    decoded = decode_tokens(encode_texts(rows, vocabulary_file(), n_words=n_words), vocabulary_file()).collect()
+    decoded = decode_tokens(encode_texts(rows, vocabulary_file(), share=share), vocabulary_file()).collect()
     found = {r["doc_id"]: (np.frombuffer(r["token_ids"], "<u4").tolist(), r["decoded"]) for r in decoded}
     library = Tokenizer.from_file(vocabulary_file())
     assert len(decoded) == len(texts) + 1
