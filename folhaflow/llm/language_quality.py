@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -38,34 +37,39 @@ def _character_classes() -> np.ndarray:
 _CHARACTERS = _character_classes()
 
 
-def _grams(text: str) -> np.ndarray:
-    """Codes of the n-grams that end at each character."""
-    points = np.frombuffer(text.encode("utf-32-le", "replace"), dtype=np.uint32)
-    symbols = np.zeros(len(points) + ORDER - 1, dtype=np.int32)
-    symbols[ORDER - 1 :] = np.where(points < 0x250, _CHARACTERS[np.minimum(points, 0x24F)], 63)
-    codes = symbols[ORDER - 1 :].copy()
-    for back in range(1, ORDER):
-        codes |= symbols[ORDER - 1 - back : len(symbols) - back] << (BITS * back)
-    return codes
+def _grams(text: str) -> Iterator[np.ndarray]:
+    """Codes of the n-grams that end at each character, a block of the text at a time."""
+    for start in range(0, len(text), _BLOCK_CHARS):
+        # Each block begins with the characters before it, so that no n-gram is cut.
+        before = min(start, ORDER - 1)
+        points = np.frombuffer(text[start - before : start + _BLOCK_CHARS].encode("utf-32-le", "replace"), dtype=np.uint32)
+        symbols = np.zeros(len(points) - before + ORDER - 1, dtype=np.int32)
+        symbols[ORDER - 1 - before :] = np.where(points < 0x250, _CHARACTERS[np.minimum(points, 0x24F)], 63)
+        codes = symbols[ORDER - 1 :].copy()
+        for back in range(1, ORDER):
+            codes |= symbols[ORDER - 1 - back : len(symbols) - back] << (BITS * back)
+        yield codes
 
 
 def count_grams(texts: DataFrame, text_col: str = "text") -> DataFrame:
-    """Occurrences of every n-gram: ``gram, n``. Each task adds up its own texts first."""
+    """Occurrences of every n-gram: ``gram, n``. Each task adds up blocks of its texts first."""
+
+    def counted(waiting: list[np.ndarray]) -> pa.RecordBatch:
+        grams, n = np.unique(np.concatenate(waiting), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(grams.astype(np.int64)), pa.array(n)], names=["gram", "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, one = np.zeros(1 << (BITS * ORDER), dtype=np.uint32), np.uint32(1)
+        waiting, size = [], 0
         for batch in batches:
-            waiting, size = [], 0
-            for text in batch.column(0).to_pylist():
-                waiting.append(_grams(text or ""))
-                size += len(waiting[-1])
-                if size >= _BLOCK_CHARS:
-                    np.add.at(total, np.concatenate(waiting), one)
+            for text in batch.column(0):
+                for codes in _grams(text.as_py() or ""):
+                    waiting.append(codes)
+                    size += len(codes)
+                if size >= 4 * _BLOCK_CHARS:
+                    yield counted(waiting)
                     waiting, size = [], 0
-            if waiting:
-                np.add.at(total, np.concatenate(waiting), one)
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen].astype(np.int64))], names=["gram", "n"])
+        if waiting:
+            yield counted(waiting)
 
     return texts.select(text_col).mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
 
@@ -91,12 +95,11 @@ class LanguageModel:
     def __init__(self, seen: list[tuple[np.ndarray, np.ndarray]], held: list[tuple[np.ndarray, np.ndarray]]):
         self.seen, self.held = seen, held
 
-    def __getstate__(self) -> dict:
-        return {"seen": self.seen, "held": self.held}
-
-    @cached_property
     def log_probabilities(self) -> np.ndarray:
-        """Of each n-gram's last character after the others; filled once per Python worker."""
+        """Of each n-gram's last character after the others.
+
+        The table takes 64 MB, so a task fills its own and lets it go at its end.
+        """
         lower = np.full(_CLASSES, 1 / _CLASSES, dtype=np.float32)
         for order, ((grams, share), (contexts, left)) in enumerate(zip(self.seen, self.held, strict=True)):
             rest = np.ones(_CLASSES**order, dtype=np.float32)
@@ -106,9 +109,13 @@ class LanguageModel:
             lower[grams] += share
         return np.log(lower, out=lower)
 
-    def perplexity(self, text: str) -> float | None:
-        """Per character; None for an empty text."""
-        return float(np.exp(-self.log_probabilities[_grams(text)].mean(dtype=np.float64))) if text else None
+
+def perplexity(text: str, log_probabilities: np.ndarray) -> float | None:
+    """Per character; None for an empty text."""
+    if not text:
+        return None
+    total = sum(float(log_probabilities[codes].sum(dtype=np.float64)) for codes in _grams(text))
+    return float(np.exp(-total / len(text)))
 
 
 def train_language_model(texts: DataFrame, text_col: str = "text") -> LanguageModel:
@@ -149,8 +156,9 @@ def _with_perplexity(docs: DataFrame, model: Broadcast, text_col: str, columns:
     place = sent.index(text_col)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chances = model.value.log_probabilities()
         for batch in batches:
-            found = [model.value.perplexity(text.as_py() or "") for text in batch.column(place)]
+            found = [perplexity(text.as_py() or "", chances) for text in batch.column(place)]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[: len(columns)], pa.array(found, pa.float64())], names=[*columns, "perplexity"]
             )

@@ -7,7 +7,15 @@ import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from folhaflow.llm.language_quality import _CLASSES, judge_documents, toxic_labels, train_language_model, trusted_labels
+from folhaflow.llm.language_quality import (
+    _BLOCK_CHARS,
+    _CLASSES,
+    _grams,
+    judge_documents,
+    toxic_labels,
+    train_language_model,
+    trusted_labels,
+)
 
 
 def _sentences(rng, n):
@@ -18,10 +26,18 @@ def _sentences(rng, n):
 def test_probabilities_sum_to_one(spark):
     rng = random.Random(1)
     table = spark.createDataFrame([(_sentences(rng, 20),) for _ in range(30)] + [(None,), ("",)], "text string")
-    chances = np.exp(train_language_model(table).log_probabilities.astype(np.float64)).reshape(-1, _CLASSES)
+    chances = np.exp(train_language_model(table).log_probabilities().astype(np.float64)).reshape(-1, _CLASSES)
     assert np.allclose(chances.sum(axis=1), 1, atol=1e-4) and chances.min() > 0
 
 
+def test_long_texts_are_read_in_blocks():
+    rng = random.Random(4)
+    text = "".join(rng.choices("abcé漢 .", k=_BLOCK_CHARS + 500))
+    first, second = _grams(text)
+    # The last n-grams of a text depend on its last characters only.
+    assert np.array_equal(np.concatenate([first, second])[-600:], next(_grams(text[-603:]))[3:])
+
+
 def test_noise_is_rejected_and_unseen_clean_text_kept(spark):
     rng = random.Random(2)
     rows = [(i, _sentences(rng, rng.randint(1, 30)), rng.choice(["en", None, "xx"]), 0) for i in range(200)]
