@@ -297,8 +297,16 @@ def mask(text: str, spans: list[Span]) -> str:
     return "".join([*parts, text[done:]])
 
 
-def mask_personal_data(docs: DataFrame, labelled: list[tuple[list[str], list[str]]], text_col: str = "text") -> DataFrame:
-    """Replace the personal data in ``text_col``; all columns and rows stay, and a NULL text stays NULL."""
+def mask_personal_data(
+    docs: DataFrame,
+    labelled: list[tuple[list[str], list[str]]],
+    text_col: str = "text",
+    leave: tuple[str, ...] = (),
+) -> DataFrame:
+    """Replace the personal data in ``text_col``, but for kinds in ``leave``.
+
+    All columns and rows stay, and a NULL text stays NULL.
+    """
     tagger = train_tagger(labelled)
     place = docs.columns.index(text_col)
 
@@ -306,6 +314,7 @@ def mask_personal_data(docs: DataFrame, labelled: list[tuple[list[str], list[str
         for batch in batches:
             texts = batch.column(place).to_pylist()
             found = _find([text or "" for text in texts], tagger)
+            found = [[span for span in spans if span[0] not in leave] for spans in found]
             masked = [text and mask(text, spans) for text, spans in zip(texts, found, strict=True)]
             yield batch.set_column(place, batch.schema.field(place), pa.array(masked, batch.column(place).type))
 

@@ -122,3 +122,7 @@ def test_masking_keeps_rows_and_columns(spark):
         spark.createDataFrame(rows, "doc_id long, text string, spans string"), personal_data.example_sentences()
     )
     assert [tuple(r) for r in masked.collect()] == [(1, "write to <email> or call <local_phone> today", "a"), *rows[1:]]
+    some = personal_data.mask_personal_data(
+        spark.createDataFrame(rows[:1], "doc_id long, text string, spans string"), personal_data.example_sentences(), leave=("local_phone",)
+    )
+    assert some.first()["text"] == "write to <email> or call (555) 555-0100 today"
