@@ -55,8 +55,11 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def mask_private_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Put the kind of personal data in its place, and count the characters again."""
-    masked = mask_personal_data(docs, example_sentences())
+    """Put the kind of personal data in its place, and count the characters again.
+
+    Names and addresses stay: the tagger takes too many harmless words for them.
+    """
+    masked = mask_personal_data(docs, example_sentences(), leave=("person", "address"))
     return masked.withColumn("n_chars", F.char_length("text").cast("long"))
 
 
