@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from folhaflow.plans import analytics, deliveries, files, layers, profiling, semantic
+from folhaflow.plans import analytics, deliveries, dimensions, files, layers, profiling, semantic
 from folhaflow.streaming import payroll as streams
 from oracle import compare
 
@@ -39,6 +39,7 @@ CASES = [
     (layers.bronze_load, layers.BRONZE_LOAD_SQL),
     (layers.silver_load, layers.SILVER_LOAD_SQL),
     (layers.gold_star_load, layers.GOLD_STAR_LOAD_SQL),
+    (dimensions.dim_matricula_refresh, semantic.DIM_MATRICULA_SQL),
     (deliveries.incremental_file_merge, deliveries.INCREMENTAL_FILE_MERGE_SQL),
     (deliveries.silver_versions, deliveries.SILVER_VERSIONS_SQL),
     (layers.semantic_publish, layers.SEMANTIC_PUBLISH_SQL),
