@@ -122,6 +122,51 @@ def rank_values(
     return cum.groupBy(*group_cols).agg(F.max(count_col).alias(count_col), *aggs)
 
 
+#: Most distinct values that the middle of a table is narrowed down to.
+MAX_MIDDLE_VALUES = 50_000
+
+#: With fewer, the margin below may hold more values than allowed and narrowing would not end.
+MIN_MIDDLE_VALUES = 5_000
+
+#: How far around the wanted ranks a quantile sketch is asked, and its accuracy.
+_MARGIN, _ACCURACY = 0.0005, 10_000
+
+
+def middle_bounds(value_col: str, low_share: float = 0.5, high_share: float = 0.5) -> Column:
+    """Two values that have the ranks at the given shares of all values between them."""
+    shares = [max(low_share - _MARGIN, 0.0), min(high_share + _MARGIN, 1.0)]
+    return F.percentile_approx(value_col, shares, _ACCURACY)
+
+
+def middle_values(
+    df: DataFrame, value_col: str, n: int, bounds: list[int], max_values: int = MAX_MIDDLE_VALUES
+) -> tuple[int, int]:
+    """The exact lower and upper middle of ``n`` whole numbers, without sorting them.
+
+    ``bounds`` come from ``middle_bounds`` over the same rows. Values between them are
+    counted one by one, all smaller ones together. Where too many different
+    values lie between, new bounds are drawn inside the old ones. NULL values do not count.
+    """
+    value, max_values = F.col(value_col), max(max_values, MIN_MIDDLE_VALUES)
+    ranks = (n + 1) // 2, n // 2 + 1
+    while True:
+        low, high = bounds
+        inside = value.between(low, high)
+        counted = df.where(value <= high).groupBy(F.when(inside, value).alias("v")).agg(F.count("*").alias("c"))
+        rows = counted.limit(max_values + 2).collect()
+        if len(rows) <= max_values + 1:
+            break
+        below, held = df.agg(F.count_if(value < low), F.count_if(inside)).first()
+        shares = [(rank - below) / held for rank in ranks]
+        bounds = df.where(inside).agg(middle_bounds(value_col, *shares)).first()[0]
+    found, seen = [], 0
+    # The row without a value has all smaller ones.
+    for row in sorted(rows, key=lambda r: (r["v"] is not None, r["v"] or 0)):
+        seen += row["c"]
+        found += [row["v"]] * sum(seen - row["c"] < rank <= seen for rank in ranks)
+    return found[0], found[1]
+
+
 def nearest_rank(q: float, count_col: str = "n") -> Column:
     """Rank of the q-quantile by nearest rank: smallest r with r >= q * n."""
     # Decimal arithmetic: 0.9 * 30 must be exactly 27, not 27.000000000000004.

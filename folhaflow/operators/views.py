@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from folhaflow.functions.amounts import amount_as_decimal
-from folhaflow.operators.ranking import median_ranks, rank_values
+from folhaflow.operators.ranking import median_ranks, middle_bounds, middle_values, rank_values
 
 AMOUNT = "_amount"
 
@@ -55,10 +56,13 @@ MEDIAN_METRIC = "valor_vantagem_mediano"
 ALL_METRICS = list(METRICS) + [MEDIAN_METRIC]
 
 
+def _cents_as_amount(cents: Column) -> Column:
+    return (cents.cast("decimal(20,0)") / 100).cast("decimal(18,2)")
+
+
 def half_sum(lower: str, upper: str) -> Column:
     """Half the sum of two amounts, cut toward zero to cents."""
-    cents = F.expr(f"(CAST({lower} * 100 AS BIGINT) + CAST({upper} * 100 AS BIGINT)) div 2")
-    return (cents.cast("decimal(20,0)") / 100).cast("decimal(18,2)")
+    return _cents_as_amount(F.expr(f"(CAST({lower} * 100 AS BIGINT) + CAST({upper} * 100 AS BIGINT)) div 2"))
 
 
 def grouped_median(df: DataFrame, group_cols: list[str], out: str = MEDIAN_METRIC) -> DataFrame:
@@ -125,16 +129,24 @@ def vw_evolucao_mensal(rows: DataFrame) -> DataFrame:
 
 
 def vw_overview(rows: DataFrame) -> DataFrame:
-    """One row of headline figures over the whole fact."""
-    df = with_amount(rows)
-    head = df.agg(
+    """One row of headline figures over the whole fact.
+
+    The figures and the bounds of the median come from one pass, the median
+    itself from a second one that counts the amounts between these bounds.
+    """
+    df = with_amount(rows).withColumn("_cents", (F.col(AMOUNT) * 100).cast("long"))
+    figures = df.agg(
         *[METRICS[m]().alias(m) for m in METRICS],
         # Six-digit periods compare the same as numbers; an integer max keeps
         # the aggregate hash-based.
         F.lpad(F.max(F.col("ano_mes").cast("int")).cast("string"), 6, "0").alias("ultima_competencia"),
+        F.count("_cents").alias("_n"),
+        middle_bounds("_cents").alias("_bounds"),
     )
-    med = grouped_median(df, [])
-    return pair_single_rows(head, med).select(*METRICS, MEDIAN_METRIC, "ultima_competencia")
+    head = figures.first()
+    lower, upper = middle_values(df, "_cents", head["_n"], head["_bounds"]) if head["_n"] else (None, None)
+    one = df.sparkSession.createDataFrame([(*head, lower, upper)], T.StructType([*figures.schema, *(T.StructField(c, T.LongType()) for c in ("_lo", "_hi"))]))
+    return one.withColumn(MEDIAN_METRIC, _cents_as_amount(F.expr("(_lo + _hi) div 2"))).select(*METRICS, MEDIAN_METRIC, "ultima_competencia")
 
 
 def conformed_fact(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
