@@ -6,7 +6,19 @@ import os
 
 import pytest
 
-from folhaflow.plans import analytics, deliveries, dimensions, files, layers, profiling, semantic
+from folhaflow.plans import (
+    analytics,
+    change_feed,
+    deliveries,
+    delivery_gate,
+    dimensions,
+    files,
+    layers,
+    movements,
+    profiling,
+    quality_history,
+    semantic,
+)
 from folhaflow.streaming import payroll as streams
 from oracle import compare
 
@@ -42,6 +54,12 @@ CASES = [
     (dimensions.dim_matricula_refresh, semantic.DIM_MATRICULA_SQL),
     (deliveries.incremental_file_merge, deliveries.INCREMENTAL_FILE_MERGE_SQL),
     (deliveries.silver_versions, deliveries.SILVER_VERSIONS_SQL),
+    (quality_history.quality_report_refresh, quality_history.QUALITY_REPORT_REFRESH_SQL),
+    (delivery_gate.delivery_quality_gate, delivery_gate.DELIVERY_QUALITY_GATE_SQL),
+    (change_feed.delivery_change_feed, change_feed.DELIVERY_CHANGE_FEED_SQL),
+    (movements.trailing_year_municipio, movements.TRAILING_YEAR_MUNICIPIO_SQL),
+    (movements.payroll_change_bridge, movements.PAYROLL_CHANGE_BRIDGE_SQL),
+    (movements.matricula_identity_profile, movements.MATRICULA_IDENTITY_PROFILE_SQL),
     (layers.semantic_publish, layers.SEMANTIC_PUBLISH_SQL),
     (semantic.dim_municipio, semantic.DIM_MUNICIPIO_SQL),
     (semantic.dim_unidade_gestora, semantic.DIM_UNIDADE_GESTORA_SQL),
