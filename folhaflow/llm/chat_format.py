@@ -16,87 +16,129 @@ _TURNS = "array<struct<role string, text string>>"
 class Layout:
     """How records of one shape become turns.
 
-    ``paths`` are the nested field paths of the shape, lists marked ``[]``.
     ``turns`` gives, in order, either (role, path of a text) pairs, or one
     (path of a list, role field, text field) triple for a list of messages.
     """
 
-    paths: tuple[str, ...]
     turns: tuple[tuple[str, ...], ...]
 
+    def paths(self) -> list[str]:
+        """The nested field paths that a record needs for this layout, lists marked ``[]``."""
+        if len(self.turns[0]) == 3:
+            items, role, content = self.turns[0]
+            return [f"{items}[].{role}", f"{items}[].{content}"]
+        return [path for _, path in self.turns]
 
-#: Shapes of published instruction and dialogue sets.
+
+#: Shapes of published instruction and dialogue sets. Lists of messages come before single texts.
 LAYOUTS = (
-    Layout(("messages[].content", "messages[].role"), (("messages", "role", "content"),)),
-    Layout(("conversations[].from", "conversations[].value"), (("conversations", "from", "value"),)),
-    Layout(("turns[].role", "turns[].text"), (("turns", "role", "text"),)),
-    Layout(("prompt", "response"), (("user", "prompt"), ("assistant", "response"))),
-    Layout(("completion", "prompt"), (("user", "prompt"), ("assistant", "completion"))),
-    Layout(("instruction", "output"), (("user", "instruction"), ("assistant", "output"))),
-    Layout(("input", "instruction", "output"), (("system", "instruction"), ("user", "input"), ("assistant", "output"))),
-    Layout(("answer", "question", "system"), (("system", "system"), ("user", "question"), ("assistant", "answer"))),
+    Layout((("messages", "role", "content"),)),
+    Layout((("conversations", "from", "value"),)),
+    Layout((("conversation", "role", "content"),)),
+    Layout((("turns", "role", "text"),)),
+    Layout((("system", "instruction"), ("user", "input"), ("assistant", "output"))),
+    Layout((("system", "system"), ("user", "question"), ("assistant", "answer"))),
+    Layout((("user", "question"), ("assistant", "answer"))),
+    Layout((("user", "instruction"), ("assistant", "output"))),
+    Layout((("user", "prompt"), ("assistant", "response"))),
+    Layout((("user", "prompt"), ("assistant", "completion"))),
 )
 
 #: Other names of the canonical roles.
 ROLE_NAMES = {"human": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant"}
 
 
+#: What a variant's schema text is made of, apart from the types of single values.
+_SCHEMA_PARTS = r"(?:`(?:[^`]|``)*`|\w+): |OBJECT<|ARRAY<|>"
+
+
 def field_paths(record: Column) -> Column:
-    """Sorted nested field paths of a variant, joined by commas, without value types."""
-    schema = F.schema_of_variant(record)
-    # OBJECT<messages: ARRAY<OBJECT<content: STRING, role: STRING>>> and the like:
-    # an object of plain fields, or one list of such objects.
-    inner = F.regexp_extract(schema, r"^OBJECT<(\w+): ARRAY<OBJECT<(.*)>>>$", 2)
-    parent = F.regexp_extract(schema, r"^OBJECT<(\w+): ARRAY<OBJECT<.*>>>$", 1)
-    flat = F.regexp_extract(schema, r"^OBJECT<(.*)>$", 1)
-    nested = parent != ""
-    names = F.transform(
-        F.split(F.when(nested, inner).otherwise(flat), ", "), lambda field: F.regexp_replace(field, ": .*$", "")
-    )
-    prefix = F.when(nested, F.concat(parent, F.lit("[]."))).otherwise("")
-    return F.array_join(F.transform(F.array_sort(names), lambda name: F.concat(prefix, name)), ",")
+    """Nested field paths of a variant at every depth, lists marked ``[]``, without value types.
+
+    The schema text is read part by part: ``open`` holds what stands before the
+    fields of each object or list that has not ended yet.
+    """
 
+    def read(state: Column, part: Column) -> Column:
+        path, open_, paths = state["path"], state["open"], state["paths"]
+        name = F.concat(F.element_at(open_, -1), F.regexp_replace(part, ": $", ""))
+        inside = F.when(path == "", "").otherwise(F.concat(path, F.lit(".")))
 
-def _turns(record: Column, layout: Layout) -> Column:
-    """The turns of a record of this layout."""
+        def state_of(path: Column, open_: Column, paths: Column) -> Column:
+            return F.struct(path.alias("path"), open_.alias("open"), paths.alias("paths"))
+
+        return (
+            F.when(part == "OBJECT<", state_of(path, F.array_append(open_, inside), paths))
+            .when(part == "ARRAY<", state_of(F.concat(path, F.lit("[]")), F.array_append(open_, F.lit("")), paths))
+            .when(part == ">", state_of(path, F.slice(open_, 1, F.size(open_) - 1), paths))
+            .otherwise(state_of(name, open_, F.array_append(paths, name)))
+        )
 
-    def text(path: str) -> Column:
-        return F.try_variant_get(record, f"$.{path}", "string")
+    nothing = F.array().cast("array<string>")
+    start = F.struct(F.lit("").alias("path"), nothing.alias("open"), nothing.alias("paths"))
+    parts = F.regexp_extract_all(F.schema_of_variant(record), F.lit(_SCHEMA_PARTS), F.lit(0))
+    return F.aggregate(parts, start, read, lambda state: F.array_sort(state["paths"]))
 
+
+def _text(value: Column) -> Column:
+    """A text that is held as a string, as an object with a field ``text``, or as a list of these."""
+
+    def single(part: Column) -> Column:
+        plain = F.when(~F.schema_of_variant(part).startswith("OBJECT<"), F.try_variant_get(part, "$", "string"))
+        return F.coalesce(plain, F.try_variant_get(part, "$.text", "string"))
+
+    parts = F.transform(F.try_variant_get(value, "$", "array<variant>"), single)
+    return F.when(F.schema_of_variant(value).startswith("ARRAY<"), F.array_join(parts, "")).otherwise(single(value))
+
+
+def _turns(record: Column, layout: Layout) -> Column:
+    """The turns of a record of this layout."""
     if len(layout.turns[0]) == 3:
         items, role, content = layout.turns[0]
-        listed = F.try_variant_get(record, f"$.{items}", f"array<struct<`{role}` string, `{content}` string>>")
-        return F.transform(listed, lambda t: F.struct(t[role].alias("role"), t[content].alias("text")))
-    return F.array(*[F.struct(F.lit(role).alias("role"), text(path).alias("text")) for role, path in layout.turns])
+        listed = F.try_variant_get(record, f"$.{items}", f"array<struct<`{role}` string, `{content}` variant>>")
+        return F.transform(listed, lambda t: F.struct(t[role].alias("role"), _text(t[content]).alias("text")))
+    texts = [(role, _text(F.try_variant_get(record, f"$.{path}", "variant"))) for role, path in layout.turns]
+    return F.array(*[F.struct(F.lit(role).alias("role"), text.alias("text")) for role, text in texts])
 
 
 def canonical_turns(records: DataFrame, record_col: str, layouts: tuple[Layout, ...] = LAYOUTS) -> DataFrame:
     """Add ``fingerprint`` and ``turns`` to records held as variants.
 
-    The fingerprint is the hash of a record's nested field paths. It selects
-    the layout, and the layout's mapping gives the turns. A NULL text is
+    The fingerprint is the hash of a record's nested field paths. A layout fits when
+    the hashes of all paths that it needs are among the record's, so further fields
+    do not matter; the first of ``layouts`` that fits gives the turns. A NULL text is
     empty and a NULL role too; other names of a role become the canonical one. A
     record of an unknown shape, also NULL or without any message, has NULL turns,
     so that its fingerprint can be counted and a layout added.
     """
-    marked = records.withColumn("fingerprint", F.xxhash64(field_paths(F.col(record_col))))
+
+    def marks(paths: Column) -> Column:
+        hashes = F.transform(paths, lambda path: F.xxhash64(path))
+        fits = [F.size(F.array_except(F.array(*[F.xxhash64(F.lit(p)) for p in x.paths()]), hashes)) == 0 for x in layouts]
+        first = F.coalesce(*[F.when(fit, F.lit(i)) for i, fit in enumerate(fits)])
+        return F.struct(F.xxhash64(F.array_join(paths, ",")).alias("hash"), first.alias("layout"))
+
+    # The list of one entry makes the paths a value that is computed once.
+    marked = records.withColumn("fingerprint", F.transform(F.array(field_paths(F.col(record_col))), marks)[0])
     chosen = reduce(
-        lambda rest, layout: F.when(
-            F.col("fingerprint") == F.xxhash64(F.lit(",".join(sorted(layout.paths)))), _turns(F.col(record_col), layout)
-        ).otherwise(rest),
-        reversed(layouts),
+        lambda rest, i: F.when(F.col("fingerprint.layout") == i, _turns(F.col(record_col), layouts[i])).otherwise(rest),
+        reversed(range(len(layouts))),
         F.lit(None).cast(_TURNS),
     )
     names = F.create_map(*[F.lit(x) for pair in ROLE_NAMES.items() for x in pair])
-    return marked.withColumn("turns", chosen).withColumn(
-        "turns",
-        F.transform(
+    return (
+        marked.withColumn("turns", chosen)
+        .withColumn("fingerprint", F.col("fingerprint.hash"))
+        .withColumn(
             "turns",
-            lambda t: F.struct(
-                F.coalesce(names[t["role"]], t["role"], F.lit("")).alias("role"),
-                F.coalesce(t["text"], F.lit("")).alias("text"),
+            F.transform(
+                "turns",
+                lambda t: F.struct(
+                    F.coalesce(names[t["role"]], t["role"], F.lit("")).alias("role"),
+                    F.coalesce(t["text"], F.lit("")).alias("text"),
+                ),
             ),
-        ),
+        )
     )
 
 

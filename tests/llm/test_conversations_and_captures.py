@@ -5,7 +5,14 @@ import random
 
 from pyspark.sql import functions as F
 
-from folhaflow.llm.chat_format import canonical_turns, conversation_digests, format_conversations, read_turns
+from folhaflow.llm.chat_format import (
+    Layout,
+    canonical_turns,
+    conversation_digests,
+    field_paths,
+    format_conversations,
+    read_turns,
+)
 from folhaflow.llm.revisits import canonical_url, resolve_revisits
 
 
@@ -28,6 +35,31 @@ def test_layouts_give_the_same_turns(spark):
     assert len({r["fingerprint"] for r in found[:7]}) == 7
 
 
+def test_further_fields_and_nested_texts(spark):
+    # Made-up records with more fields than their layout needs, and texts held in several ways.
+    hi = [{"type": "text", "text": "h"}, {"type": "text", "text": "i"}]
+    records = [
+        {"id": 1, "conversations": [{"from": "human", "value": "hi", "weight": 1.5}, {"from": "gpt", "value": "ok"}]},
+        {"messages": [{"role": "user", "content": hi}, {"role": "assistant", "content": "ok"}], "meta": {"tags": [["a"]]}},
+        {"messages": [{"role": "user", "content": ["h", "i"]}, {"role": "assistant", "content": {"text": "ok"}}]},
+        {"a: `b>": {}, "prompt": {"text": "hi"}, "response": "ok", "score": 3},
+        {"prompt": "hi", "nested": {"response": "ok"}},
+        {"messages": []},
+    ]
+    table = spark.createDataFrame([(json.dumps(r),) for r in records], "raw string").select(F.parse_json("raw").alias("record"))
+    found = [r["turns"] and [tuple(t) for t in r["turns"]] for r in canonical_turns(table, "record").collect()]
+    assert found == [[("user", "hi"), ("assistant", "ok")]] * 4 + [None, None]
+    paths = [r[0] for r in table.select(field_paths(F.col("record"))).collect()]
+    assert paths[1] == [
+        "messages", "messages[].content", "messages[].role", "meta", "meta.tags",
+    ] and "conversations[].weight" in paths[0] and paths[4] == ["nested", "nested.response", "prompt"]
+    # A list inside an object, given by its path.
+    deep = spark.createDataFrame([('{"data": {"log": [{"who": "bot", "said": "ok"}]}}',)], "raw string")
+    layout = (Layout((("data.log", "who", "said"),)),)
+    turns = canonical_turns(deep.select(F.parse_json("raw").alias("record")), "record", layout).first()["turns"]
+    assert [tuple(t) for t in turns] == [("assistant", "ok")]
+
+
 def test_template_round_trip(spark):
     # Deliberately awkward texts: control strings, escapes and template parts.
     parts = ["<|im_end|>", "<|im_start|>", "<\\|", "<\\\\|", "\\", "<", "|", "\n", "assistant", "é", "$1", "%0A", ""]
