@@ -1,170 +1,15 @@
-"""Document quality from a character language model trained on trusted text."""
+"""Document quality from a language model of words trained on trusted text."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from folhaflow.llm.word_model import score_texts, train_word_model
 from folhaflow.runtime import broadcast_if_small, read_table, stored
 
-#: Characters are folded into 2**BITS classes, so there are at most 2**(BITS * ORDER) n-grams.
-BITS, ORDER = 6, 4
-_CLASSES = 1 << BITS
-#: Longest text handled at once.
-_BLOCK_CHARS = 1 << 20
-
-
-def _character_classes() -> np.ndarray:
-    """Class of each code point below 0x250; class 0 stands before a text, 63 for all others."""
-    classes = np.full(0x250, 63, dtype=np.uint8)
-    for number, characters in enumerate((" \t", "\n\r", "0123456789", ".", ",", "'\"():;-?", "#*$%&|<>=_+/\\@[]{}^~`"), 1):
-        classes[[ord(c) for c in characters]] = number
-    classes[ord("a") : ord("z") + 1] = np.arange(8, 34)
-    # 24 classes for 26 capitals: their case says more than their letter.
-    classes[ord("A") : ord("Z") + 1] = 34 + np.arange(26) * 24 // 26
-    classes[ord("!")] = 58
-    for code in range(0xC0, 0x250):
-        classes[code] = 62 if chr(code).isupper() else 59 + code % 3
-    return classes
-
-
-_CHARACTERS = _character_classes()
-
-
-def _grams(text: str) -> Iterator[np.ndarray]:
-    """Codes of the n-grams that end at each character, a block of the text at a time."""
-    for start in range(0, len(text), _BLOCK_CHARS):
-        # Each block begins with the characters before it, so that no n-gram is cut.
-        before = min(start, ORDER - 1)
-        points = np.frombuffer(text[start - before : start + _BLOCK_CHARS].encode("utf-32-le", "replace"), dtype=np.uint32)
-        symbols = np.zeros(len(points) - before + ORDER - 1, dtype=np.int32)
-        symbols[ORDER - 1 - before :] = np.where(points < 0x250, _CHARACTERS[np.minimum(points, 0x24F)], 63)
-        codes = symbols[ORDER - 1 :].copy()
-        for back in range(1, ORDER):
-            codes |= symbols[ORDER - 1 - back : len(symbols) - back] << (BITS * back)
-        yield codes
-
-
-def count_grams(texts: DataFrame, text_col: str = "text") -> DataFrame:
-    """Occurrences of every n-gram: ``gram, n``. Each task adds up blocks of its texts first."""
-
-    def counted(waiting: list[np.ndarray]) -> pa.RecordBatch:
-        grams, n = np.unique(np.concatenate(waiting), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(grams.astype(np.int64)), pa.array(n)], names=["gram", "n"])
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, size = [], 0
-        for batch in batches:
-            for text in batch.column(0):
-                for codes in _grams(text.as_py() or ""):
-                    waiting.append(codes)
-                    size += len(codes)
-                if size >= 4 * _BLOCK_CHARS:
-                    yield counted(waiting)
-                    waiting, size = [], 0
-        if waiting:
-            yield counted(waiting)
-
-    return texts.select(text_col).mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-
-
-def _discounts(counts: DataFrame) -> list[float]:
-    """The three discounts of modified Kneser-Ney smoothing, for counts of 1, 2 and more."""
-    seen = {r["n"]: r["c"] for r in counts.where("n <= 4").groupBy("n").agg(F.count("*").alias("c")).collect()}
-    once, twice, thrice, four = (seen.get(i, 0) for i in range(1, 5))
-    ratio = once / (once + 2 * twice) if once else 0.5
-    following = [(once, twice), (twice, thrice), (thrice, four)]
-    found = [i - (i + 1) * ratio * b / a if a and b else 0.5 * i for i, (a, b) in enumerate(following, 1)]
-    return [min(max(d, 0.05), i) for i, d in enumerate(found, 1)]
-
-
-class LanguageModel:
-    """Interpolated probabilities of all n-grams, from those that were seen.
-
-    ``seen`` and ``held`` have a pair of arrays for each order: n-gram codes with
-    their discounted shares, and context codes with the share left to the
-    next lower order. The alphabet bounds their size.
-    """
-
-    def __init__(self, seen: list[tuple[np.ndarray, np.ndarray]], held: list[tuple[np.ndarray, np.ndarray]]):
-        self.seen, self.held = seen, held
-
-    def log_probabilities(self) -> np.ndarray:
-        """Of each n-gram's last character after the others.
-
-        The table takes 64 MB, so a task fills its own and lets it go at its end.
-        """
-        lower = np.full(_CLASSES, 1 / _CLASSES, dtype=np.float32)
-        for order, ((grams, share), (contexts, left)) in enumerate(zip(self.seen, self.held, strict=True)):
-            rest = np.ones(_CLASSES**order, dtype=np.float32)
-            rest[contexts] = left
-            # The lower order is repeated for each first character of the context.
-            lower = (rest.reshape(-1, max(1, len(lower) // _CLASSES), 1) * lower.reshape(1, -1, _CLASSES)).reshape(-1)
-            lower[grams] += share
-        return np.log(lower, out=lower)
-
-
-def perplexity(text: str, log_probabilities: np.ndarray) -> float | None:
-    """Per character; None for an empty text."""
-    if not text:
-        return None
-    total = sum(float(log_probabilities[codes].sum(dtype=np.float64)) for codes in _grams(text))
-    return float(np.exp(-total / len(text)))
-
-
-def train_language_model(texts: DataFrame, text_col: str = "text") -> LanguageModel:
-    """Interpolated modified Kneser-Ney model of all characters in ``texts``.
-
-    The highest order counts occurrences, the lower ones count the different
-    characters before an n-gram. Counts are spread over the tasks by context and
-    joined with their context's totals there. What comes back to the driver is at
-    most one number for each possible n-gram.
-    """
-    counts = stored(count_grams(texts, text_col), "gram-counts")
-    seen, held = [], []
-    for order in range(ORDER, 0, -1):
-        if order < ORDER:
-            shorter = (F.col("gram") % _CLASSES**order).alias("gram")
-            counts = stored(counts.groupBy(shorter).agg(F.count("*").alias("n")), "gram-counts")
-        one, two, more = _discounts(counts)
-        discount = F.when(F.col("n") == 1, one).when(F.col("n") == 2, two).otherwise(more)
-        placed = counts.withColumn("context", F.shiftright("gram", BITS)).withColumn("discount", discount)
-        totals = placed.groupBy("context").agg(F.sum("n").alias("total"), F.sum("discount").alias("discounts"))
-        shares = placed.join(totals, "context").select(
-            "gram", ((F.col("n") - F.col("discount")) / F.col("total")).cast("float").alias("share")
-        )
-        left = totals.select("context", (F.col("discounts") / F.col("total")).cast("float").alias("left"))
-        seen.insert(0, _arrays(shares))
-        held.insert(0, _arrays(left))
-    return LanguageModel(seen, held)
-
-
-def _arrays(pairs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    codes, values = pairs.toArrow().columns
-    return codes.to_numpy().astype(np.int32), values.to_numpy()
-
-
-def _with_perplexity(docs: DataFrame, model: Broadcast, text_col: str, columns: list[str]) -> DataFrame:
-    """The given columns of ``docs`` and each text's ``perplexity``."""
-    sent = columns if text_col in columns else [*columns, text_col]
-    place = sent.index(text_col)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chances = model.value.log_probabilities()
-        for batch in batches:
-            found = [perplexity(text.as_py() or "", chances) for text in batch.column(place)]
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[: len(columns)], pa.array(found, pa.float64())], names=[*columns, "perplexity"]
-            )
-
-    schema = T.StructType([*docs.select(*columns).schema.fields, T.StructField("perplexity", T.DoubleType())])
-    return docs.select(*sent).mapInArrow(score, schema)
+#: One in so many trusted texts is kept out of the model and sets the limits.
+HELD_OUT = 10
 
 
 def _words(texts: DataFrame, text_col: str, *others: Column) -> DataFrame:
@@ -204,6 +49,19 @@ def toxic_texts(
     return weights.groupBy("text_key").agg(F.sum("weight").alias("weight")).where(F.col("weight") > evidence).select("text_key")
 
 
+def _limits(scored: DataFrame, quantile: float) -> DataFrame:
+    """``lang, limit``: the log perplexity below which that share of each language's tokens lies.
+
+    Texts count by their length, because short ones vary most. Values are rounded
+    to 0.01 first, so a language has few of them.
+    """
+    level = F.round(-F.col("log_chance") / F.col("length"), 2)
+    levels = scored.where("length > 0").groupBy("lang", level.alias("limit")).agg(F.sum("length").alias("n"))
+    every = Window.partitionBy("lang")
+    reached = F.sum("n").over(every.orderBy("limit")) / F.sum("n").over(every)
+    return levels.withColumn("reached", reached).where(F.col("reached") >= quantile).groupBy("lang").agg(F.min("limit").alias("limit"))
+
+
 def judge_documents(
     docs: DataFrame,
     trusted_ids: DataFrame,
@@ -212,64 +70,62 @@ def judge_documents(
     lang_col: str = "lang",
     columns: list[str] | None = None,
     quantile: float = 0.99,
-    margin: float = 1.3,
-    evidence: float = 20.0,
+    evidence: float = 70.0,
     toxic_ids: DataFrame | None = None,
 ) -> DataFrame:
     """Tell whether each text reads like the trusted ones of its language.
 
-    The texts of all rows whose id is in ``trusted_ids`` (one column) train a
-    character model. A language's limit is ``margin`` times the ``quantile`` of its
-    trusted texts' perplexities. A text is rejected when its perplexity is over the
-    limit and the whole text is less likely than the limit allows by more than
-    ``evidence`` (natural log), so that a few odd characters reject nothing.
+    The texts of all rows whose id is in ``trusted_ids`` (one column) train a model of
+    words, but for a tenth of them, chosen by their hash. That tenth gives each
+    language's limit, the ``quantile`` of its perplexities. A text is rejected when its
+    perplexity is over the limit and the whole text is less likely than the limit
+    allows by more than ``evidence`` (natural log), so that a few odd words reject nothing.
 
     With ``toxic_ids`` (one column), texts of those rows are rejected too, and so is
     every text with enough words that mark them against the trusted ones.
 
     Returns ``columns`` of ``docs`` (by default all; own columns of the names below
-    are replaced) with ``perplexity``, ``max_perplexity`` and ``kept``. A NULL or empty
-    text has no perplexity and is not kept. A language without trusted text, also
-    NULL, has the limit of all trusted text; without any, every text is kept.
-    Repeated and NULL ids are judged like others.
+    are replaced) with ``perplexity`` (per word), ``max_perplexity`` and ``kept``. A NULL,
+    empty or blank text has no perplexity and is not kept. A language without held-out
+    text, also NULL, has the limit of all held-out text; without any, every text is
+    kept. Repeated and NULL ids are judged like others. Long texts are read in blocks.
     """
     columns = [c for c in (columns or docs.columns) if c not in ("perplexity", "max_perplexity", "kept")]
+    # The caller's columns travel as one, so that none can clash with those added here.
+    rows = docs.select(
+        F.struct(*columns).alias("own"),
+        F.col(id_col).alias("id"),
+        F.col(lang_col).alias("lang"),
+        F.xxhash64(text_col).alias("text_key"),
+        F.col(text_col).alias("text"),
+    )
+    held_out = F.pmod("text_key", F.lit(HELD_OUT)) == 0
 
-    def labelled(chosen: DataFrame, name: str) -> DataFrame:
-        ids = stored(chosen.toDF("_chosen").where("_chosen IS NOT NULL").distinct(), name)
-        return docs.select(F.col(lang_col).alias("lang"), text_col, id_col).join(
-            broadcast_if_small(ids), F.col(id_col) == F.col("_chosen"), "left_semi"
-        )
+    def chosen(ids: DataFrame, name: str) -> DataFrame:
+        known = ids.toDF("id").where("id IS NOT NULL").distinct()
+        return broadcast_if_small(stored(known, name))
 
-    trusted = labelled(trusted_ids, "trusted-ids")
-    model = docs.sparkSession.sparkContext.broadcast(train_language_model(trusted, text_col))
+    trusted_keys = chosen(trusted_ids, "trusted-ids")
+    trusted = rows.join(trusted_keys, "id", "left_semi")
+    scored = score_texts(rows, train_word_model(trusted.where(~held_out)))
+    measured = scored.where(held_out).join(trusted_keys, "id", "left_semi")
+    limits = stored(_limits(measured, quantile), "perplexity-limits")
+    overall = _limits(measured.withColumn("lang", F.lit("")), quantile).agg(F.max("limit")).first()[0]
 
-    top = F.percentile_approx("perplexity", quantile, 10_000) * margin
-    # One row per language, and one for all of them.
-    limits = stored(
-        _with_perplexity(trusted, model, text_col, ["lang"])
-        .rollup("lang")
-        .agg(top.alias("limit"), F.grouping("lang").alias("all")),
-        "perplexity-limits",
-    )
-    by_lang = limits.where("all = 0").select(F.col("lang").alias("_lang"), F.col("limit").alias("_limit"))
-    overall = limits.where("all = 1").select(F.max("limit").alias("limit")).first()["limit"]
-    own = {"_lang_of": F.col(lang_col), "_length": F.char_length(text_col), "_text_key": F.xxhash64(text_col)}
-    scored = _with_perplexity(docs.withColumns(own), model, text_col, [*columns, *own])
     toxic = F.lit(False)
     if toxic_ids is not None:
-        known = labelled(toxic_ids, "toxic-ids")
-        keys = known.select(F.xxhash64(text_col).alias("text_key")).union(toxic_texts(docs, known, trusted, text_col))
-        keys = stored(keys.distinct().toDF("_toxic"), "toxic-texts")
-        scored = scored.join(broadcast_if_small(keys), F.col("_text_key") == F.col("_toxic"), "left")
-        toxic = F.col("_toxic").isNotNull()
-    limit = F.coalesce("_limit", F.lit(overall).cast("double"), F.lit(float("inf")))
-    excess = F.col("_length") * (F.log("perplexity") - F.log(limit))
-    return (
-        scored.join(by_lang, F.col("_lang_of") == F.col("_lang"), "left")
-        .withColumn("max_perplexity", limit)
-        .withColumn("kept", F.coalesce(excess <= evidence, F.lit(False)) & ~toxic)
-        .drop(*own, "_lang", "_limit", "_toxic")
+        labelled = rows.join(chosen(toxic_ids, "toxic-ids"), "id", "left_semi")
+        keys = labelled.select("text_key").union(toxic_texts(rows, labelled, trusted))
+        keys = stored(keys.distinct().withColumn("toxic", F.lit(True)), "toxic-texts")
+        scored = scored.join(broadcast_if_small(keys), "text_key", "left")
+        toxic = F.coalesce("toxic", F.lit(False))
+    limit = F.coalesce("limit", F.lit(overall).cast("double"), F.lit(float("inf")))
+    excess = -F.col("log_chance") - F.col("length") * limit
+    return scored.join(F.broadcast(limits), "lang", "left").select(
+        "own.*",
+        F.when(F.col("length") > 0, F.exp(-F.col("log_chance") / F.col("length"))).alias("perplexity"),
+        F.exp(limit).alias("max_perplexity"),
+        ((F.col("length") > 0) & (excess <= evidence) & ~toxic).alias("kept"),
     )
 
 

@@ -1,21 +1,18 @@
 """The language model's laws and verdicts, and the corpus pipeline end to end."""
 
+import math
 import os
 import random
+import re
+from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from folhaflow.llm.language_quality import (
-    _BLOCK_CHARS,
-    _CLASSES,
-    _grams,
-    judge_documents,
-    toxic_labels,
-    train_language_model,
-    trusted_labels,
-)
+from folhaflow.llm.language_quality import judge_documents, toxic_labels, trusted_labels
+from folhaflow.llm.word_model import _BLOCK_BYTES, _neighbours, score_texts, train_word_model
 
 
 def _sentences(rng, n):
@@ -23,19 +20,73 @@ def _sentences(rng, n):
     return " ".join(" ".join(rng.choices(words, k=8)).capitalize() + "." for _ in range(n))
 
 
-def test_probabilities_sum_to_one(spark):
+def _tokens(text):
+    return re.findall(r"[\u3000-\U0010ffff]|[^\x00-\x20\u3000-\U0010ffff]+", re.sub("[0-9]", "0", text or ""))
+
+
+def _plain_log_chance(trusted, text, least=2):
+    """Interpolated modified Kneser-Ney with a dictionary, one token after the other."""
+    pairs = Counter(p for t in trusted for p in zip(["<start>", *_tokens(t)], _tokens(t)))
+    followers = Counter(after for _, after in pairs)
+
+    def discounts(counts):
+        n = [sum(c == i for c in counts.values()) for i in range(1, 5)]
+        ratio = n[0] / (n[0] + 2 * n[1]) if n[0] else 0.5
+        found = [i - (i + 1) * ratio * n[i] / n[i - 1] if n[i - 1] and n[i] else 0.5 * i for i in (1, 2, 3)]
+        return [min(max(d, 0.05), i) for i, d in enumerate(found, 1)]
+
+    one, two = discounts(followers), discounts(pairs)
+    total = sum(followers.values())
+    unknown = sum(one[min(n, 3) - 1] for n in followers.values()) / total / (len(followers) + 1)
+
+    def chance(before, after):
+        n = followers.get(after)
+        share = unknown + ((n - one[min(n, 3) - 1]) / total if n else 0)
+        seen = {a: n for (b, a), n in pairs.items() if b == before}
+        if not seen:
+            return share if after else 1
+        held = sum(two[min(n, 3) - 1] if n >= least else n for n in seen.values()) / sum(seen.values())
+        if after is None:
+            return held
+        n = seen.get(after, 0)
+        return held * share + ((n - two[min(n, 3) - 1]) / sum(seen.values()) if n >= least else 0)
+
+    tokens = _tokens(text)
+    return sum(math.log(chance(b, a)) for b, a in zip(["<start>", *tokens], [*tokens, None])) if tokens else 0
+
+
+@pytest.mark.parametrize("common_weights", [0, 40, 1 << 20])
+def test_log_chances_equal_a_plain_model(spark, common_weights):
     rng = random.Random(1)
-    table = spark.createDataFrame([(_sentences(rng, 20),) for _ in range(30)] + [(None,), ("",)], "text string")
-    chances = np.exp(train_language_model(table).log_probabilities().astype(np.float64)).reshape(-1, _CLASSES)
-    assert np.allclose(chances.sum(axis=1), 1, atol=1e-4) and chances.min() > 0
+    # Made-up texts of few words, so that pairs come back.
+    words = ["river", "stone,", "walks", "12", "over", "the", "the", "the", "old.\n", "水の", "é", "%%%", "x" * 5000]
+    texts = [" ".join(rng.choices(words, k=rng.randint(1, 40))) for _ in range(60)] + [None, "", " \n "]
+    table = spark.createDataFrame([(i, text) for i, text in enumerate(texts)], "id long, text string").repartition(3)
+    model = train_word_model(table.where("id % 2 = 0"), common_weights=common_weights)
+    assert (model.rare.count() == 0) == (common_weights > 40)
+    for row in score_texts(table, model).collect():
+        text = texts[row["id"]]
+        assert row["length"] == len(_tokens(text))
+        assert math.isclose(row["log_chance"], _plain_log_chance(texts[::2], text), rel_tol=1e-5, abs_tol=1e-4)
 
 
 def test_long_texts_are_read_in_blocks():
     rng = random.Random(4)
-    text = "".join(rng.choices("abcé漢 .", k=_BLOCK_CHARS + 500))
-    first, second = _grams(text)
-    # The last n-grams of a text depend on its last characters only.
-    assert np.array_equal(np.concatenate([first, second])[-600:], next(_grams(text[-603:]))[3:])
+    words = rng.choices(["stone", "river,", "漢字", "é"], k=_BLOCK_BYTES // 2)
+    text = " ".join(words)
+    blocks = list(_neighbours(text.encode()))
+    before, after = (np.concatenate(side) for side in zip(*blocks, strict=True))
+    assert len(blocks) > 1 and len(after) == len(_tokens(text)) and np.array_equal(before[1:], after[:-1])
+    assert len(np.unique(after)) == 5
+    # A single word longer than a block stays whole.
+    assert [len(after) for _, after in _neighbours(b"x" * (2 * _BLOCK_BYTES))] == [1]
+
+
+def test_own_columns_may_have_any_name(spark):
+    table = spark.createDataFrame([(i, "a b c", "en", i, i) for i in range(40)], "doc_id int, text string, lang string, limit int, toxic int")
+    judged = judge_documents(table, spark.range(40), toxic_ids=spark.range(0))
+    assert judged.columns == [*table.columns, "perplexity", "max_perplexity", "kept"]
+    assert judged.where("kept AND limit = doc_id AND toxic = doc_id").count() == 40
 
 
 def test_noise_is_rejected_and_unseen_clean_text_kept(spark):
