@@ -24,9 +24,11 @@ def _tokens(text):
     return re.findall(r"[\u3000-\U0010ffff]|[^\x00-\x20\u3000-\U0010ffff]+", re.sub("[0-9]", "0", text or ""))
 
 
-def _plain_log_chance(trusted, text, least=2):
+def _plain_log_chance(trusted, text):
     """Interpolated modified Kneser-Ney with a dictionary, one token after the other."""
-    pairs = Counter(p for t in trusted for p in zip(["<start>", *_tokens(t)], _tokens(t)))
+    rows = [["<edge>", *_tokens(t), "<edge>"] for t in trusted if _tokens(t)]
+    tokens = Counter(token for row in rows for token in row[1:])
+    pairs = Counter(pair for row in rows for pair in zip(row, row[1:]))
     followers = Counter(after for _, after in pairs)
 
     def discounts(counts):
@@ -35,38 +37,38 @@ def _plain_log_chance(trusted, text, least=2):
         found = [i - (i + 1) * ratio * n[i] / n[i - 1] if n[i - 1] and n[i] else 0.5 * i for i in (1, 2, 3)]
         return [min(max(d, 0.05), i) for i, d in enumerate(found, 1)]
 
+    def kept(n, seen, taken):
+        """What is left of a count; nothing for what was seen once."""
+        return n - taken[min(n, 3) - 1] if seen > 1 else 0
+
     one, two = discounts(followers), discounts(pairs)
-    total = sum(followers.values())
-    unknown = sum(one[min(n, 3) - 1] for n in followers.values()) / total / (len(followers) + 1)
+    own = {token: kept(n, tokens[token], one) / len(pairs) for token, n in followers.items()}
+    unknown = (1 - sum(own.values())) / (len(own) + 1)
 
     def chance(before, after):
-        n = followers.get(after)
-        share = unknown + ((n - one[min(n, 3) - 1]) / total if n else 0)
+        share = own.get(after, 0) + unknown
         seen = {a: n for (b, a), n in pairs.items() if b == before}
         if not seen:
-            return share if after else 1
-        held = sum(two[min(n, 3) - 1] if n >= least else n for n in seen.values()) / sum(seen.values())
-        if after is None:
-            return held
-        n = seen.get(after, 0)
-        return held * share + ((n - two[min(n, 3) - 1]) / sum(seen.values()) if n >= least else 0)
+            return share
+        direct = {a: kept(n, n, two) / sum(seen.values()) for a, n in seen.items()}
+        return direct.get(after, 0) + (1 - sum(direct.values())) * share
 
-    tokens = _tokens(text)
-    return sum(math.log(chance(b, a)) for b, a in zip(["<start>", *tokens], [*tokens, None])) if tokens else 0
+    row = ["<edge>", *_tokens(text), "<edge>"]
+    return sum(math.log(chance(b, a)) for b, a in zip(row, row[1:])) if len(row) > 2 else 0
 
 
 @pytest.mark.parametrize("common_weights", [0, 40, 1 << 20])
 def test_log_chances_equal_a_plain_model(spark, common_weights):
     rng = random.Random(1)
     # Made-up texts of few words, so that pairs come back.
-    words = ["river", "stone,", "walks", "12", "over", "the", "the", "the", "old.\n", "水の", "é", "%%%", "x" * 5000]
+    words = ["river", "stone,", "walks", "12", "over", *map(chr, range(0x4E00, 0x4E20)), "the", "the", "the", "old.\n", "水の", "é", "%%%", "x" * 5000]
     texts = [" ".join(rng.choices(words, k=rng.randint(1, 40))) for _ in range(60)] + [None, "", " \n "]
     table = spark.createDataFrame([(i, text) for i, text in enumerate(texts)], "id long, text string").repartition(3)
     model = train_word_model(table.where("id % 2 = 0"), common_weights=common_weights)
     assert (model.rare.count() == 0) == (common_weights > 40)
     for row in score_texts(table, model).collect():
         text = texts[row["id"]]
-        assert row["length"] == len(_tokens(text))
+        assert row["length"] == (len(_tokens(text)) + 1 if _tokens(text) else 0)
         assert math.isclose(row["log_chance"], _plain_log_chance(texts[::2], text), rel_tol=1e-5, abs_tol=1e-4)
 
 
@@ -76,10 +78,10 @@ def test_long_texts_are_read_in_blocks():
     text = " ".join(words)
     blocks = list(_neighbours(text.encode()))
     before, after = (np.concatenate(side) for side in zip(*blocks, strict=True))
-    assert len(blocks) > 1 and len(after) == len(_tokens(text)) and np.array_equal(before[1:], after[:-1])
-    assert len(np.unique(after)) == 5
+    assert len(blocks) > 1 and len(after) == len(_tokens(text)) + 1 and np.array_equal(before[1:], after[:-1])
+    assert len(np.unique(after)) == 6
     # A single word longer than a block stays whole.
-    assert [len(after) for _, after in _neighbours(b"x" * (2 * _BLOCK_BYTES))] == [1]
+    assert [len(after) for _, after in _neighbours(b"x" * (2 * _BLOCK_BYTES))] == [2]
 
 
 def test_own_columns_may_have_any_name(spark):
