@@ -96,7 +96,8 @@ def refresh_star(batch: DataFrame, root: str, run_time: datetime, batch_id: str)
     for name, (key, cols) in DIMENSIONS.items():
         fact = star.lookup_key(fact, _keyed_members(silver, root, name), cols, key)
     fact = fact.withColumnRenamed("_source_file", "source_file").select(*table.schema.names)
-    new = table.store(fact.sortWithinPartitions("ano_mes"), F.lit(batch_id))
+    received = silver.select(F.col("_source_file").alias("source_file"), "received_at")
+    new = table.store(fact, F.lit(batch_id), received)
     entries = stored(table.with_batch(new, batch_id), "next-fact")
 
     # Months of the replaced deliveries and of the new ones. They are few, and as values they reach the scan.

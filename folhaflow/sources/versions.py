@@ -7,7 +7,8 @@ changed or written again, and earlier versions stay readable.
 
 Folders of a table:
 
-- ``rows/load=<id>/delivery=<key>``: the rows of one delivery.
+- ``rows/load=<id>``: the rows that one load stored, with their delivery in a column.
+  The number of files follows the size of the load and not the number of deliveries.
 - ``versions/part=<n>``: the deliveries of version n, with the load that stored
   each, and one row per batch taken so far.
 
@@ -29,10 +30,9 @@ from folhaflow.runtime import add_part, broadcast_if_small, parts_written, read_
 _ENTRIES = "batch string, version bigint, load string, delivery string, source_file string, received_at timestamp"
 
 
-def _delivery() -> Column:
-    """Folder name of a row's delivery. The letter keeps it from being read as a number."""
-    name = F.concat_ws(":", F.unix_micros("received_at").cast("string"), "source_file")
-    return F.concat(F.lit("d"), F.md5(name))
+def _delivery(batch: Column) -> Column:
+    """Key of the part of a row's delivery that a batch brings."""
+    return F.md5(F.concat_ws(":", F.unix_micros("received_at").cast("string"), batch, "source_file"))
 
 
 class VersionedTable:
@@ -67,49 +67,56 @@ class VersionedTable:
         """Names of the batches that the last version has taken."""
         return {r["batch"] for r in self.entries().where("batch IS NOT NULL").select("batch").collect()}
 
-    def stored_rows(self) -> DataFrame:
-        """All rows ever stored, with ``load`` and ``delivery``; a version picks from them."""
+    def stored_rows(self, loads: list[str] | None = None) -> DataFrame:
+        """All rows ever stored, or those of some loads, with ``load`` and ``delivery``; a version picks from them."""
         keys = StructType.fromDDL("load string, delivery string")
-        return self.spark.read.schema(StructType([*self.schema, *keys])).option("basePath", self._rows).parquet(self._rows)
+        paths = [self._rows] if loads is None else [os.path.join(self._rows, f"load={load}") for load in loads]
+        return self.spark.read.schema(StructType([*self.schema, *keys])).option("basePath", self._rows).parquet(*paths)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of a version, by default the last."""
         return self.read_entries(self.entries(version))
 
     def read_entries(self, entries: DataFrame) -> DataFrame:
-        """The rows of the given entries.
+        """The rows of the given entries. Loads that none of them names are not opened."""
+        return self._rows_of(entries).select(*self.schema.names)
 
-        ``load`` and ``delivery`` name folders, so Spark opens only those that the
-        list of entries has.
-        """
-        wanted = stored(entries.where("batch IS NULL").select("load", "delivery"), "wanted-deliveries")
-        if wanted.isEmpty():
-            return self.spark.createDataFrame([], self.schema)
-        return self.stored_rows().join(broadcast_if_small(wanted), ["load", "delivery"], "left_semi").select(*self.schema.names)
+    def _rows_of(self, entries: DataFrame) -> DataFrame:
+        keys = ["load", "delivery"]
+        wanted = stored(entries.where("batch IS NULL").select(*keys), "wanted-deliveries")
+        loads = [r["load"] for r in wanted.select("load").distinct().collect()]
+        if not loads:
+            return self.spark.createDataFrame([], StructType([*self.schema, *wanted.schema]))
+        return self.stored_rows(loads).join(broadcast_if_small(wanted), keys, "left_semi")
 
-    def store(self, rows: DataFrame, batch: Column) -> DataFrame:
+    def store(self, rows: DataFrame, batch: Column, received: DataFrame | None = None) -> DataFrame:
         """Store the rows of new batches, in one pass, and return their deliveries.
 
         ``batch`` gives the name of each row's batch; batches are taken in the order
         of their names. Rows of a delivery that a newer one of its file has replaced
-        by then are not stored. No version has the stored rows yet.
+        by then are not stored. No version has the stored rows yet. ``received`` may
+        name the same deliveries in a table that is cheaper to read than ``rows``.
         """
-        keys = ["load", "delivery"]
-        name = F.col("batch")
-        load = F.concat(F.lit(f"{uuid.uuid4().hex}-"), name)
-        named = rows.withColumn("batch", batch).where(~name.isin(*self.batches(), ""))
-        named = named.withColumn("load", load).withColumn("delivery", _delivery())
-        new = stored(named.select("batch", *keys, "source_file", "received_at").distinct(), "new-deliveries")
+        load, name = uuid.uuid4().hex, F.col("batch")
+        taken = [*self.batches(), ""]
+
+        def named(df: DataFrame) -> DataFrame:
+            return df.withColumn("batch", batch).where(~name.isin(*taken)).withColumn("delivery", _delivery(name))
+
+        deliveries = named(rows if received is None else received).select("batch", "delivery", "source_file", "received_at")
+        new = stored(deliveries.distinct().select("batch", F.lit(load).alias("load"), *deliveries.columns[1:]), "new-deliveries")
         known = self.entries().where("batch IS NULL").withColumn("batch", F.lit("")).select(*new.columns)
         so_far = F.max("received_at").over(Window.partitionBy("source_file").orderBy("batch"))
-        wanted = known.unionByName(new).withColumn("newest", so_far).where("batch <> '' AND received_at = newest")
-        self._write(named, wanted.select(*keys))
+        ranked = stored(known.unionByName(new).withColumn("newest", so_far).where("batch <> ''"), "ranked-deliveries")
+        kept = named(rows)
+        replaced = ranked.where("received_at < newest").select("delivery")
+        if not replaced.isEmpty():
+            kept = kept.join(broadcast_if_small(replaced), "delivery", "left_anti")
+        self._write(kept, load)
         return new
 
-    def _write(self, rows: DataFrame, wanted: DataFrame) -> None:
-        keys = ["load", "delivery"]
-        rows = rows.join(broadcast_if_small(stored(wanted.distinct(), "wanted-deliveries")), keys, "left_semi")
-        rows.select(*self.schema.names, *keys).write.mode("append").partitionBy(*keys).parquet(self._rows)
+    def _write(self, rows: DataFrame, load: str) -> None:
+        rows.select(*self.schema.names, "delivery").write.parquet(os.path.join(self._rows, f"load={load}"))
 
     def with_batch(self, new: DataFrame, batch: str) -> DataFrame:
         """The entries that the next version has when it takes a batch that was stored."""
@@ -139,21 +146,23 @@ class VersionedTable:
         """Make an earlier version the current one; batches taken after it may come again."""
         return self.commit(self.entries(version))
 
-    def compact(self, small_bytes: int = 64 << 20) -> int:
-        """Merge the small files of each delivery that has several, as a version with the same rows."""
+    def compact(self, small_bytes: int = 16 << 20) -> int:
+        """Merge the loads that consist of small files, as a version with the same rows.
+
+        Their files are read one after the other into larger ones, so no row is shuffled.
+        """
         entries = self.entries()
-        keys = ["load", "delivery"]
+        loads = [r["load"] for r in entries.where("batch IS NULL").select("load").distinct().collect()]
+        if not loads:
+            return self.versions() - 1
         # Only the files' names and sizes are read.
         file = F.struct("_metadata.file_path", "_metadata.file_size").alias("file")
-        files = self.stored_rows().select(*keys, file).distinct().join(entries.select(*keys), keys, "left_semi")
-        small = files.where(F.col("file.file_size") < small_bytes).groupBy("delivery").agg(F.count("*").alias("n"))
-        scattered = stored(small.where("n > 1").select("delivery"), "scattered-deliveries")
-        if scattered.isEmpty():
+        files = self.stored_rows(loads).select("load", file).distinct()
+        sizes = files.groupBy("load").agg(F.count("*").alias("n"), F.sum("file.file_size").alias("size")).collect()
+        small = [r for r in sizes if r["size"] < r["n"] * small_bytes]
+        if sum(r["n"] for r in small) < 2:
             return self.versions() - 1
-        load = uuid.uuid4().hex
-        moving = entries.join(scattered, "delivery", "left_semi")
-        # Rebalancing gathers a delivery's rows, and splits them again where they are many.
-        rows = self.read_entries(moving).withColumn("delivery", _delivery()).hint("rebalance", "delivery")
-        moved = moving.withColumn("load", F.lit(load)).distinct()
-        self._write(rows.withColumn("load", F.lit(load)), moved.select(*keys))
-        return self.commit(entries.join(scattered, "delivery", "left_anti").unionByName(moved))
+        load, moves = uuid.uuid4().hex, F.col("load").isin([r["load"] for r in small])
+        rows = self._rows_of(entries.where(moves))
+        self._write(rows.coalesce(max(1, sum(r["size"] for r in small) // (4 * small_bytes))), load)
+        return self.commit(entries.withColumn("load", F.when(moves, F.lit(load)).otherwise(F.col("load"))))

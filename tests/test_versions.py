@@ -68,12 +68,18 @@ def test_merging_small_files(spark, table):
     before = _values(table)
     assert table.compact() == 3 and _values(table) == before == _values(table, 2)
     files = table.read_entries(table.entries()).inputFiles()
-    assert len([f for f in files if "delivery=" in f]) and table.compact() == 3
+    assert len([f for f in files if "load=" in f]) == 1 and table.compact() == 3
     # A batch whose rows were moved is still known.
     table.merge(_frame(spark, ("a", 0, 1)), F.lit("1"))
     assert _values(table) == before
 
 
+def test_files_do_not_multiply_with_deliveries(spark, table):
+    rows = _frame(spark, *[(f"f{n}", n, n) for n in range(40)]).coalesce(2)
+    table.merge(rows, F.lit("one"))
+    assert len(_values(table)) == 40 and len(table.stored_rows().inputFiles()) <= 2
+
+
 def test_months_of_receipt(spark, scratch_dir):
     def amounts(name, day, *values):
         return [row(valor_vantagem=v, source_file=name, received_at=T0 + timedelta(days=day)) for v in values]
