@@ -28,26 +28,26 @@ def delivery_changes(rows: DataFrame, steps: DataFrame) -> DataFrame:
     ).distinct().withColumn("next", next_step)
     known = known.join(steps.select("source_file", "received_at", F.lit(True).alias("own")), ["source_file", "received_at"], "left")
     sides = F.array(F.when(F.col("own"), news), F.when(F.col("next").isNotNull(), F.struct(F.col("next").alias("step"), F.lit(-1).alias("sign"))))
-    counted = rows.groupBy("source_file", "received_at", *SOURCE_COLUMNS).agg(F.count("*").alias("n"))
+    # Fingerprints stand for the values, and rows that may cancel or pair are brought together once.
+    others = [c for c in SOURCE_COLUMNS if c != "valor_vantagem"]
+    row = ["valor_vantagem", "others", "row_hash"]
+    marked = rows.select(
+        "source_file",
+        "received_at",
+        "valor_vantagem",
+        F.unhex(F.sha2(F.to_json(F.struct(*others)), 256)).alias("others"),
+        F.unhex(row_fingerprint(SOURCE_COLUMNS)).alias("row_hash"),
+    ).repartition("source_file", "others")
+    counted = marked.groupBy("source_file", "received_at", *row).agg(F.count("*").alias("n"))
     net = (
         counted.join(broadcast_if_small(known), ["source_file", "received_at"])
-        .select("source_file", *SOURCE_COLUMNS, "n", F.inline(F.filter(sides, lambda s: s.isNotNull())))
-        .groupBy("source_file", "step", *SOURCE_COLUMNS)
+        .select("source_file", *row, "n", F.inline(F.filter(sides, lambda s: s.isNotNull())))
+        .groupBy("source_file", "step", *row)
         .agg(F.sum(F.col("n") * F.col("sign")).alias("n"))
         .where("n <> 0")
     )
-    others = [c for c in SOURCE_COLUMNS if c != "valor_vantagem"]
     left_over = add_amount_columns(
-        net.select(
-            "source_file",
-            "step",
-            (F.col("n") > 0).alias("is_new"),
-            F.abs("n").alias("n"),
-            "valor_vantagem",
-            F.sha2(F.to_json(F.struct(*others)), 256).alias("others"),
-            row_fingerprint(SOURCE_COLUMNS).alias("row_hash"),
-        ),
-        "valor_vantagem",
+        net.select("source_file", "step", (F.col("n") > 0).alias("is_new"), F.abs("n").alias("n"), *row), "valor_vantagem"
     )
     # Equal rows are one row here, so the window holds one for each different amount.
     order = Window.partitionBy("source_file", "step", "others", "is_new").orderBy("valor_vantagem")
@@ -65,4 +65,5 @@ def delivery_changes(rows: DataFrame, steps: DataFrame) -> DataFrame:
         side("cents", True).alias("new_cents"),
     )
     change = F.when(F.col("old_row_hash").isNull(), "insert").when(F.col("new_row_hash").isNull(), "delete").otherwise("update")
-    return pairs.withColumn("change", change).withColumn("received_at", F.col("step")).select(*CHANGE_COLUMNS)
+    hashes = {c: F.lower(F.hex(c)) for c in ("old_row_hash", "new_row_hash")}
+    return pairs.withColumn("change", change).withColumns(hashes).withColumn("received_at", F.col("step")).select(*CHANGE_COLUMNS)

@@ -25,3 +25,9 @@ def _exchanges(df):
 def test_padding_duplicates_shuffle_fingerprints(spark):
     found = _exchanges(stewardship.padding_only_duplicates(_rows(spark)))
     assert found and not any("nome_servidor" in line for line in found)
+
+
+def test_change_feed_shuffles_fingerprints(spark):
+    steps = stored(spark.createDataFrame([("a.csv", T0, None)], "source_file string, received_at timestamp, previous timestamp"), "steps")
+    found = _exchanges(changes.delivery_changes(_rows(spark), steps))
+    assert found and not any("nome_servidor" in line for line in found)
