@@ -31,3 +31,11 @@ def test_change_feed_shuffles_fingerprints(spark):
     steps = stored(spark.createDataFrame([("a.csv", T0, None)], "source_file string, received_at timestamp, previous timestamp"), "steps")
     found = _exchanges(changes.delivery_changes(_rows(spark), steps))
     assert found and not any("nome_servidor" in line for line in found)
+
+
+def test_quarantine_parses_rows_once(spark, scratch_dir, monkeypatch):
+    given, split = [], quality.split_quarantine
+    monkeypatch.setattr(quality, "split_quarantine", lambda silver: given.append(silver) or split(silver))
+    _rows(spark).write.parquet(f"{scratch_dir}/payroll_rows.parquet")
+    profiling.quarantine_bad_rows(spark, scratch_dir)
+    assert not any("payroll_rows" in path for path in given[0].inputFiles())
