@@ -39,3 +39,8 @@ def test_quarantine_parses_rows_once(spark, scratch_dir, monkeypatch):
     _rows(spark).write.parquet(f"{scratch_dir}/payroll_rows.parquet")
     profiling.quarantine_bad_rows(spark, scratch_dir)
     assert not any("payroll_rows" in path for path in given[0].inputFiles())
+
+
+def test_duplicate_count_shuffles_fingerprints(spark):
+    found = _exchanges(quality.duplicate_full_rows(silver_from_rows(_rows(spark), T0)))
+    assert found and not any("nome_servidor" in line for line in found)
