@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from folhaflow.operators.layers import bronze_frame, silver_frame
 from folhaflow.operators.runs import STAGES, resume_pending_loads
 from folhaflow.plans.layers import publish_semantic, write_gold
-from folhaflow.runtime import as_timestamp, broadcast_if_small, path_exists, stored
+from folhaflow.runtime import COMPRESSION, as_timestamp, broadcast_if_small, path_exists, stored
 
 
 def write_layer(rows: DataFrame, root: str, layer: str, load: int) -> None:
     """Write the rows that one load gives a layer, in the load's own folder."""
-    rows.write.mode("overwrite").parquet(os.path.join(root, layer, f"load={load}"))
+    rows.write.mode("overwrite").parquet(os.path.join(root, layer, f"load={load}"), compression=COMPRESSION)
 
 
 def current_layer(spark: SparkSession, root: str, layer: str) -> DataFrame:

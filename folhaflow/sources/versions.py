@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from folhaflow.runtime import add_part, broadcast_if_small, parts_written, read_parts, stored
+from folhaflow.runtime import COMPRESSION, add_part, broadcast_if_small, parts_written, read_parts, stored
 
 #: Deliveries have no batch; the rows of batches taken have nothing but it and their version.
 _ENTRIES = "batch string, version bigint, load string, delivery string, source_file string, received_at timestamp"
@@ -116,7 +116,8 @@ class VersionedTable:
         return new
 
     def _write(self, rows: DataFrame, load: str) -> None:
-        rows.select(*self.schema.names, "delivery").write.parquet(os.path.join(self._rows, f"load={load}"))
+        path = os.path.join(self._rows, f"load={load}")
+        rows.select(*self.schema.names, "delivery").write.parquet(path, compression=COMPRESSION)
 
     def with_batch(self, new: DataFrame, batch: str) -> DataFrame:
         """The entries that the next version has when it takes a batch that was stored."""

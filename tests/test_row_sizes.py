@@ -44,3 +44,7 @@ def test_quarantine_parses_rows_once(spark, scratch_dir, monkeypatch):
 def test_duplicate_count_shuffles_fingerprints(spark):
     found = _exchanges(quality.duplicate_full_rows(silver_from_rows(_rows(spark), T0)))
     assert found and not any("nome_servidor" in line for line in found)
+
+
+def test_stored_tables_are_compressed_well(spark):
+    assert all(".zstd." in path for path in stored(_rows(spark), "rows").inputFiles())
