@@ -184,12 +184,13 @@ def matricula_month_totals(silver: DataFrame) -> DataFrame:
 
 
 def unit_reporting_gaps(silver: DataFrame) -> DataFrame:
-    """Calendar months with no row of a unit between its first and last reported month."""
-    months = (
-        _not_null(silver, "codigo_unidade_gestora", "competencia_date")
-        .select("codigo_unidade_gestora", "competencia_date")
-        .distinct()
-    )
+    """Calendar months with no row of a unit between its first and last reported month.
+
+    The few different unit months are stored, so every received row is parsed once.
+    """
+    reported = stored(silver.select("codigo_unidade_gestora", "competencia_date").distinct(), "unit-months")
+    # Filtered only here: before the write, the filter would have every row parsed a second time.
+    months = _not_null(reported, "codigo_unidade_gestora", "competencia_date")
     spans = months.groupBy("codigo_unidade_gestora").agg(
         F.min("competencia_date").alias("_first"), F.max("competencia_date").alias("_last")
     )

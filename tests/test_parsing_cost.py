@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from payroll_fixtures import RECEIVED, payroll_frame, row
 
 from folhaflow.functions import normalize_text
+from folhaflow.operators import analytics
 from folhaflow.operators.layers import silver_from_rows
 
 
@@ -30,3 +33,9 @@ def test_text_of_unusual_whitespace_only_is_null(spark):
     values = [("  \t",), ("  a 　 b\n",), ("  a b  ",), ("  ",), (None,)]
     got = spark.createDataFrame(values, "v string").select(normalize_text("v")).collect()
     assert [r[0] for r in got] == [None, "a b", "a b", None, None]
+
+
+def test_reporting_gaps_read_stored_unit_months(spark):
+    gaps = analytics.unit_reporting_gaps(_silver(spark))
+    assert gaps.inputFiles() and all("unit-months" in f for f in gaps.inputFiles())
+    assert [r["missing_month"] for r in gaps.collect()] == [date(2024, 2, 1)]
