@@ -360,12 +360,12 @@ HISTORY_PAIR = ["codigo_unidade_gestora", "competencia_date", "descricao_unidade
 
 
 def unit_pair_counts(silver: DataFrame, extra: list[str] | None = None) -> DataFrame:
-    """Rows per (unit code, month, description, municipality), codes and months set."""
-    return (
-        _not_null(silver, "codigo_unidade_gestora", "competencia_date")
-        .groupBy(*HISTORY_PAIR, *(extra or []))
-        .agg(F.count(F.lit(1)).alias("_c"))
-    )
+    """Rows per (unit code, month, description, municipality), codes and months set.
+
+    The counts are stored before rows without a code or month are left out, so every row is parsed once.
+    """
+    counts = silver.groupBy(*HISTORY_PAIR, *(extra or [])).agg(F.count(F.lit(1)).alias("_c"))
+    return _not_null(stored(counts, "unit-pairs"), "codigo_unidade_gestora", "competencia_date")
 
 
 def history_from_counts(pairs: DataFrame) -> DataFrame:

@@ -39,3 +39,9 @@ def test_reporting_gaps_read_stored_unit_months(spark):
     gaps = analytics.unit_reporting_gaps(_silver(spark))
     assert gaps.inputFiles() and all("unit-months" in f for f in gaps.inputFiles())
     assert [r["missing_month"] for r in gaps.collect()] == [date(2024, 2, 1)]
+
+
+def test_unit_history_reads_stored_counts(spark):
+    history = analytics.dim_unidade_history(_silver(spark, ("202401", "x", "202403")))
+    assert history.inputFiles() and all("unit-pairs" in f for f in history.inputFiles())
+    assert [(r["valid_from"], r["valid_to"]) for r in history.collect()] == [(date(2024, 1, 1), None)]
