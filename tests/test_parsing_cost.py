@@ -10,7 +10,6 @@ from folhaflow.functions import normalize_text
 from folhaflow.operators import analytics
 from folhaflow.operators.layers import silver_from_rows
 
-
 CODE_LIMIT = "spark.sql.codegen.hugeMethodLimit"
 
 
