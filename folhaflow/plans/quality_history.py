@@ -17,7 +17,7 @@ from datetime import date, datetime, timezone
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from folhaflow.functions.hashing import group_fingerprint
+from folhaflow.functions.hashing import group_id
 from folhaflow.operators.layers import silver_from_rows
 from folhaflow.operators.quality import error_reasons
 from folhaflow.operators.stewardship import utc_date
@@ -48,14 +48,11 @@ def _profile(rows: DataFrame) -> DataFrame:
     tz = rows.sparkSession.conf.get("spark.sql.session.timeZone")
     silver = silver_from_rows(rows, F.current_timestamp(), keep=("received_at",))
     hired = F.col("data_admissao_date")
-    delivery = ["delivery", "source_file", "received_at", "load_month"]
     marked = silver.select(
-        F.md5(F.concat_ws(":", F.unix_micros("received_at").cast("string"), "_source_file")).alias("delivery"),
         F.col("_source_file").alias("source_file"),
         "received_at",
-        F.trunc(utc_date(F.col("received_at"), tz), "month").alias("load_month"),
-        F.unhex(group_fingerprint(SOURCE_COLUMNS)).alias("row_group"),
-        F.unhex(group_fingerprint(CANDIDATE_KEYS[REGISTRATION_KEY])).alias("key_group"),
+        group_id(SOURCE_COLUMNS).alias("row_group"),
+        group_id(CANDIDATE_KEYS[REGISTRATION_KEY]).alias("key_group"),
         F.trunc(hired, "month").alias("hire_month"),
         F.col("valor_vantagem_decimal").isNull().alias("no_amount"),
         hired.isNull().alias("no_date"),
@@ -64,7 +61,13 @@ def _profile(rows: DataFrame) -> DataFrame:
     )
     # Equal rows fail the same checks, so one of them speaks for all.
     same = [F.max(c).alias(c) for c in ["hire_month", *_CHECKS]]
-    groups = marked.groupBy(*delivery, "row_group", "key_group").agg(F.count("*").alias("n"), *same)
+    groups = marked.groupBy("source_file", "received_at", "row_group", "key_group").agg(F.count("*").alias("n"), *same)
+    groups = groups.withColumns(
+        {
+            "delivery": F.md5(F.concat_ws(":", F.unix_micros("received_at").cast("string"), "source_file")),
+            "load_month": F.trunc(utc_date(F.col("received_at"), tz), "month"),
+        }
+    )
     return groups.withColumn("hire_month", F.when(F.col("hire_month") > F.col("load_month"), F.col("hire_month")))
 
 
@@ -184,6 +187,8 @@ def refresh_quality_reports(rows: DataFrame, root: str) -> None:
     *earlier, latest = [os.path.join(root, "groups", f"part={i}") for i in range(part + 1)]
     new = spark.read.schema(_GROUPS).parquet(latest)
     old = spark.read.schema(_GROUPS).parquet(*earlier) if earlier else spark.createDataFrame([], _GROUPS)
+    # Profiles stored before groups had short ids hold whole fingerprints, which begin with them.
+    old = old.withColumns({c: F.substring(c, 1, 16) for c in ("row_group", "key_group")})
     newest = done.where(F.col("load_month") == as_date(last)) if last else done
     totals = _row_totals(counts).join(_distinct_totals(new, old, lives, newest, last), "month")
     months = profile.select(F.col("load_month").alias("month")).distinct()

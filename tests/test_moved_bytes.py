@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from payroll_fixtures import RECEIVED, payroll_frame, row
+from pyspark.sql import functions as F
 
 from folhaflow.operators import star
 from folhaflow.operators.layers import silver_from_rows
+from folhaflow.plans.quality_history import refresh_quality_reports
 
 
 def _silver(spark):
@@ -23,3 +27,9 @@ def test_registration_lookup_hashes_members_and_keeps_fingerprints(spark):
     assert "ShuffledHashJoin" in _plan(fact) and "SortMergeJoin" not in _plan(fact)
     assert fact.select("_row_hash").exceptAll(silver.select("_row_hash")).count() == 0
     assert fact.where("matricula_key IS NULL").count() == 0
+
+
+def test_stored_profiles_hold_short_ids(spark, scratch_dir):
+    refresh_quality_reports(payroll_frame(spark, [row(), row()]), scratch_dir)
+    groups = spark.read.parquet(os.path.join(scratch_dir, "groups"))
+    assert groups.select(F.length("row_group"), F.length("key_group"), "n").collect() == [(16, 16, 2)]
