@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from folhaflow.functions.hashing import packed, unpacked
 from folhaflow.operators.ranking import median_ranks, rank_values
 from folhaflow.operators.views import pair_single_rows
 from folhaflow.runtime import broadcast_if_small, stored
@@ -254,7 +255,8 @@ def _with_group(rows: DataFrame, stats: DataFrame, key: str) -> DataFrame:
     if small is not stats:
         return rows.join(small, key, "left")
     none = [F.lit(None).cast(f.dataType).alias(f.name) for f in stats.schema.fields if f.name != key]
-    found = rows.where(F.col(key).isNotNull()).join(stats, key, "left")
+    # The statistics are hashed, so the rows need no sort.
+    found = rows.where(F.col(key).isNotNull()).join(stats.hint("shuffle_hash"), key, "left")
     return found.unionByName(rows.where(F.col(key).isNull()).select("*", *none))
 
 
@@ -270,7 +272,14 @@ def amount_anomaly_scores(silver: DataFrame) -> DataFrame:
     spread, and ``anomaly_score`` is the largest of the three.
     """
     rows = stored(
-        silver.select("_row_hash", "ano_mes", "codigo_cargo", "codigo_unidade_gestora", "matricula", "valor_vantagem_cents"),
+        silver.select(
+            packed("_row_hash").alias("_row_hash"),
+            "ano_mes",
+            "codigo_cargo",
+            "codigo_unidade_gestora",
+            "matricula",
+            "valor_vantagem_cents",
+        ),
         "scored-rows",
     )
 
@@ -299,7 +308,7 @@ def amount_anomaly_scores(silver: DataFrame) -> DataFrame:
         )
 
     return scored.select(
-        "_row_hash",
+        unpacked("_row_hash").alias("_row_hash"),
         "ano_mes",
         "codigo_cargo",
         "codigo_unidade_gestora",
