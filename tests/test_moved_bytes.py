@@ -7,7 +7,7 @@ import os
 from payroll_fixtures import RECEIVED, payroll_frame, row
 from pyspark.sql import functions as F
 
-from folhaflow.operators import models, star
+from folhaflow.operators import models, quality, star
 from folhaflow.operators.layers import silver_from_rows
 from folhaflow.plans.quality_history import refresh_quality_reports
 
@@ -29,6 +29,13 @@ def test_registration_lookup_hashes_members_and_keeps_fingerprints(spark):
     assert fact.where("matricula_key IS NULL").count() == 0
 
 
+def test_repeated_rows_are_counted_by_short_ids(spark):
+    silver = _silver(spark)
+    twice = silver.unionByName(silver)
+    assert "substring" in _plan(quality.duplicate_full_rows(twice))
+    assert quality.duplicate_full_rows(twice).first()[0] == silver.count()
+
+
 def test_stored_profiles_hold_short_ids(spark, scratch_dir):
     refresh_quality_reports(payroll_frame(spark, [row(), row()]), scratch_dir)
     groups = spark.read.parquet(os.path.join(scratch_dir, "groups"))
