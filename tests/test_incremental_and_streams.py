@@ -96,6 +96,21 @@ def test_stream_upserts_across_batches(spark, scratch_dir):
     assert got == {("a.csv", 1): (3, 0, 1), ("b.csv", 2): (1, 0, 1), ("a.csv", 3): (1, 0, 0)}
 
 
+def test_quality_counters_add_up_without_state(spark, scratch_dir):
+    """Rows that come again in a later micro-batch are duplicates, though no state of all rows is kept."""
+    landing, out, ckpt = (os.path.join(scratch_dir, name) for name in ("landing", "out", "ckpt"))
+    sent = [row(valor_vantagem="1,00", source_file="a.csv", received_at=T0)]
+    other = [row(valor_vantagem="x", source_file="a.csv", received_at=T0)]
+    for i, rows in enumerate([sent * 2, sent + other]):
+        payroll_frame(spark, rows).coalesce(1).write.parquet(os.path.join(landing, f"part{i}"))
+        streams.quality_counters(streams.payroll_stream(spark, os.path.join(landing, "*")), out, ckpt)
+    per_row = spark.read.parquet(out)
+    assert sorted(r["n"] for r in per_row.collect()) == [1, 1, 2]
+    got = streams.counters_per_delivery(per_row).first()
+    assert (got["rows"], got["duplicate_rows"], got["amount_failures"]) == (4, 2, 1)
+    assert not os.path.exists(os.path.join(ckpt, "state"))
+
+
 def test_unit_history_merge_in_place(spark, scratch_dir):
     from folhaflow.operators.analytics import dim_unidade_history, merge_unit_history
     from folhaflow.operators.layers import silver_from_rows
