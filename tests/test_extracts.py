@@ -127,3 +127,10 @@ def test_only_whole_json_objects_are_reports(spark):
                  '{"row_count": 5}]', "{'row_count': 5}", "[1]", "5", "", None]
     rows = spark.createDataFrame([(d,) for d in documents], "document string")
     assert [r["parse_ok"] for r in parse_documents(rows).collect()] == [True, True] + [False] * 9
+
+
+def test_only_the_header_line_is_searched(spark):
+    files = spark.createDataFrame([(1, "a.csv", b"x")], "file_id long, file_name string, content binary")
+    plan = extracts.header_contract(files)._jdf.queryExecution().analyzed().toString()
+    assert "regexp_replace(substring_index(cast(content" in plan
+    assert "regexp_replace(cast(content" not in plan
